@@ -1,0 +1,82 @@
+"""Streams over the forecast log: each order's current risk, and each model's error month by month."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from parcelcast.columns import DELAY, DELIVERED, ESTIMATED, FORECAST, ORDER_ID
+from parcelcast.functions.times import month_start, whole_days_between
+from parcelcast.reports.risk import with_risk_labels
+from parcelcast.streaming.keyed_table import KeyedTable
+from parcelcast.warehouse.cleaning import clean_orders
+from parcelcast.warehouse.master import is_typical
+
+
+def _latest(forecasts: DataFrame) -> DataFrame:
+    """Each order's newest forecast. Ties go to the higher forecast, then to the first model name."""
+    precedence = Window.partitionBy(ORDER_ID).orderBy(F.desc("scored_at"), F.desc(FORECAST), "model_name")
+    return forecasts.withColumn("place", F.row_number().over(precedence)).where(F.col("place") == 1).drop("place")
+
+
+class CurrentRisk:
+    """One row per order. A forecast that arrives late never replaces a newer one."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        schema = (
+            f"{ORDER_ID} string, model_name string, scored_at timestamp_ntz, {FORECAST} double, "
+            "delay_category string, risk_level string"
+        )
+        self.table = KeyedTable(spark, folder, (ORDER_ID,), schema)
+
+    def start(self, forecasts: DataFrame, every: str | None = None) -> StreamingQuery:
+        usable = forecasts.dropna(subset="forecast_days").withColumnRenamed("forecast_days", FORECAST)
+        return self.table.maintain(usable, with_risk_labels, _latest, every)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
+_MONITOR_KEYS = ("model_name", "delivery_month")
+_MONITOR_SUMS = ("forecast_count", "error_sum", "absolute_sum", "square_sum")
+
+
+def _error_sums(matches: DataFrame) -> DataFrame:
+    error = F.col(DELAY) - F.col("forecast_days")
+    sums = (F.count("*"), F.sum(error), F.sum(F.abs(error)), F.sum(error * error))
+    return matches.groupBy(*_MONITOR_KEYS).agg(*(total.alias(name) for name, total in zip(_MONITOR_SUMS, sums)))
+
+
+def _add_up(months: DataFrame) -> DataFrame:
+    return months.groupBy(*_MONITOR_KEYS).agg(*(F.sum(name).alias(name) for name in _MONITOR_SUMS))
+
+
+class ErrorMonitor:
+    """One row per model and delivery month, over every distinct forecast whose master order has arrived."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        schema = (
+            "model_name string, delivery_month date, "
+            "forecast_count long, error_sum double, absolute_sum double, square_sum double"
+        )
+        self.table = KeyedTable(spark, folder, _MONITOR_KEYS, schema)
+
+    def start(self, forecasts: DataFrame, orders: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Match two raw streams. Whichever side comes first waits in the stream's state, for any length of time."""
+        outcomes = clean_orders(orders).select(
+            ORDER_ID,
+            month_start(F.col(DELIVERED)).alias("delivery_month"),
+            whole_days_between(ESTIMATED, DELIVERED).alias(DELAY),
+        )
+        distinct_forecasts = forecasts.dropna(subset="forecast_days").distinct().drop("scored_at")
+        matches = distinct_forecasts.join(outcomes.where(is_typical()).dropDuplicates([ORDER_ID]), ORDER_ID)
+        return self.table.maintain(matches, _error_sums, _add_up, every)
+
+    def read(self) -> DataFrame:
+        count = F.col("forecast_count")
+        return self.table.read().select(
+            *_MONITOR_KEYS,
+            count,
+            (F.col("error_sum") / count).alias("mean_error"),
+            (F.col("absolute_sum") / count).alias("mae"),
+            F.sqrt(F.col("square_sum") / count).alias("rmse"),
+        )
