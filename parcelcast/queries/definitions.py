@@ -20,7 +20,7 @@ def sql_definition(name: str) -> str:
 
     def add(step: str) -> None:
         text = (_FOLDER / f"{step}.sql").read_text(encoding="utf-8")
-        for used in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
+        for used in re.findall(r"\b(?:FROM|JOIN|UNPIVOT)\s+(\w+)", text):
             if used in known and used not in steps:
                 add(used)
         steps[step] = f"{step} AS (\n{text})"
