@@ -3,10 +3,11 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelcast.columns import CATEGORY, DELAY
+from parcelcast.functions.numeric import deviation_from_sums
 from parcelcast.operators.joins import lookup
 
 
@@ -37,21 +38,23 @@ GROUPINGS = (SELLER, *SEGMENTS)
 _AVERAGED_AMOUNTS = {"avg_freight": "freight_value", "avg_price": "price"}
 
 
-def _from_day_counts() -> dict[str, Column]:
-    """Each statistic as an aggregate over a group's order counts per delay.
-
-    The delay sums are whole numbers, so equal groups get equal statistics whatever the order of addition.
-    """
+def _from_day_counts(statistic: str) -> Column:
+    """A statistic as an aggregate over a group's order counts per delay."""
     delay, orders = F.col(DELAY), F.col("orders")
-    count, total, squares = (F.sum(term).cast("double") for term in (orders, orders * delay, orders * delay * delay))
-    return {
-        "order_count": F.sum(orders),
-        "avg_delay": total / count,
-        "std_delay": F.sqrt(F.try_divide(F.greatest(count * squares - total * total, F.lit(0.0)), count * (count - 1))),
-        "median_delay": F.percentile(delay, 0.5, orders),
-        "delay_rate": F.sum(F.when(delay > 0, orders).otherwise(0)) / count,
-        **{name: F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")) for name in _AVERAGED_AMOUNTS},
-    }
+    count = F.sum(orders)
+    match statistic:
+        case "order_count":
+            return count
+        case "avg_delay":
+            return F.sum(orders * delay) / count
+        case "std_delay":
+            return deviation_from_sums(count, F.sum(orders * delay), F.sum(orders * delay * delay))
+        case "median_delay":
+            balance = F.col("balance")
+            return (F.min(F.when(balance >= 0, delay)) + F.min(F.when(balance > 0, delay))) / 2
+        case "delay_rate":
+            return F.sum(F.when(delay > 0, orders).otherwise(0)) / count
+    return F.try_divide(F.sum(f"{statistic}_sum"), F.sum(f"{statistic}_count"))
 
 
 def group_statistics(history: DataFrame, grouping: Grouping) -> DataFrame:
@@ -65,13 +68,17 @@ def group_statistics(history: DataFrame, grouping: Grouping) -> DataFrame:
         if name in grouping.statistics:
             partial += [F.sum(amount).alias(f"{name}_sum"), F.count(amount).alias(f"{name}_count")]
     day_counts = history.dropna(subset=list(grouping.keys)).groupBy(*grouping.keys, DELAY).agg(*partial)
-    formulas = _from_day_counts()
+    if "median_delay" in grouping.statistics:
+        # The orders up to this delay less those beyond it, which changes sign at the median.
+        group = Window.partitionBy(*grouping.keys)
+        balance = 2 * F.sum("orders").over(group.orderBy(DELAY)) - F.sum("orders").over(group)
+        day_counts = day_counts.withColumn("balance", balance)
     return day_counts.groupBy(*grouping.keys).agg(
-        *(formulas[statistic].alias(name) for statistic, name in zip(grouping.statistics, grouping.features))
+        *(_from_day_counts(statistic).alias(name) for statistic, name in zip(grouping.statistics, grouping.features))
     )
 
 
-def with_group_statistics(orders: DataFrame, history: DataFrame, groupings: Iterable[Grouping] = GROUPINGS) -> DataFrame:
+def with_group_statistics(orders: DataFrame, history: DataFrame, groupings: Iterable[Grouping]) -> DataFrame:
     """Add to each order the statistics that its groups have in `history`."""
     for grouping in groupings:
         orders = lookup(orders, group_statistics(history, grouping), *grouping.keys)

@@ -1,9 +1,12 @@
 """The numeric features from which models learn the delay."""
 
+from collections.abc import Collection, Iterable
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelcast.columns import DELAY, ORDER_ID
+from parcelcast.columns import APPROVED, DELAY, ORDER_ID, SHIPPED
 from parcelcast.features.geography import (
     DISTANCE_FEATURES,
     median_distance,
@@ -11,7 +14,7 @@ from parcelcast.features.geography import (
     with_shipping_distance,
     zip_coordinates,
 )
-from parcelcast.features.history import GROUPINGS, with_group_statistics
+from parcelcast.features.history import GROUPINGS, SEGMENTS, SELLER, with_group_statistics
 from parcelcast.features.rolling import ROLLING_DELAYS
 from parcelcast.functions.numeric import finite
 from parcelcast.scratch import materialize
@@ -34,39 +37,53 @@ FEATURES = (
     *DISTANCE_FEATURES,
     *(name for source in (*GROUPINGS, *ROLLING_DELAYS) for name in source.features),
 )
+# All other features are statistics of the delay, whose range is bounded.
+_UNBOUNDED = (*OWN_FEATURES, *DISTANCE_FEATURES, "seller_avg_freight", "seller_avg_price")
 # Reviews are written after delivery, so no model may see them.
 MODEL_TABLES = ("orders", "customers", "order_items", "products", "sellers", "order_payments", "geolocation")
+_UNUSED_BY_MODELS = (
+    *(APPROVED, SHIPPED, "shipping_limit_date", "order_item_id", "payment_sequential", "review_id", "review_score"),
+    *("customer_unique_id", "customer_zip_code_prefix", "seller_zip_code_prefix", "product_category_name_english"),
+)
 
 
 def locate(master: DataFrame, coordinates: DataFrame) -> DataFrame:
-    """The master table with coordinates and measured distances, stored for the many passes that follow."""
-    return materialize(with_shipping_distance(master, coordinates))
+    """What models use of the master table, with coordinates and measured distances, stored for many passes."""
+    return materialize(with_shipping_distance(master, coordinates).drop(*_UNUSED_BY_MODELS))
 
 
 def located_master(tables: Tables) -> DataFrame:
     return locate(master_table(tables), zip_coordinates(tables["geolocation"]))
 
 
-def as_finite_features(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: finite(F.col(name).cast("double")) for name in FEATURES})
+def as_finite_features(rows: DataFrame, features: Collection[str] = FEATURES) -> DataFrame:
+    doubles = {name: F.col(name).cast("double") for name in features}
+    return rows.withColumns({name: finite(value) if name in _UNBOUNDED else value for name, value in doubles.items()})
 
 
-def with_features(located: DataFrame, in_history: Column | None = None) -> DataFrame:
-    """Add all features to located master orders, as doubles that are finite or null.
+def with_features(
+    located: DataFrame, in_history: Column | None = None, features: Collection[str] = FEATURES
+) -> DataFrame:
+    """Add features to located master orders, as doubles that are finite or null.
 
     Only the orders for which `in_history` holds feed the statistics and windows, which keeps the outcomes
     of held-out orders from every row's features. By default all orders do.
     """
-    spark = located.sparkSession
+
+    def needed(sources: Iterable) -> list:
+        return [source for source in sources if any(name in features for name in source.features)]
+
     in_history = F.lit(True) if in_history is None else in_history
     history = located.where(in_history)
     outcomes = located.withColumn(DELAY, F.when(in_history, F.col(DELAY)))
-    typical_km, rolled = run_together(
-        spark,
-        lambda: median_distance(history),
-        lambda: map_together(spark, lambda rolling: rolling.per_order(outcomes), ROLLING_DELAYS),
+    typical_km, *rolled = run_together(
+        located.sparkSession,
+        partial(median_distance, history),
+        *(partial(rolling.per_order, outcomes) for rolling in needed(ROLLING_DELAYS)),
     )
-    rows = with_group_statistics(with_distance_features(located, typical_km), history)
-    for windows in rolled:
-        rows = rows.join(windows, ORDER_ID, "left")
-    return as_finite_features(rows)
+    # Rows are widened as late as possible: the few segments need no shuffle, so they come last.
+    rows = with_group_statistics(located, history, needed([SELLER]))
+    if rolled:
+        rows = rows.join(reduce(lambda left, right: left.join(right, ORDER_ID), rolled), ORDER_ID)
+    rows = with_group_statistics(rows, history, needed(SEGMENTS))
+    return as_finite_features(with_distance_features(rows, typical_km), features)

@@ -45,19 +45,19 @@ class RollingDelay:
         return self._zero_spread(closing_statistics(dated, self.key, [PURCHASED, ORDER_ID], DELAY, self._windows()))
 
     def _windows(self) -> list[Trailing]:
-        statistics = {"": F.avg, "_std": F.stddev_samp, "_max": F.max} if self.with_spread else {"": F.avg}
+        statistics = {"": "mean", "_std": "std", "_max": "max"} if self.with_spread else {"": "mean"}
         return [
-            Trailing(f"{self.name}_delay{infix}_rolling_{length}d", aggregate, length)
+            Trailing(f"{self.name}_delay{infix}_rolling_{length}d", statistic, length)
             for length in self.lengths
-            for infix, aggregate in statistics.items()
+            for infix, statistic in statistics.items()
         ]
 
     def _outcomes(self, orders: DataFrame) -> DataFrame:
-        return orders.select(ORDER_ID, *self.keys, PURCHASED, F.col(DELAY).cast("double"))
+        return orders.select(ORDER_ID, *self.keys, PURCHASED, DELAY)
 
     def _zero_spread(self, rolled: DataFrame) -> DataFrame:
         """Fewer than two orders have no spread."""
-        spreads = [window.name for window in self._windows() if window.aggregate is F.stddev_samp]
+        spreads = [window.name for window in self._windows() if window.statistic == "std"]
         return rolled.withColumns({name: or_zero(name) for name in spreads})
 
 

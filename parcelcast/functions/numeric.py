@@ -48,6 +48,15 @@ def root_mean_square(value: Column) -> Column:
     return F.sqrt(F.avg(value * value))
 
 
+def deviation_from_sums(count: Column, total: Column, squares: Column) -> Column:
+    """The sample standard deviation of whole numbers; null below two of them.
+
+    Sums of whole numbers are exact, so the same values give the same bits in whatever order they were added.
+    """
+    count, total = count.cast("double"), total.cast("double")
+    return F.sqrt(F.try_divide(F.abs(count * squares - total * total), count * (count - 1)))
+
+
 def sample_skewness(value: Column) -> Column:
     """Aggregate: the adjusted Fisher-Pearson coefficient; null below three values, 0 if all are equal."""
     count = F.count(value).cast("double")

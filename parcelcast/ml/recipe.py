@@ -3,6 +3,7 @@
 import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 
@@ -41,7 +42,8 @@ class Recipe:
     scaling: Scaling = field(default_factory=dict)
     target: TargetTransform = field(default_factory=TargetTransform)
 
-    def inputs(self) -> dict[str, Column]:
+    @cached_property
+    def inputs(self) -> Measures:
         """The model's inputs by name, as expressions over the feature and categorical columns."""
         inputs = measures_of(self.numeric) | indicators(self.levels)
         if self.selected is not None:
@@ -51,8 +53,8 @@ class Recipe:
         return scaled(inputs, self.scaling)
 
     def scaled_on(self, rows: DataFrame) -> "Recipe":
-        unscaled = replace(self, scaling={})
-        return replace(self, scaling=fit_scaling(rows, unscaled.inputs()))
+        """This recipe, which must not scale yet, with scaling fitted on the rows."""
+        return replace(self, scaling=fit_scaling(rows, self.inputs))
 
     def to_dict(self) -> dict:
         return asdict(self)
@@ -80,12 +82,16 @@ def full_recipe(
     forest_trees: int = FOREST_TREES,
 ) -> Recipe:
     """Encode, transform the target, drop near-constants, select, cross, power and scale."""
-    recipe = replace(encoded_recipe(rows), target=TargetTransform.fit(rows))
-    scores = score_and_select(rows, varying_features(rows, recipe.inputs()), most_selected, forest_trees)
-    recipe = replace(recipe, selected=selected_features(scores))
-    recipe = replace(recipe, crossed=strongest_features(rows, recipe.inputs(), crossed))
-    recipe = replace(recipe, powered=strongest_features(rows, recipe.inputs(), powered))
-    return recipe.scaled_on(rows)
+    encoded = encoded_recipe(rows)
+    candidates = varying_features(rows, encoded.inputs)
+    selected = selected_features(score_and_select(rows, candidates, most_selected, forest_trees))
+    inputs = {name: candidates[name] for name in selected}
+    to_cross = strongest_features(rows, inputs, crossed)
+    inputs |= interactions(inputs, to_cross)
+    to_power = strongest_features(rows, inputs, powered)
+    inputs |= powers(inputs, to_power, encoded.degree)
+    scaling, target = fit_scaling(rows, inputs), TargetTransform.fit(rows)
+    return replace(encoded, selected=selected, crossed=to_cross, powered=to_power, scaling=scaling, target=target)
 
 
 def as_columns(inputs: Measures) -> list[Column]:

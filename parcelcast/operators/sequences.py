@@ -10,11 +10,13 @@ and a row with a null key belongs to no sequence and gets null results.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelcast.functions.numeric import or_zero
+from parcelcast.functions.numeric import deviation_from_sums, or_zero
 from parcelcast.scratch import materialize
 
 _GROUP, _BLOCK, _ROW, _SLOT = "_group", "_block", "_row", "_slot"
@@ -25,12 +27,19 @@ _ROWS_PER_PARTITION = 1 << 33
 
 @dataclass(frozen=True)
 class Trailing:
-    """An output column: `aggregate` over the last `length` values."""
+    """An output column: a statistic of the last `length` values, which must be whole numbers."""
 
     name: str
-    aggregate: Callable[[Column], Column]
+    statistic: Literal["mean", "std", "max"]
     length: int
 
+    def from_sums(self, count: Column, total: Column, squares: Column) -> Column:
+        return F.try_divide(total, count) if self.statistic == "mean" else deviation_from_sums(count, total, squares)
+
+
+def _sums(value: Column) -> list[Column]:
+    return [F.count(value), F.sum(value), F.sum(value * value)]
+
 
 def _into_blocks(rows: DataFrame, key: str | None, order: Sequence[Column | str]) -> DataFrame:
     """Sorted blocks. They are stored because range boundaries are sampled, and every pass must see the same."""
@@ -42,32 +51,40 @@ def _into_blocks(rows: DataFrame, key: str | None, order: Sequence[Column | str]
     return materialize(blocks.withColumn(_GROUP, F.lit(0)))
 
 
+def _is_divided(blocks: DataFrame) -> bool:
+    """Whether there are several blocks; each is stored in files of its own."""
+    return len(blocks.inputFiles()) > 1
+
+
 def _crossing_blocks(blocks: DataFrame) -> DataFrame:
     """The rows of the keys that may continue from one block into the next: at most one key per block."""
     opening_keys = blocks.where((F.col(_ROW) == 0) & (F.col(_BLOCK) > 0)).select(_GROUP)
     return blocks.join(F.broadcast(opening_keys), _GROUP, "left_semi")
 
 
+def _finish(blocks: DataFrame, columns: Sequence[str], results: Mapping[str, Column]) -> DataFrame:
+    """Evaluate the windows, then drop the rows that only carried values into a block."""
+    has_key = F.col(_GROUP).isNotNull()
+    evaluated = blocks.select(*columns, _ROW, *(F.when(has_key, result).alias(name) for name, result in results.items()))
+    return evaluated.where(F.col(_ROW) >= 0).drop(_ROW)
+
+
+def _brought_forward(blocks: DataFrame, totals: Sequence[str]) -> DataFrame:
+    """For each block, the totals that its opening key has reached so far, as a row numbered below 0."""
+    earlier_blocks = Window.partitionBy(_GROUP).orderBy(_BLOCK).rowsBetween(*_BEFORE)
+    per_block = _crossing_blocks(blocks).groupBy(_GROUP, _BLOCK).agg(*(F.sum(name).alias(name) for name in totals))
+    return per_block.withColumns({_ROW: F.lit(-1)} | {name: F.sum(name).over(earlier_blocks) for name in totals})
+
+
 def with_running_totals(
     rows: DataFrame, key: str | None, order: Sequence[Column | str], totals: Mapping[str, Column]
 ) -> DataFrame:
     """Add, for each named expression, its sum over the key's earlier rows; 0 if there is none."""
-    blocks = _into_blocks(rows, key, order)
-    earlier_blocks = Window.partitionBy(_GROUP).orderBy(_BLOCK).rowsBetween(*_BEFORE)
-    # At most two rows per block: for the key that opens it and the key that opens the next.
-    carried = (
-        _crossing_blocks(blocks)
-        .groupBy(_GROUP, _BLOCK)
-        .agg(*(F.sum(amount).alias(f"_in_{name}") for name, amount in totals.items()))
-        .select(_GROUP, _BLOCK, *(F.sum(f"_in_{name}").over(earlier_blocks).alias(f"_to_{name}") for name in totals))
-    )
+    blocks = _into_blocks(rows, key, order).withColumns(dict(totals))
+    if _is_divided(blocks):
+        blocks = blocks.unionByName(_brought_forward(blocks, list(totals)), allowMissingColumns=True)
     earlier_rows = Window.partitionBy(_GROUP, _BLOCK).orderBy(_ROW).rowsBetween(*_BEFORE)
-
-    def total(name: str) -> Column:
-        running = or_zero(f"_to_{name}") + or_zero(F.sum(totals[name]).over(earlier_rows))
-        return F.when(F.col(_GROUP).isNotNull(), running).alias(name)
-
-    return blocks.join(F.broadcast(carried), [_GROUP, _BLOCK], "left").select(*rows.columns, *map(total, totals))
+    return _finish(blocks, rows.columns, {name: or_zero(F.sum(name).over(earlier_rows)) for name in totals})
 
 
 def with_position(rows: DataFrame, key: str | None, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -105,21 +122,25 @@ def with_trailing(
     A row whose value is null gets its statistics like any other, but takes no place in later windows.
     """
     blocks = _into_blocks(rows, key, order)
-    lead_in = _lead_in(blocks, value, max(window.length for window in windows))
+    if _is_divided(blocks):
+        lead_in = _lead_in(blocks, value, max(window.length for window in windows))
+        blocks = blocks.unionByName(lead_in, allowMissingColumns=True)
     in_block = Window.partitionBy(_GROUP, _BLOCK)
-    known_before = F.count(value).over(in_block.orderBy(_ROW).rowsBetween(*_BEFORE))
+    slotted = blocks.withColumn(_SLOT, F.count(value).over(in_block.orderBy(_ROW).rowsBetween(*_BEFORE)))
+    by_slot = in_block.orderBy(_SLOT)
+
+    @cache
+    def sums_until(gap: int) -> list[Column]:
+        frame = by_slot.rangeBetween(Window.unboundedPreceding, -gap)
+        return [or_zero(total.over(frame)) for total in _sums(F.col(value))]
 
     def statistic(window: Trailing) -> Column:
-        frame = in_block.orderBy(_SLOT).rangeBetween(-window.length, -1)
-        return F.when(F.col(_GROUP).isNotNull(), window.aggregate(F.col(value)).over(frame)).alias(window.name)
+        if window.statistic == "max":
+            return F.max(value).over(by_slot.rangeBetween(-window.length, -1)).cast("double")
+        # Spark adds up a sliding frame anew for every row; a difference of running sums costs one step each.
+        return window.from_sums(*(now - then for now, then in zip(sums_until(1), sums_until(window.length + 1))))
 
-    return (
-        blocks.unionByName(lead_in, allowMissingColumns=True)
-        .withColumn(_SLOT, known_before)
-        .select(*rows.columns, _ROW, *map(statistic, windows))
-        .where(F.col(_ROW) >= 0)
-        .drop(_ROW)
-    )
+    return _finish(slotted, rows.columns, {window.name: statistic(window) for window in windows})
 
 
 def last_rows(rows: DataFrame, key: str | None, order: Sequence[str], count: int) -> DataFrame:
@@ -140,8 +161,9 @@ def closing_statistics(
 ) -> DataFrame:
     """One row per key: what `with_trailing` would give the key's next row."""
     tail = last_rows(rows.where(F.col(value).isNotNull()), key, order, max(window.length for window in windows))
-    statistics = [
-        window.aggregate(F.when(F.col("recency") <= window.length, F.col(value))).alias(window.name)
-        for window in windows
-    ]
-    return tail.groupBy([key] if key else []).agg(*statistics)
+
+    def statistic(window: Trailing) -> Column:
+        inside = F.when(F.col("recency") <= window.length, F.col(value))
+        return F.max(inside).cast("double") if window.statistic == "max" else window.from_sums(*_sums(inside))
+
+    return tail.groupBy([key] if key else []).agg(*(statistic(window).alias(window.name) for window in windows))

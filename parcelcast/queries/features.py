@@ -64,7 +64,9 @@ def order_seller_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distance_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinates and distance features of each master order; the median stands in for an unknown distance."""
-    located = inputs.located(spark, data_dir, _SHIPPING_TABLES)
+    tables = cleaned_exports(spark, data_dir, *_SHIPPING_TABLES)
+    measured = geography.with_shipping_distance(master_table(tables), geography.zip_coordinates(tables["geolocation"]))
+    located = materialize(measured.select(ORDER_ID, "freight_value", *geography.COORDINATES, geography.MEASURED_KM))
     featured = geography.with_distance_features(located, geography.median_distance(located))
     return featured.select(ORDER_ID, *geography.DISTANCE_FEATURES)
 

@@ -1,5 +1,7 @@
 """The tables from which most ready-made jobs start."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelcast.columns import DELAY, ORDER_ID
@@ -47,10 +49,11 @@ def scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return only_scored(forecast_master(spark, data_dir))
 
 
-def located(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = MODEL_TABLES) -> DataFrame:
+def located(spark: SparkSession, data_dir: str, tables: Sequence[str] = MODEL_TABLES) -> DataFrame:
     return located_master(cleaned_exports(spark, data_dir, *tables))
 
 
-def stored_features(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
+def stored_features(spark: SparkSession, data_dir: str, *also: str, features: Sequence[str] = FEATURES) -> DataFrame:
     """The feature matrix and any further master columns, stored for several passes."""
-    return materialize(with_features(located(spark, data_dir)).select(ORDER_ID, DELAY, *FEATURES, *also))
+    matrix = with_features(located(spark, data_dir), features=features)
+    return materialize(matrix.select(ORDER_ID, DELAY, *features, *also))

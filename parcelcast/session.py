@@ -15,6 +15,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression dominates the planning of wide feature tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs here repeat the same few hundred generated classes; let every query share their compiled form.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }

@@ -27,13 +27,15 @@ def conform(rows: DataFrame, schema: StructType, what: str = "the table") -> Dat
     def converted(field: StructField) -> Column:
         value = F.col(field.name)
         if field.dataType == NUMBER:
-            return F.nanvl(value.try_cast(NUMBER), F.lit(None))
-        if field.dataType == INTEGER and rows.schema[field.name].dataType != INTEGER:
+            return F.nanvl(value.try_cast("double"), F.lit(None)).alias(field.name)
+        if field.dataType == rows.schema[field.name].dataType:
+            return value
+        if field.dataType == INTEGER:
             # Spreadsheets and pandas write the integers of a column with gaps as '3.0'.
-            return F.regexp_replace(value.cast("string"), r"\.0*$", "").try_cast(INTEGER)
-        return value.try_cast(field.dataType)
+            value = F.regexp_replace(value.cast("string"), r"\.0*$", "")
+        return value.try_cast(field.dataType.simpleString()).alias(field.name)
 
-    return rows.select(*(converted(field).alias(field.name) for field in schema))
+    return rows.select(*map(converted, schema))
 
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:

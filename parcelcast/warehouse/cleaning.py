@@ -14,6 +14,9 @@ from parcelcast.sources.schemas import TABLES
 # Cleaned tables by name, repeated rows included, as the silver layer holds them.
 Tables = Mapping[str, DataFrame]
 
+# Nearly every payment is of one of these types, which spares it the slow general rule for its display form.
+_USUAL_PAYMENT_TYPES = ("credit_card", "boleto", "voucher", "debit_card")
+
 
 def parse_order_times(orders: DataFrame) -> DataFrame:
     return orders.withColumns({name: parse_time(F.col(name)) for name in ORDER_TIMES})
@@ -34,7 +37,8 @@ def clean_payments(payments: DataFrame) -> DataFrame:
     no_installments = F.col("payment_installments").eqNullSafe(0)
     nothing_paid = kind.eqNullSafe("not_defined") & F.col("payment_value").eqNullSafe(0)
     kept = payments.where(~no_installments & ~nothing_paid)
-    return kept.withColumn("payment_type", title_case(F.translate(kind, "_", " ")))
+    usual = [F.when(kind == raw, raw.replace("_", " ").title()) for raw in _USUAL_PAYMENT_TYPES]
+    return kept.withColumn("payment_type", F.coalesce(*usual, title_case(F.translate(kind, "_", " "))))
 
 
 def clean_reviews(reviews: DataFrame) -> DataFrame:
