@@ -1,6 +1,6 @@
 """The overall delay record of sellers, states, categories and routes."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from parcelcast.columns import CATEGORY, DELAY
 from parcelcast.functions.numeric import deviation_from_sums
 from parcelcast.operators.joins import lookup
+from parcelcast.scratch import materialize
+from parcelcast.session import map_together
 
 
 @dataclass(frozen=True)
@@ -78,8 +80,14 @@ def group_statistics(history: DataFrame, grouping: Grouping) -> DataFrame:
     )
 
 
-def with_group_statistics(orders: DataFrame, history: DataFrame, groupings: Iterable[Grouping]) -> DataFrame:
-    """Add to each order the statistics that its groups have in `history`."""
-    for grouping in groupings:
-        orders = lookup(orders, group_statistics(history, grouping), *grouping.keys)
+def stored_statistics(history: DataFrame, groupings: Sequence[Grouping]) -> dict[Grouping, DataFrame]:
+    """The statistics of several groupings. Stored, their size is known, and small ones join without a shuffle."""
+    tables = map_together(history.sparkSession, lambda by: materialize(group_statistics(history, by)), groupings)
+    return dict(zip(groupings, tables))
+
+
+def with_group_statistics(orders: DataFrame, statistics: Mapping[Grouping, DataFrame]) -> DataFrame:
+    """Add to each order the statistics of its groups."""
+    for grouping, table in statistics.items():
+        orders = lookup(orders, table, *grouping.keys)
     return orders

@@ -14,11 +14,11 @@ from parcelcast.features.geography import (
     with_shipping_distance,
     zip_coordinates,
 )
-from parcelcast.features.history import GROUPINGS, SEGMENTS, SELLER, with_group_statistics
+from parcelcast.features.history import GROUPINGS, stored_statistics, with_group_statistics
 from parcelcast.features.rolling import ROLLING_DELAYS
 from parcelcast.functions.numeric import finite
 from parcelcast.scratch import materialize
-from parcelcast.session import map_together, run_together
+from parcelcast.session import run_together
 from parcelcast.warehouse.cleaning import Tables
 from parcelcast.warehouse.master import master_table
 
@@ -57,8 +57,9 @@ def located_master(tables: Tables) -> DataFrame:
 
 
 def as_finite_features(rows: DataFrame, features: Collection[str] = FEATURES) -> DataFrame:
-    doubles = {name: F.col(name).cast("double") for name in features}
-    return rows.withColumns({name: finite(value) if name in _UNBOUNDED else value for name, value in doubles.items()})
+    kinds = dict(rows.dtypes)
+    unchecked = [name for name in features if name in _UNBOUNDED or kinds[name] != "double"]
+    return rows.withColumns({name: finite(F.col(name).cast("double")) for name in unchecked})
 
 
 def with_features(
@@ -76,14 +77,11 @@ def with_features(
     in_history = F.lit(True) if in_history is None else in_history
     history = located.where(in_history)
     outcomes = located.withColumn(DELAY, F.when(in_history, F.col(DELAY)))
-    typical_km, *rolled = run_together(
+    typical_km, statistics, *rolled = run_together(
         located.sparkSession,
         partial(median_distance, history),
+        partial(stored_statistics, history, needed(GROUPINGS)),
         *(partial(rolling.per_order, outcomes) for rolling in needed(ROLLING_DELAYS)),
     )
-    # Rows are widened as late as possible: the few segments need no shuffle, so they come last.
-    rows = with_group_statistics(located, history, needed([SELLER]))
-    if rolled:
-        rows = rows.join(reduce(lambda left, right: left.join(right, ORDER_ID), rolled), ORDER_ID)
-    rows = with_group_statistics(rows, history, needed(SEGMENTS))
-    return as_finite_features(with_distance_features(rows, typical_km), features)
+    rows = reduce(lambda left, right: left.join(right, ORDER_ID), [*rolled, located])
+    return as_finite_features(with_distance_features(with_group_statistics(rows, statistics), typical_km), features)

@@ -16,13 +16,25 @@ def _forget_partitioning(table: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
-    """Append the columns of `table`, which has one row per key; they are null where nothing matches."""
-    added = [name for name in table.columns if name not in keys]
-    return rows.join(_forget_partitioning(table, keys), list(keys), "left").select(*rows.columns, *added)
+    """Add the columns of `table`, which has one row per key; they are null where nothing matches."""
+    return rows.join(_forget_partitioning(table, keys), list(keys), "left")
+
+
+def matching(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """The rows of a large table that concern a stored or cached batch.
+
+    Outer and anti joins would shuffle the whole table however small the batch is. This join lets Spark
+    filter the table in its scan instead, so narrow a table this way before looking a batch up in it.
+    """
+    return table.join(batch, list(keys), "left_semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows, repeats included, that match no row of a table of distinct keys. Null key parts equal each other."""
+    known = keys.toDF(*(f"known_{name}" for name in keys.columns))
+    return rows.join(known, [F.col(name).eqNullSafe(F.col(f"known_{name}")) for name in keys.columns], "left_anti")
 
 
 def unseen(rows: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
-    """The rows, repeats included, whose key is not in `stored`. Null key parts equal each other."""
-    aliases = [f"stored_{key}" for key in keys]
-    known = _forget_partitioning(stored.select(*keys).distinct(), keys).toDF(*aliases)
-    return rows.join(known, [F.col(key).eqNullSafe(F.col(alias)) for key, alias in zip(keys, aliases)], "left_anti")
+    """The rows whose key is not in `stored`, which may repeat a key any number of times."""
+    return without_keys(rows, _forget_partitioning(stored.select(*keys).distinct(), keys))

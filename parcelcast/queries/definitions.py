@@ -6,20 +6,22 @@ The tests compare every job that has such a file with it.
 
 import re
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 _FOLDER = files(__package__) / "sql"
 
 
-def defined_names() -> list[str]:
-    return sorted(entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir() if entry.name.endswith(".sql"))
+def sql_files(*more_folders: Traversable) -> dict[str, Traversable]:
+    entries = (entry for folder in (_FOLDER, *more_folders) for entry in folder.iterdir())
+    return {entry.name.removesuffix(".sql"): entry for entry in entries if entry.name.endswith(".sql")}
 
 
-def sql_definition(name: str) -> str:
+def sql_definition(name: str, *more_folders: Traversable) -> str:
     """A complete statement for one file: the files it builds on come first, as common table expressions."""
-    known, steps = set(defined_names()), {}
+    known, steps = sql_files(*more_folders), {}
 
     def add(step: str) -> None:
-        text = (_FOLDER / f"{step}.sql").read_text(encoding="utf-8")
+        text = known[step].read_text(encoding="utf-8")
         for used in re.findall(r"\b(?:FROM|JOIN|UNPIVOT)\s+(\w+)", text):
             if used in known and used not in steps:
                 add(used)

@@ -75,7 +75,7 @@ def seller_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each master order with its seller's overall delay, price and freight statistics."""
     needed = ("seller_id", "price", "freight_value", DELAY)
     orders = materialize(inputs.master(spark, data_dir, "order_items").select(ORDER_ID, *needed))
-    return history.with_group_statistics(orders, orders, [history.SELLER]).drop(*needed)
+    return history.with_group_statistics(orders, history.stored_statistics(orders, [history.SELLER])).drop(*needed)
 
 
 def group_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def group_history(spark: SparkSession, data_dir: str) -> DataFrame:
     needed = ("customer_state", CATEGORY, "seller_state", DELAY)
     master = inputs.master(spark, data_dir, "customers", "order_items", "products", "sellers")
     orders = materialize(master.select(ORDER_ID, *needed))
-    return history.with_group_statistics(orders, orders, history.SEGMENTS).drop(*needed)
+    return history.with_group_statistics(orders, history.stored_statistics(orders, history.SEGMENTS)).drop(*needed)
 
 
 def seller_rolling_delay(spark: SparkSession, data_dir: str) -> DataFrame:

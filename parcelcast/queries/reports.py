@@ -26,6 +26,12 @@ def _model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.model_accuracy(inputs.master(spark, data_dir), read_export(spark, data_dir, "forecast_log"))
 
 
+def _recent_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    recent = read_export(spark, data_dir, "recent_orders").select(ORDER_ID).distinct()
+    latest = forecasts.latest_forecasts(read_export(spark, data_dir, "forecast_log"))
+    return recent.join(latest, ORDER_ID).withColumnRenamed(PREDICTED, FORECAST)
+
+
 def business_kpi_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Lateness, delay size, review impact and forecast accuracy in one row. The KPI files are written too."""
     master = inputs.forecast_master(spark, data_dir, "customers", "order_items", "order_payments", "order_reviews")
@@ -160,11 +166,19 @@ def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_statistics(_stored_statuses(spark, data_dir, *columns), measures_of(columns))
 
 
+def recent_order_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delay category and risk level of each recent order that has a forecast."""
+    return risk.with_risk_labels(_recent_forecasts(spark, data_dir))
+
+
+def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, median and extremes of the recent orders' forecasts, whether or not they were delivered yet."""
+    return risk.forecast_overview(materialize(_recent_forecasts(spark, data_dir).select(FORECAST)))
+
+
 def high_risk_orders(spark: SparkSession, data_dir: str, threshold: float = risk.HIGH_RISK_DAYS) -> DataFrame:
     """The recent orders whose latest forecast is at least `threshold` days late, ranked from the worst."""
-    recent = read_export(spark, data_dir, "recent_orders").select(ORDER_ID).distinct()
-    latest = forecasts.latest_forecasts(read_export(spark, data_dir, "forecast_log"))
-    return risk.rank_high_risk(recent.join(latest, ORDER_ID).withColumnRenamed(PREDICTED, FORECAST), threshold)
+    return risk.rank_high_risk(_recent_forecasts(spark, data_dir), threshold)
 
 
 def run_metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ SELECT
 FROM (
     SELECT
         geolocation_zip_code_prefix,
-        nullif(geolocation_lat, 'NaN'::DOUBLE) AS lat,
-        nullif(geolocation_lng, 'NaN'::DOUBLE) AS lng,
+        if(isnan(geolocation_lat), NULL, geolocation_lat) AS lat,
+        if(isnan(geolocation_lng), NULL, geolocation_lng) AS lng,
         geolocation_city AS city,
         geolocation_state AS state
     FROM geolocation

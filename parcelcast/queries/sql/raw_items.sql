@@ -1,2 +1,2 @@
-SELECT * REPLACE (nullif(price, 'NaN'::DOUBLE) AS price, nullif(freight_value, 'NaN'::DOUBLE) AS freight_value)
+SELECT * REPLACE (if(isnan(price), NULL, price) AS price, if(isnan(freight_value), NULL, freight_value) AS freight_value)
 FROM order_items

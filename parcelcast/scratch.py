@@ -10,29 +10,34 @@ from parcelcast.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_roots: dict[str, str] = {}
+_roots: dict[tuple[str, str], str] = {}
 _roots_lock = threading.Lock()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None):
+        return folder
+    if is_local(spark):
+        return tempfile.gettempdir()
+    if folder := spark.sparkContext.getCheckpointDir():
         return folder
-    if context.master != "local" and not context.master.startswith("local["):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return tempfile.mkdtemp(prefix="parcelcast-")
+    raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
 def _application_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
+    context, shared = spark.sparkContext, _shared_folder(spark)
     with _roots_lock:
-        if context.applicationId not in _roots:
-            root = files.make_temporary_folder(spark, _shared_folder(spark), f"parcelcast-{uuid4().hex}")
+        if (context.applicationId, shared) not in _roots:
+            root = files.make_temporary_folder(spark, shared, f"parcelcast-{uuid4().hex}")
             if context.getCheckpointDir() is None:
                 context.setCheckpointDir(root)
-            _roots[context.applicationId] = root
-        return _roots[context.applicationId]
+            _roots[context.applicationId, shared] = root
+        return _roots[context.applicationId, shared]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

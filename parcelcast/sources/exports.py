@@ -44,15 +44,37 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform(spark.read.schema(schema).parquet(f"{folder}/{name}.parquet"), schema)
 
 
+def _unless_missing(name: str) -> Column:
+    text = F.col("`" + name.replace("`", "``") + "`")
+    return F.when(~text.isin("", *MISSING_MARKERS), text)
+
+
+def _csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Fields may hold line breaks, so each file is read by one task: deliver a large export as many files."""
+    return spark.read.csv(path, multiLine=True, enforceSchema=False, **CSV_DIALECT)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A headed CSV file, or a folder of them. Columns are matched by name, and a missing one is an error.
+    """A headed CSV file, or a folder of them. Columns are matched by name, and a missing one is an error."""
+    text = _csv_text(spark, path)
+    require_columns(text, schema.names, path)
+    return conform(text.select(*map(_unless_missing, schema.names)).toDF(*schema.names), schema)
 
-    Fields may hold line breaks, so each file is read by one task: deliver a large export as many files.
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV export without a declared schema: each column is an integer or a number if all its values are.
+
+    Spark's own inference knows a single missing-value marker, so one `NA` would turn a numeric column into text.
     """
-    text = spark.read.csv(path, multiLine=True, enforceSchema=False, **CSV_DIALECT)
-    require_columns(text, schema.names, path)
-    fields = [F.when(~F.col(name).isin("", *MISSING_MARKERS), F.col(name)).alias(name) for name in schema.names]
-    return conform(text.select(*fields), schema)
+    text = _csv_text(spark, path)
+    values = list(map(_unless_missing, text.columns))
+
+    def narrowest_type(value: Column) -> Column:
+        fitting = [F.when(F.count(value.try_cast(kind)) == F.count(value), kind) for kind in ("long", "double")]
+        return F.coalesce(*fitting, F.lit("string"))
+
+    kinds = text.agg(*map(narrowest_type, values)).first()
+    return text.select(*(value.cast(kind) for value, kind in zip(values, kinds))).toDF(*text.columns)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -1,6 +1,7 @@
-"""The layers of the lake: folders of Parquet tables that are replaced or appended to."""
+"""The layers of the lake: sets of tables that are replaced or appended to."""
 
 from dataclasses import dataclass
+from typing import NamedTuple, Protocol
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,25 +9,46 @@ from pyspark.sql.types import StructType
 
 from parcelcast.sources import files
 
-COMMIT_MARKER = "_SUCCESS"
+_COMMIT_MARKER = "_SUCCESS"
+_FULL, _ADDED = "full", "added"
 
 
-def write_committed(rows: DataFrame, path: str, mode: str = "error") -> None:
-    """Write Parquet and leave Spark's commit marker, even on a cluster that switches the marker off."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, mode=mode)
+class Layer(Protocol):
+    """What the loads need of a place that keeps tables: a folder of Parquet files, or an SQL database."""
 
+    spark: SparkSession
+
+    def check_reachable(self) -> None:
+        """Raise an error if the layer cannot be used."""
+
+    def has(self, table: str) -> bool:
+        """Whether the table was ever written."""
+
+    def read(self, table: str, schema: StructType | None = None) -> DataFrame:
+        """The table, with the given columns or else those that it was created with."""
+
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole table, and return them as stored."""
 
-def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
-    """The folders that match a pattern and whose write ran to its end."""
-    return [path.removesuffix(f"/{COMMIT_MARKER}") for path in files.glob(spark, f"{pattern}/{COMMIT_MARKER}")]
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add `rows` to the table, and return just them as stored."""
+
+
+class Load(NamedTuple):
+    """One committed write to a table."""
+
+    number: int
+    kind: str
+    path: str
 
 
 @dataclass(frozen=True)
-class Layer:
+class ParquetLayer:
     """A folder of tables.
 
-    Each append goes to a subfolder of its own and counts only once it is committed, so a load that
-    stops midway leaves no half-visible rows and can simply be run again.
+    Every write goes to a numbered subfolder and counts only once Spark has committed it. A table is its newest
+    full load plus the later appends. So a job that stops midway leaves the table as it was and can simply be
+    run again, and nothing is ever deleted under a reader. A table takes one writer at a time.
     """
 
     spark: SparkSession
@@ -36,31 +58,47 @@ class Layer:
         files.make_folder(self.spark, self.folder)
 
     def has(self, table: str) -> bool:
-        return bool(self._parts(table))
+        return bool(self._committed(table))
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
-        parts = self._parts(table)
-        if not parts:
+        paths = [load.path for load in self.loads(table)]
+        if not paths:
             raise FileNotFoundError(f"there is no table {table} in {self.folder}")
-        reader = self.spark.read.schema(schema) if schema else self.spark.read.option("mergeSchema", True)
-        return reader.parquet(*parts)
-
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return them as stored."""
-        return self._write(rows, f"{self.folder}/{table}", "overwrite")
-
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to the table, and return just them as stored."""
-        return self._write(rows, f"{self.folder}/{table}/load-{uuid4().hex}", "error")
-
-    def _write(self, rows: DataFrame, path: str, mode: str) -> DataFrame:
-        write_committed(rows, path, mode)
+        return self.spark.read.schema(schema or self.spark.read.parquet(paths[0]).schema).parquet(*paths)
+
+    def replace(self, table: str, rows: DataFrame, number: int | None = None) -> DataFrame:
+        return self._write(table, rows, _FULL, number)
+
+    def append(self, table: str, rows: DataFrame, number: int | None = None) -> DataFrame:
+        return self._write(table, rows, _ADDED, number)
+
+    def loads(self, table: str) -> list[Load]:
+        """The loads that make up the table, oldest first."""
+        committed = self._committed(table)
+        newest_full = max((at for at, load in enumerate(committed) if load.kind == _FULL), default=0)
+        return committed[newest_full:]
+
+    def superseded(self, table: str) -> list[str]:
+        """The folders of replaced loads, which a retention job may remove once their readers have finished."""
+        committed, current = self._committed(table), self.loads(table)
+        return [load.path for load in committed if load not in current]
+
+    def _committed(self, table: str) -> list[Load]:
+        loads = []
+        for marker in files.glob(self.spark, f"{self.folder}/{table}/*/{_COMMIT_MARKER}"):
+            path = marker.removesuffix(f"/{_COMMIT_MARKER}")
+            number, kind, _ = path.rsplit("/", 1)[-1].split("-")
+            loads.append(Load(int(number), kind, path))
+        return loads
+
+    def _write(self, table: str, rows: DataFrame, kind: str, number: int | None) -> DataFrame:
+        if number is None:
+            number = max((load.number for load in self._committed(table)), default=0) + 1
+        path = f"{self.folder}/{table}/{number:010d}-{kind}-{uuid4().hex}"
+        # Some clusters switch the commit marker off.
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def _parts(self, table: str) -> list[str]:
-        root = f"{self.folder}/{table}"
-        return committed_folders(self.spark, root) + committed_folders(self.spark, f"{root}/load-*")
-
 
 @dataclass(frozen=True)
 class Lake:
@@ -73,7 +111,7 @@ class Lake:
 
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> "Lake":
-        return cls(*(Layer(spark, f"{root}/{name}") for name in ("source", "bronze", "silver", "gold")))
+        return cls(*(ParquetLayer(spark, f"{root}/{name}") for name in ("source", "bronze", "silver", "gold")))
 
     @property
     def spark(self) -> SparkSession:

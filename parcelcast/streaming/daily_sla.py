@@ -8,7 +8,7 @@ from parcelcast.columns import APPROVED, DELIVERED, ESTIMATED, ORDER_ID
 from parcelcast.features.geography import UNKNOWN_STATE
 from parcelcast.functions.numeric import percent
 from parcelcast.functions.times import days_between
-from parcelcast.operators.joins import lookup
+from parcelcast.operators.joins import lookup, matching
 from parcelcast.operators.reshape import one_per_key
 from parcelcast.scratch import materialize
 from parcelcast.streaming.keyed_table import KeyedTable
@@ -49,7 +49,8 @@ class DailySla:
         )
 
         def count_days(batch: DataFrame) -> DataFrame:
-            placed = lookup(batch, states, "customer_id").fillna({"customer_state": UNKNOWN_STATE})
+            buyers = matching(states, batch, "customer_id")
+            placed = lookup(batch, buyers, "customer_id").fillna({"customer_state": UNKNOWN_STATE})
             return placed.groupBy(*_KEYS).agg(
                 F.count("*").alias("completed_count"),
                 F.count_if(F.col("overrun") > 0).alias("violated_count"),

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from parcelcast.columns import DELAY, DELIVERED, ESTIMATED, FORECAST, ORDER_ID
-from parcelcast.functions.times import month_start, whole_days_between
+from parcelcast.columns import DELAY, DELIVERED, FORECAST, ORDER_ID
+from parcelcast.functions.times import month_start
 from parcelcast.reports.risk import with_risk_labels
 from parcelcast.streaming.keyed_table import KeyedTable
 from parcelcast.warehouse.cleaning import clean_orders
-from parcelcast.warehouse.master import is_typical
+from parcelcast.warehouse.master import is_typical, with_delay
 
 
 def _latest(forecasts: DataFrame) -> DataFrame:
@@ -62,13 +62,10 @@ class ErrorMonitor:
 
     def start(self, forecasts: DataFrame, orders: DataFrame, every: str | None = None) -> StreamingQuery:
         """Match two raw streams. Whichever side comes first waits in the stream's state, for any length of time."""
-        outcomes = clean_orders(orders).select(
-            ORDER_ID,
-            month_start(F.col(DELIVERED)).alias("delivery_month"),
-            whole_days_between(ESTIMATED, DELIVERED).alias(DELAY),
-        )
+        typical = with_delay(clean_orders(orders)).where(is_typical())
+        outcomes = typical.select(ORDER_ID, month_start(F.col(DELIVERED)).alias("delivery_month"), DELAY)
         distinct_forecasts = forecasts.dropna(subset="forecast_days").distinct().drop("scored_at")
-        matches = distinct_forecasts.join(outcomes.where(is_typical()).dropDuplicates([ORDER_ID]), ORDER_ID)
+        matches = distinct_forecasts.join(outcomes.dropDuplicates([ORDER_ID]), ORDER_ID)
         return self.table.maintain(matches, _error_sums, _add_up, every)
 
     def read(self) -> DataFrame:

@@ -1,36 +1,29 @@
-"""A Parquet table with one current row per key, into which a stream upserts exactly once."""
+"""A table with one current row per key, into which a stream upserts exactly once."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from parcelcast.operators.joins import matching
 from parcelcast.operators.reshape import constant_table
-from parcelcast.sources.lake import committed_folders, write_committed
-from parcelcast.streaming.runtime import start
+from parcelcast.sources.lake import ParquetLayer
+from parcelcast.streaming.runtime import measured, start
 
+_TABLE = "rows"
 _BATCH = "written_in_batch"
-_FULL, _CHANGES = "full", "changes"
 
 Step = Callable[[DataFrame], DataFrame]
 
 
-class _Part(NamedTuple):
-    batch: int
-    kind: str
-    path: str
-
-
 @dataclass(frozen=True)
 class KeyedTable:
-    """A batch writes only the rows that it changes, and readers take each key's newest row.
+    """A batch appends only the rows that it changes, and readers take each key's newest row.
 
-    Every `full_every` batches the whole table is written instead, so reads stay short. The parts before
-    the newest full one are no longer read, and are left to the storage's retention rules.
+    Every `full_every` batches the whole table is written instead, so reads stay short.
     The folder also holds the stream's checkpoint, since the two are only valid together.
     """
 
@@ -41,9 +34,7 @@ class KeyedTable:
     full_every: int = 20
 
     def read(self) -> DataFrame:
-        parts = self._live_parts()
-        rows = self._rows(parts)
-        return (self._newest(rows) if len(parts) > 1 else rows).drop(_BATCH)
+        return self._newest(self._versions())
 
     def maintain(self, stream: DataFrame, summarise: Step, merge: Step, every: str | None = None) -> StreamingQuery:
         """Keep the table current from a stream.
@@ -59,36 +50,27 @@ class KeyedTable:
 
     def upsert(self, arrivals: DataFrame, batch_id: int, merge: Step) -> None:
         """Merge one batch's rows into the table, unless that batch is in it already."""
-        arrivals.persist()
-        try:
-            # A replayed batch must still be computed in full, or the stream's own state would not advance.
-            is_empty = arrivals.count() == 0
-            parts = self._live_parts()
-            if is_empty or (parts and parts[-1].batch >= batch_id):
-                return
-            stored, batch = self._rows(parts), F.lit(batch_id).cast("long")
-            touched = self._newest(stored.join(arrivals, list(self.keys), "left_semi"))
-            rows, kind = merge(touched.unionByName(arrivals)), _CHANGES
-            if len(parts) >= self.full_every:
-                rows, kind = self._newest(stored.unionByName(rows.withColumn(_BATCH, batch))), _FULL
-            write_committed(rows.withColumn(_BATCH, batch), f"{self.folder}/table/{batch_id:012d}-{kind}-{uuid4().hex}")
-        finally:
-            arrivals.unpersist()
-
-    def _live_parts(self) -> list[_Part]:
-        """The committed parts from the newest full one on."""
-        parts = []
-        for path in committed_folders(self.spark, f"{self.folder}/table/*"):
-            batch, kind, _ = path.rsplit("/", 1)[-1].split("-")
-            parts = [*(parts if kind == _CHANGES else []), _Part(int(batch), kind, path)]
-        return parts
-
-    def _rows(self, parts: list[_Part]) -> DataFrame:
-        schema = f"{self.schema}, {_BATCH} long"
-        if not parts:
-            return constant_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(part.path for part in parts))
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        values = [F.max_by(name, _BATCH).alias(name) for name in rows.columns if name not in (*self.keys, _BATCH)]
-        return rows.groupBy(*self.keys).agg(*values)
+        loads = self._layer.loads(_TABLE)
+        if loads and loads[-1].number >= batch_id:
+            return
+        stored, batch = self._versions(), F.lit(batch_id).cast("long")
+        with measured(arrivals):
+            touched = self._newest(matching(stored, arrivals, *self.keys))
+            changes = merge(touched.unionByName(arrivals)).withColumn(_BATCH, batch)
+            if len(loads) < self.full_every:
+                self._layer.append(_TABLE, changes, batch_id)
+            else:
+                whole = self._newest(stored.unionByName(changes))
+                self._layer.replace(_TABLE, whole.withColumn(_BATCH, batch), batch_id)
+
+    @property
+    def _layer(self) -> ParquetLayer:
+        return ParquetLayer(self.spark, self.folder)
+
+    def _versions(self) -> DataFrame:
+        schema = StructType.fromDDL(f"{self.schema}, {_BATCH} long")
+        return self._layer.read(_TABLE, schema) if self._layer.has(_TABLE) else constant_table(self.spark, [], schema)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        values = [name for name in versions.columns if name not in (*self.keys, _BATCH)]
+        return versions.groupBy(*self.keys).agg(*(F.max_by(name, _BATCH).alias(name) for name in values))

@@ -1,7 +1,8 @@
 """What all streaming jobs share: reading arriving files, and starting a query with durable state."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -28,14 +29,35 @@ def arriving(spark: SparkSession, inbox: str, schema: StructType, files_per_batc
     return conform(spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox), schema)
 
 
+@contextmanager
+def measured(rows: DataFrame) -> Iterator[int]:
+    """Cache rows for the length of a block, and yield their number.
+
+    Spark then knows their true size. If they are few, it sends them to the scan of any large table that they
+    are joined with, instead of shuffling that table for every batch.
+    """
+    rows.persist()
+    try:
+        yield rows.count()
+    finally:
+        rows.unpersist()
+
+
 def start(stream: DataFrame, write_batch: BatchWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Start a query that hands each batch to `write_batch`, which may be given the last one again after a stop.
+    """Start a query that hands each non-empty batch to `write_batch`, the last one possibly again after a stop.
 
     With `every`, such as '5 minutes', the query keeps running. Without, it ends once it has caught up.
     The checkpoint folder must be on shared storage. State settings that the session makes itself are kept.
     """
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        # Even a batch that is already stored must be computed in full, or the stream's state would not advance.
+        with measured(batch) as row_count:
+            if row_count:
+                write_batch(batch, batch_id)
+
     conf = stream.sparkSession.conf
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _settings_lock:
         # A query copies the session's settings as it starts, so ours need not outlast this call.

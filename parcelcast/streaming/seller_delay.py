@@ -4,16 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from parcelcast.columns import DELAY, DELIVERED, ESTIMATED, ORDER_ID, PURCHASED
+from parcelcast.columns import DELAY, ORDER_ID, PURCHASED
 from parcelcast.features.rolling import SELLER_ROLLING
 from parcelcast.functions.numeric import or_zero
-from parcelcast.functions.times import whole_days_between
 from parcelcast.operators.reshape import first_per_key
 from parcelcast.operators.sequences import last_rows
 from parcelcast.scratch import materialize
 from parcelcast.streaming.keyed_table import KeyedTable
 from parcelcast.warehouse.cleaning import clean_orders
-from parcelcast.warehouse.master import is_typical
+from parcelcast.warehouse.master import is_typical, with_delay
 
 SPREAD_ORDERS = 30
 
@@ -47,7 +46,7 @@ class SellerDelay:
     def start(self, orders: DataFrame, items: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the dated master orders of a raw stream. `items` is read as it is at the start."""
         sellers = materialize(first_per_key(items, ORDER_ID, "order_item_id").select(ORDER_ID, "seller_id").dropna())
-        delays = clean_orders(orders).select(ORDER_ID, PURCHASED, whole_days_between(ESTIMATED, DELIVERED).alias(DELAY))
+        delays = with_delay(clean_orders(orders)).select(ORDER_ID, PURCHASED, DELAY)
         dated = delays.where(is_typical()).dropna(subset=[PURCHASED]).dropDuplicates([ORDER_ID])
         return self.table.maintain(dated, lambda batch: _per_seller(batch.join(sellers, ORDER_ID)), _combine, every)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from parcelcast.columns import CATEGORY, DELAY, DELIVERED, ESTIMATED, ORDER_ID, ORDER_TIMES
 from parcelcast.functions.times import whole_days_between
-from parcelcast.operators.joins import lookup, unseen
+from parcelcast.operators.joins import lookup, matching, unseen
 from parcelcast.operators.reshape import first_per_key, one_per_key
 from parcelcast.warehouse.cleaning import Tables, parse_order_times
 
@@ -33,9 +33,14 @@ _DIMENSIONS = {
 }
 
 
+def with_delay(orders: DataFrame) -> DataFrame:
+    """Add the delay: whole days from the promised time to delivery, rounded down."""
+    return orders.withColumn(DELAY, whole_days_between(ESTIMATED, DELIVERED))
+
+
 def order_delays(orders: DataFrame) -> DataFrame:
-    """Each order once, with its delay: whole days from the promised time to delivery, rounded down."""
-    return one_per_key(orders, ORDER_ID).withColumn(DELAY, whole_days_between(ESTIMATED, DELIVERED))
+    """Each order once, with its delay."""
+    return one_per_key(with_delay(orders), ORDER_ID)
 
 
 def is_typical(delay_range: tuple[int, int] = DELAY_RANGE) -> Column:
@@ -68,13 +73,9 @@ def with_order_details(orders: DataFrame, tables: Tables) -> DataFrame:
 
 
 def narrowed_to(orders: DataFrame, tables: Tables) -> dict[str, DataFrame]:
-    """The tables for work on a batch of orders: those that grow with the orders keep only the batch's rows.
-
-    Pass stored orders. If they are few, Spark then filters the large tables in their scans instead of
-    shuffling them.
-    """
+    """The tables for work on a stored batch of orders: those that grow with the orders keep only the batch's rows."""
     links = dict.fromkeys(_ORDER_CHILDREN, ORDER_ID) | {"customers": "customer_id"}
-    narrowed = {name: tables[name].join(orders, key, "left_semi") for name, key in links.items() if name in tables}
+    narrowed = {name: matching(tables[name], orders, key) for name, key in links.items() if name in tables}
     return {**tables, **narrowed, "orders": orders}
 
 
