@@ -1,21 +1,23 @@
 """The numeric features from which models learn the delay."""
 
 from collections.abc import Collection, Iterable
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelcast.columns import APPROVED, DELAY, ORDER_ID, SHIPPED
+from parcelcast.columns import CATEGORY, DELAY, ORDER_ID, PURCHASED
 from parcelcast.features.geography import (
+    COORDINATES,
     DISTANCE_FEATURES,
+    MEASURED_KM,
     median_distance,
     with_distance_features,
     with_shipping_distance,
     zip_coordinates,
 )
-from parcelcast.features.history import GROUPINGS, stored_statistics, with_group_statistics
-from parcelcast.features.rolling import ROLLING_DELAYS
+from parcelcast.features.history import GROUPINGS, SEGMENTS, SELLER, stored_statistics, with_group_statistics
+from parcelcast.features.rolling import ROLLING_DELAYS, SEGMENT_ROLLING, SELLER_ROLLING, rolling_delays
 from parcelcast.functions.numeric import finite
 from parcelcast.scratch import materialize
 from parcelcast.session import run_together
@@ -41,19 +43,20 @@ FEATURES = (
 _UNBOUNDED = (*OWN_FEATURES, *DISTANCE_FEATURES, "seller_avg_freight", "seller_avg_price")
 # Reviews are written after delivery, so no model may see them.
 MODEL_TABLES = ("orders", "customers", "order_items", "products", "sellers", "order_payments", "geolocation")
-_UNUSED_BY_MODELS = (
-    *(APPROVED, SHIPPED, "shipping_limit_date", "order_item_id", "payment_sequential", "review_id", "review_score"),
-    *("customer_unique_id", "customer_zip_code_prefix", "seller_zip_code_prefix", "product_category_name_english"),
+_MODEL_COLUMNS = (
+    *(ORDER_ID, PURCHASED, DELAY, "seller_id", "order_status", CATEGORY, "payment_type"),
+    *("customer_state", "customer_city", "seller_state", "seller_city", *COORDINATES, MEASURED_KM, *OWN_FEATURES),
 )
 
 
-def locate(master: DataFrame, coordinates: DataFrame) -> DataFrame:
+def locate(master: DataFrame, coordinates: DataFrame, *also: str) -> DataFrame:
     """What models use of the master table, with coordinates and measured distances, stored for many passes."""
-    return materialize(with_shipping_distance(master, coordinates).drop(*_UNUSED_BY_MODELS))
+    located = with_shipping_distance(master, coordinates)
+    return materialize(located.select(*dict.fromkeys([*_MODEL_COLUMNS, *also])))
 
 
-def located_master(tables: Tables) -> DataFrame:
-    return locate(master_table(tables), zip_coordinates(tables["geolocation"]))
+def located_master(tables: Tables, *also: str) -> DataFrame:
+    return locate(master_table(tables), zip_coordinates(tables["geolocation"]), *also)
 
 
 def as_finite_features(rows: DataFrame, features: Collection[str] = FEATURES) -> DataFrame:
@@ -77,11 +80,17 @@ def with_features(
     in_history = F.lit(True) if in_history is None else in_history
     history = located.where(in_history)
     outcomes = located.withColumn(DELAY, F.when(in_history, F.col(DELAY)))
-    typical_km, statistics, *rolled = run_together(
+    rolling_passes = filter(None, [needed([SELLER_ROLLING]), needed(SEGMENT_ROLLING)])
+    typical_km, of_sellers, of_segments, *rolled = run_together(
         located.sparkSession,
         partial(median_distance, history),
-        partial(stored_statistics, history, needed(GROUPINGS)),
-        *(partial(rolling.per_order, outcomes) for rolling in needed(ROLLING_DELAYS)),
+        partial(stored_statistics, history, needed([SELLER])),
+        partial(stored_statistics, history, needed(SEGMENTS)),
+        *(partial(rolling_delays, outcomes, *kinds) for kinds in rolling_passes),
     )
-    rows = reduce(lambda left, right: left.join(right, ORDER_ID), [*rolled, located])
-    return as_finite_features(with_distance_features(with_group_statistics(rows, statistics), typical_km), features)
+    # Rows are widened as late as possible: the few segments need no shuffle, so they come last.
+    rows = with_group_statistics(located, of_sellers)
+    for rolling in rolled:
+        rows = rows.join(rolling, ORDER_ID)
+    rows = with_group_statistics(rows, of_segments)
+    return as_finite_features(with_distance_features(rows, typical_km), features)

@@ -26,46 +26,45 @@ class RollingDelay:
     with_spread: bool = False
 
     @property
-    def keys(self) -> list[str]:
-        return [self.key] if self.key else []
-
-    @property
-    def features(self) -> list[str]:
-        return [window.name for window in self._windows()]
-
-    def per_order(self, orders: DataFrame) -> DataFrame:
-        """The features of every order. One whose delay is null gets them too, but feeds no other order's."""
-        sequence = [F.asc_nulls_last(PURCHASED), ORDER_ID]
-        rolled = with_trailing(self._outcomes(orders), self.key, sequence, DELAY, self._windows())
-        return self._zero_spread(rolled.select(ORDER_ID, *self.features))
-
-    def closing(self, orders: DataFrame) -> DataFrame:
-        """Per key, the features of an order placed after all of `orders` that have a purchase time."""
-        dated = self._outcomes(orders).dropna(subset=[PURCHASED])
-        return self._zero_spread(closing_statistics(dated, self.key, [PURCHASED, ORDER_ID], DELAY, self._windows()))
-
-    def _windows(self) -> list[Trailing]:
+    def windows(self) -> list[Trailing]:
         statistics = {"": "mean", "_std": "std", "_max": "max"} if self.with_spread else {"": "mean"}
         return [
-            Trailing(f"{self.name}_delay{infix}_rolling_{length}d", statistic, length)
+            Trailing(f"{self.name}_delay{infix}_rolling_{length}d", self.key, statistic, length)
             for length in self.lengths
             for infix, statistic in statistics.items()
         ]
 
-    def _outcomes(self, orders: DataFrame) -> DataFrame:
-        return orders.select(ORDER_ID, *self.keys, PURCHASED, DELAY)
-
-    def _zero_spread(self, rolled: DataFrame) -> DataFrame:
-        """Fewer than two orders have no spread."""
-        spreads = [window.name for window in self._windows() if window.statistic == "std"]
-        return rolled.withColumns({name: or_zero(name) for name in spreads})
+    @property
+    def features(self) -> list[str]:
+        return [window.name for window in self.windows]
 
 
 SELLER_ROLLING = RollingDelay("seller", "seller_id", (7, 30, 90), with_spread=True)
 STATE_ROLLING = RollingDelay("state", "customer_state", (30, 90))
 CATEGORY_ROLLING = RollingDelay("category", CATEGORY, (30,))
 GLOBAL_ROLLING = RollingDelay("global", None, (30,))
-ROLLING_DELAYS = (SELLER_ROLLING, STATE_ROLLING, CATEGORY_ROLLING, GLOBAL_ROLLING)
+# These keys have few values, so their windows are best computed together.
+SEGMENT_ROLLING = (STATE_ROLLING, CATEGORY_ROLLING, GLOBAL_ROLLING)
+ROLLING_DELAYS = (SELLER_ROLLING, *SEGMENT_ROLLING)
+
+
+def _zero_spread(rolled: DataFrame, windows: Sequence[Trailing]) -> DataFrame:
+    """Fewer than two orders have no spread."""
+    return rolled.withColumns({window.name: or_zero(window.name) for window in windows if window.statistic == "std"})
+
+
+def rolling_delays(orders: DataFrame, *kinds: RollingDelay) -> DataFrame:
+    """The rolling features of every order. One whose delay is null gets them too, but feeds no other order's."""
+    windows = [window for kind in kinds for window in kind.windows]
+    outcomes = orders.select(ORDER_ID, *(kind.key for kind in kinds if kind.key), PURCHASED, DELAY)
+    rolled = with_trailing(outcomes, [F.asc_nulls_last(PURCHASED), ORDER_ID], DELAY, windows)
+    return _zero_spread(rolled.select(ORDER_ID, *(window.name for window in windows)), windows)
+
+
+def closing_delays(orders: DataFrame, kind: RollingDelay) -> DataFrame:
+    """Per key, the rolling features of an order placed after all of `orders` that have a purchase time."""
+    closing = closing_statistics(orders.dropna(subset=[PURCHASED]), [PURCHASED, ORDER_ID], DELAY, kind.windows)
+    return _zero_spread(closing, kind.windows)
 
 
 def known_delay_windows(orders: DataFrame, horizons: Sequence[int] = KNOWN_DELAY_DAYS) -> DataFrame:
@@ -87,12 +86,14 @@ def known_delay_windows(orders: DataFrame, horizons: Sequence[int] = KNOWN_DELAY
     # Faulty times can put an order's own delivery inside its windows.
     sees_itself = [flag((delivered < purchased) & (purchased <= aged(days))).alias(f"own_{days}") for days in horizons]
     events = orders.select(ORDER_ID, "seller_id", DELAY, *sees_itself, F.inline(timeline))
+    # Only purchases need their long id. A hash of it is enough to spread simultaneous events over tasks.
+    events = events.withColumns({"spread": F.hash(ORDER_ID), ORDER_ID: F.when(age.isNull(), F.col(ORDER_ID))})
 
     balances = {}
     for days in horizons:
         change = flag(age == 0) - flag(age == days)
         balances |= {f"orders_{days}": change, f"delay_{days}": change * delay}
-    purchases = with_running_totals(events, "seller_id", ["time", "age", ORDER_ID], balances).where(age.isNull())
+    purchases = with_running_totals(events, "seller_id", ["time", "age", "spread"], balances).where(age.isNull())
 
     def known_orders(days: int) -> Column:
         return or_zero(F.col(f"orders_{days}") - F.col(f"own_{days}"))

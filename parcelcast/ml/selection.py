@@ -1,6 +1,5 @@
 """Scoring features against the delay, and choosing among them. Results have one row per feature."""
 
-import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.ml.regression import RandomForestRegressor
@@ -68,16 +67,13 @@ def _few_values(rows: DataFrame, features: Measures, most: int) -> dict[int, lis
 def _bin_cuts(rows: DataFrame, features: Measures, bins: int) -> DataFrame:
     """Per feature, its values at equal steps of rank, or all its values if they are no more than the bins."""
 
-    def steps(count: int) -> list[int]:
-        return [math.ceil(step * count / bins) - 1 for step in range(1, bins)] if count else []
+    def steps(count: Column) -> list[Column]:
+        return [F.ceil(step * count / bins) - 1 for step in range(1, bins)]
 
     few, statistics = run_together(
         rows.sparkSession, lambda: _few_values(rows, features, bins), lambda: order_statistics(rows, features, steps)
     )
-    cuts = [
-        (number, few.get(number) or [found.at[rank] for rank in steps(found.count)])
-        for number, found in enumerate(statistics.values())
-    ]
+    cuts = [(number, few.get(number, found.values)) for number, found in enumerate(statistics.values())]
     return constant_table(rows.sparkSession, cuts, f"{MEASURE} int, cuts array<double>")
 
 

@@ -2,18 +2,15 @@
 
 Spark's `percentile` gathers every distinct value of a column in one task. Here each scan counts the values
 into a bounded number of buckets, and the next scan looks only inside the buckets that hold a wanted rank.
-No values are sorted or shuffled. Two scans usually suffice for millions of rows and four for trillions,
+No values are sorted or shuffled. Two scans usually suffice for a million rows and five for trillions,
 so pass a table that is cheap to read again.
 """
 
-import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from parcelcast.functions.numeric import or_zero
@@ -24,106 +21,111 @@ _BUCKETS_PER_OCTAVE = 16
 # Beyond the binary exponent of the smallest double, so that shifted exponents are positive.
 _EXPONENT_SHIFT = 1100
 
+# From the number of values, the wanted ranks among them, counted from 0.
+Ranks = Callable[[Column], Sequence[Column]]
 
-@dataclass
-class OrderStatistics:
-    """How many values a measure has, and those found at the wanted ranks, counted from 0."""
 
-    count: int = 0
-    at: dict[int, float] = field(default_factory=dict)
+class OrderStatistics(NamedTuple):
+    """How many values a measure has and, unless it has none, those at the wanted ranks."""
 
+    value_count: int
+    values: list[float]
 
-@dataclass(frozen=True)
-class _Span:
-    """A range of one measure's values that holds wanted ranks; `first_rank` is the rank of `low`."""
+
+class _Search(NamedTuple):
+    """The wanted value is the one at `rank` among a measure's `held` values from `low` to `high`."""
 
     measure: int
     low: float
     high: float
-    first_rank: int
-    ranks: Sequence[int]
+    held: int
+    rank: int
+
+    @classmethod
+    def within(cls, measure: int, bucket: Row) -> "_Search":
+        return cls(measure, bucket.low, bucket.high, bucket.held, bucket.rank - bucket.below)
+
+    @property
+    def is_settled(self) -> bool:
+        return self.low == self.high or self.rank in (0, self.held - 1)
+
+    @property
+    def value(self) -> float:
+        return self.high if self.rank else self.low
 
 
-def _count_buckets(values: DataFrame, span: Column, bucket: Column) -> dict[int, pd.DataFrame]:
-    """Per span, the size and the least and greatest value of each occupied bucket, in ascending order."""
-    buckets = values.groupBy(span.alias("span"), bucket.alias("bucket")).agg(
-        F.count("*").alias("held"), F.min(VALUE).alias("low"), F.max(VALUE).alias("high")
+def _count_buckets(values: DataFrame, span: Sequence[str], bucket: Column) -> DataFrame:
+    """Each occupied bucket with its extremes, its size, and how many values of its span lie below it."""
+    buckets = values.groupBy(*span, bucket.alias("bucket")).agg(
+        F.min(VALUE).alias("low"), F.max(VALUE).alias("high"), F.count("*").alias("held")
     )
-    ordered = buckets.drop("bucket").toArrow().to_pandas().sort_values("low")
-    return {int(number): part for number, part in ordered.groupby("span")}
+    return buckets.withColumn("below", F.sum("held").over(Window.partitionBy(*span).orderBy("low")) - F.col("held"))
 
 
-def _count_by_magnitude(values: DataFrame) -> dict[int, pd.DataFrame]:
+def _bucket_of_each_rank(buckets: DataFrame, ranks: Column) -> list[Row]:
+    wanted = buckets.select("*", F.posexplode(ranks).alias("position", "rank"))
+    return wanted.where("rank >= below AND rank < below + held").collect()
+
+
+def _scan_by_magnitude(values: DataFrame, ranks: Ranks) -> list[Row]:
     """Logarithmic buckets, which need no knowledge of the range and are not upset by outliers."""
     magnitude = F.rint((F.log2(F.abs(VALUE)) + _EXPONENT_SHIFT) * _BUCKETS_PER_OCTAVE)
-    return _count_buckets(values, F.col(MEASURE), or_zero(F.signum(VALUE) * magnitude))
+    buckets = _count_buckets(values, [MEASURE], or_zero(F.signum(VALUE) * magnitude))
+    totalled = buckets.withColumn("total", F.sum("held").over(Window.partitionBy(MEASURE)))
+    return _bucket_of_each_rank(totalled, F.array(*ranks(F.col("total"))))
 
 
-def _count_within(values: DataFrame, spans: Sequence[_Span], buckets: int) -> dict[int, pd.DataFrame]:
+def _narrow(values: DataFrame, searches: set[_Search], buckets: int) -> Mapping[_Search, _Search]:
+    """One more scan, with buckets of equal width inside the range of each search."""
+    sharing = defaultdict(list)
+    for search in searches:
+        sharing[search.measure, search.low, search.high].append(search)
+    spans = list(sharing.values())
     bounds = constant_table(
         values.sparkSession,
-        [(number, span.measure, span.low, span.high) for number, span in enumerate(spans)],
-        f"span int, {MEASURE} int, start double, stop double",
+        [(number, *span, [search.rank for search in sharing[span]]) for number, span in enumerate(sharing)],
+        f"span int, {MEASURE} int, start double, stop double, ranks array<long>",
     )
     value, start, stop = F.col(VALUE), F.col("start"), F.col("stop")
     inside = values.join(F.broadcast(bounds), MEASURE).where(value.between(start, stop))
-    steps = max(2, buckets // len(spans))
-    return _count_buckets(inside, F.col("span"), F.rint((value - start) / (stop - start) * steps))
-
-
-def _narrow(span: _Span, buckets: pd.DataFrame, found: dict[int, float]) -> list[_Span]:
-    """Record the ranks that fall on a bucket's edge, and return the buckets that hold the others."""
-    sizes, lows, highs = (buckets[name].to_numpy() for name in ("held", "low", "high"))
-    ends = span.first_rank + np.cumsum(sizes)
-    starts = ends - sizes
-    unsettled = defaultdict(list)
-    for rank in span.ranks:
-        at = np.searchsorted(ends, rank, side="right")
-        if rank == starts[at] or lows[at] == highs[at]:
-            found[rank] = float(lows[at])
-        elif rank == ends[at] - 1:
-            found[rank] = float(highs[at])
-        else:
-            unsettled[at].append(rank)
-    return [_Span(span.measure, lows[at], highs[at], int(starts[at]), ranks) for at, ranks in unsettled.items()]
+    bucket = F.rint((value - start) / (stop - start) * max(2, buckets // len(spans)))
+    found = _bucket_of_each_rank(_count_buckets(inside, [MEASURE, "span", "ranks"], bucket), F.col("ranks"))
+    return {spans[row.span][row.position]: _Search.within(row[MEASURE], row) for row in found}
 
 
 def order_statistics(
-    rows: DataFrame, measures: Measures, ranks: Callable[[int], Iterable[int]], buckets: int = BUCKETS_PER_SCAN
+    rows: DataFrame, measures: Measures, ranks: Ranks, buckets: int = BUCKETS_PER_SCAN
 ) -> dict[str, OrderStatistics]:
-    """For each measure with n values, its sorted values at `ranks(n)`. Null and NaN are not values."""
+    """Each measure's sorted values at the wanted ranks. Null and NaN are not values."""
     values = long_form(rows, measures).where(~F.isnan(VALUE))
-    results = [OrderStatistics() for _ in measures]
-    spans = []
-    for number, counted in _count_by_magnitude(values).items():
-        result = results[number]
-        result.count = int(counted["held"].sum())
-        spans += _narrow(_Span(number, -math.inf, math.inf, 0, sorted(set(ranks(result.count)))), counted, result.at)
-    while spans:
-        counts = _count_within(values, spans, buckets)
-        spans = [
-            narrower
-            for number, span in enumerate(spans)
-            for narrower in _narrow(span, counts[number], results[span.measure].at)
-        ]
-    return dict(zip(measures, results))
+    counts, searches = [0] * len(measures), [[] for _ in measures]
+    for row in sorted(_scan_by_magnitude(values, ranks), key=lambda row: row.position):
+        counts[row[MEASURE]] = row.total
+        searches[row[MEASURE]].append(_Search.within(row[MEASURE], row))
+    while unsettled := {search for of_measure in searches for search in of_measure if not search.is_settled}:
+        narrower = _narrow(values, unsettled, buckets)
+        searches = [[narrower.get(search, search) for search in of_measure] for of_measure in searches]
+    return {
+        name: OrderStatistics(count, [search.value for search in of_measure])
+        for name, count, of_measure in zip(measures, counts, searches)
+    }
 
 
 def exact_quantiles(rows: DataFrame, measures: Measures, shares: Sequence[float]) -> dict[str, list[float | None]]:
     """Linearly interpolated quantiles of each measure; None for a measure without values."""
 
-    def neighbours(count: int) -> list[int]:
-        return [nearest(share * (count - 1)) for share in shares for nearest in (math.floor, math.ceil)]
+    def neighbours(count: Column) -> list[Column]:
+        return [nearest((count - 1) * float(share)) for share in shares for nearest in (F.floor, F.ceil)]
 
-    def interpolate(found: OrderStatistics, share: float) -> float | None:
-        if not found.count:
-            return None
-        position = share * (found.count - 1)
-        lower, upper = found.at[math.floor(position)], found.at[math.ceil(position)]
-        return lower if lower == upper else lower + (upper - lower) * (position % 1)
+    def interpolate(count: int, values: list[float]) -> list[float | None]:
+        if not count:
+            return [None] * len(shares)
+        return [
+            lower if lower == upper else lower + (upper - lower) * (share * (count - 1) % 1)
+            for share, lower, upper in zip(shares, values[::2], values[1::2], strict=True)
+        ]
 
-    statistics = order_statistics(rows, measures, neighbours)
-    return {name: [interpolate(found, share) for share in shares] for name, found in statistics.items()}
+    return {name: interpolate(*found) for name, found in order_statistics(rows, measures, neighbours).items()}
 
 
 def exact_quantile(rows: DataFrame, value: Column, share: float) -> float | None:

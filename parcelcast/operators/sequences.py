@@ -1,14 +1,14 @@
 """Running totals and trailing windows over sequences too long for one task.
 
-A plain window function sends all rows of a key to one task. Here the rows are range-partitioned by key
-*and* sort order into blocks of similar size, so a hot key spans many blocks. Windows run inside the
-blocks, and only a small summary is carried across each block boundary. The results are exact.
+A plain window function sends all rows of a key to one task. Here the rows are range-partitioned along the
+sort order into blocks of similar size, so a hot key spans many blocks. Windows run inside the blocks, and
+only a small summary is carried across each block boundary. The results are exact.
 
-In every function `order` must tell the rows of a key apart, `key=None` means one sequence of all rows,
+In every function `order` should tell the rows of a key apart, a key of None means one sequence of all rows,
 and a row with a null key belongs to no sequence and gets null results.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 from typing import Literal
@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from parcelcast.functions.numeric import deviation_from_sums, or_zero
 from parcelcast.scratch import materialize
 
-_GROUP, _BLOCK, _ROW, _SLOT = "_group", "_block", "_row", "_slot"
+_BLOCK, _ROW, _SLOT = "_block", "_row", "_slot"
+# The constant key of the sequence that holds all rows.
+_ALL = "_all"
 _BEFORE = (Window.unboundedPreceding, -1)
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _ROWS_PER_PARTITION = 1 << 33
@@ -27,9 +29,10 @@ _ROWS_PER_PARTITION = 1 << 33
 
 @dataclass(frozen=True)
 class Trailing:
-    """An output column: a statistic of the last `length` values, which must be whole numbers."""
+    """An output column: a statistic of the last `length` values of a key. The values must be whole numbers."""
 
     name: str
+    key: str | None
     statistic: Literal["mean", "std", "max"]
     length: int
 
@@ -37,54 +40,49 @@ class Trailing:
         return F.try_divide(total, count) if self.statistic == "mean" else deviation_from_sums(count, total, squares)
 
 
-def _sums(value: Column) -> list[Column]:
-    return [F.count(value), F.sum(value), F.sum(value * value)]
-
-
-def _into_blocks(rows: DataFrame, key: str | None, order: Sequence[Column | str]) -> DataFrame:
-    """Sorted blocks. They are stored because range boundaries are sampled, and every pass must see the same."""
-    sort = [key, *order] if key else list(order)
-    numbered = {_BLOCK: F.spark_partition_id(), _ROW: F.monotonically_increasing_id() % _ROWS_PER_PARTITION}
-    blocks = rows.repartitionByRange(*sort).sortWithinPartitions(*sort).withColumns(numbered)
-    if key:
-        return materialize(blocks).withColumn(_GROUP, F.col(key))
-    return materialize(blocks.withColumn(_GROUP, F.lit(0)))
-
-
-def _is_divided(blocks: DataFrame) -> bool:
-    """Whether there are several blocks; each is stored in files of its own."""
-    return len(blocks.inputFiles()) > 1
-
-
-def _crossing_blocks(blocks: DataFrame) -> DataFrame:
-    """The rows of the keys that may continue from one block into the next: at most one key per block."""
-    opening_keys = blocks.where((F.col(_ROW) == 0) & (F.col(_BLOCK) > 0)).select(_GROUP)
-    return blocks.join(F.broadcast(opening_keys), _GROUP, "left_semi")
-
-
-def _finish(blocks: DataFrame, columns: Sequence[str], results: Mapping[str, Column]) -> DataFrame:
-    """Evaluate the windows, then drop the rows that only carried values into a block."""
-    has_key = F.col(_GROUP).isNotNull()
-    evaluated = blocks.select(*columns, _ROW, *(F.when(has_key, result).alias(name) for name, result in results.items()))
-    return evaluated.where(F.col(_ROW) >= 0).drop(_ROW)
+class _Blocks:
+    """Rows cut into sorted blocks, and numbered from 0 within each.
 
+    They are stored because range boundaries come from a sample, and every pass must see the same ones.
+    """
 
-def _brought_forward(blocks: DataFrame, totals: Sequence[str]) -> DataFrame:
-    """For each block, the totals that its opening key has reached so far, as a row numbered below 0."""
-    earlier_blocks = Window.partitionBy(_GROUP).orderBy(_BLOCK).rowsBetween(*_BEFORE)
-    per_block = _crossing_blocks(blocks).groupBy(_GROUP, _BLOCK).agg(*(F.sum(name).alias(name) for name in totals))
-    return per_block.withColumns({_ROW: F.lit(-1)} | {name: F.sum(name).over(earlier_blocks) for name in totals})
+    def __init__(self, rows: DataFrame, key: str | None, order: Sequence[Column | str]):
+        sort = [key, *order] if key else list(order)
+        numbering = {_BLOCK: F.spark_partition_id(), _ROW: F.monotonically_increasing_id() % _ROWS_PER_PARTITION}
+        blocks = rows.repartitionByRange(*sort).sortWithinPartitions(*sort).withColumns(numbering | {_ALL: F.lit(0)})
+        self.sorted_by_key = key is not None
+        self.rows = materialize(blocks)
+        self.count = len(self.rows.inputFiles())
+
+    def crossing(self, key: str) -> DataFrame:
+        """The rows whose key may continue in a later block. In blocks sorted by key, that is one key per block."""
+        if not self.sorted_by_key:
+            return self.rows.dropna(subset=key)
+        opening_keys = self.rows.where((F.col(_ROW) == 0) & (F.col(_BLOCK) > 0)).select(key)
+        return self.rows.join(F.broadcast(opening_keys), key, "left_semi")
+
+    def with_carried(self, own: Mapping[str, Column], carried: Iterable[DataFrame]) -> DataFrame:
+        """One partition per block: its rows with their `own` columns, and the rows carried in, numbered below 0."""
+        rows = self.rows.withColumns(dict(own))
+        if self.count > 1:
+            for summary in carried:
+                rows = rows.unionByName(summary, allowMissingColumns=True)
+        return rows.repartitionById(max(self.count, 1), _BLOCK)
 
 
 def with_running_totals(
     rows: DataFrame, key: str | None, order: Sequence[Column | str], totals: Mapping[str, Column]
 ) -> DataFrame:
     """Add, for each named expression, its sum over the key's earlier rows; 0 if there is none."""
-    blocks = _into_blocks(rows, key, order).withColumns(dict(totals))
-    if _is_divided(blocks):
-        blocks = blocks.unionByName(_brought_forward(blocks, list(totals)), allowMissingColumns=True)
-    earlier_rows = Window.partitionBy(_GROUP, _BLOCK).orderBy(_ROW).rowsBetween(*_BEFORE)
-    return _finish(blocks, rows.columns, {name: or_zero(F.sum(name).over(earlier_rows)) for name in totals})
+    blocks, key = _Blocks(rows, key, order), key or _ALL
+    per_block = blocks.crossing(key).groupBy(key, _BLOCK).agg(*(F.sum(totals[name]).alias(name) for name in totals))
+    earlier_blocks = Window.partitionBy(key).orderBy(_BLOCK).rowsBetween(*_BEFORE)
+    brought_forward = {name: F.sum(name).over(earlier_blocks) for name in totals} | {_ROW: F.lit(-1)}
+    opened = blocks.with_carried(totals, [per_block.withColumns(brought_forward)])
+
+    earlier_rows = Window.partitionBy(key, _BLOCK).orderBy(_ROW).rowsBetween(*_BEFORE)
+    running = {name: F.when(F.isnotnull(key), or_zero(F.sum(name).over(earlier_rows))) for name in totals}
+    return opened.withColumns(running).where(F.col(_ROW) >= 0).select(*rows.columns, *totals)
 
 
 def with_position(rows: DataFrame, key: str | None, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -92,55 +90,69 @@ def with_position(rows: DataFrame, key: str | None, order: Sequence[Column | str
     return with_running_totals(rows, key, order, {name: F.lit(1)})
 
 
-def _lead_in(blocks: DataFrame, value: str, reach: int) -> DataFrame:
-    """For each block, the up to `reach` values that precede it in its opening key, as rows numbered below 0."""
-    newest_known = Window.partitionBy(_GROUP, _BLOCK).orderBy(F.col(value).isNull(), F.desc(_ROW))
+def _lead_in(blocks: _Blocks, key: str, value: str, reach: int) -> DataFrame:
+    """For each key in each block, the up to `reach` values that precede it in earlier blocks."""
+    newest_known = Window.partitionBy(key, _BLOCK).orderBy(F.isnull(value), F.desc(_ROW))
     tails = (
-        _crossing_blocks(blocks)
-        .select(_GROUP, _BLOCK, _ROW, value, F.row_number().over(newest_known).alias("_age"))
+        blocks.crossing(key)
+        .select(key, _BLOCK, _ROW, value, F.row_number().over(newest_known).alias("_age"))
         .where(F.col("_age") <= reach)
     )
-    in_order = Window.partitionBy(_GROUP).orderBy(_BLOCK, _ROW)
+    in_order = Window.partitionBy(key).orderBy(_BLOCK, _ROW)
     slotted = tails.withColumns(
         {_SLOT: F.count(value).over(in_order.rowsBetween(*_BEFORE)), "_previous": F.lag(_BLOCK).over(in_order)}
     )
-    within_reach = Window.partitionBy(_GROUP).orderBy(_SLOT).rangeBetween(-reach, -1)
-    known = F.when(F.col(value).isNotNull(), F.struct(F.col(_SLOT).alias("_at"), value))
+    within_reach = Window.partitionBy(key).orderBy(_SLOT).rangeBetween(-reach, -1)
+    known = F.when(F.isnotnull(value), F.struct(F.col(_SLOT).alias("_at"), value))
     return (
         slotted.withColumn("_values", F.collect_list(known).over(within_reach))
         .where(F.col("_previous") != F.col(_BLOCK))
-        .select(_GROUP, _BLOCK, _SLOT, F.inline("_values"))
-        .select(_GROUP, _BLOCK, (F.col("_at") - F.col(_SLOT)).alias(_ROW), value)
+        .select(key, _BLOCK, _SLOT, F.inline("_values"))
+        .select(key, _BLOCK, (F.col("_at") - F.col(_SLOT)).alias(_ROW), value)
     )
 
 
-def with_trailing(
-    rows: DataFrame, key: str | None, order: Sequence[Column | str], value: str, windows: Sequence[Trailing]
-) -> DataFrame:
-    """Add statistics of the key's nearest earlier values.
-
-    A row whose value is null gets its statistics like any other, but takes no place in later windows.
-    """
-    blocks = _into_blocks(rows, key, order)
-    if _is_divided(blocks):
-        lead_in = _lead_in(blocks, value, max(window.length for window in windows))
-        blocks = blocks.unionByName(lead_in, allowMissingColumns=True)
-    in_block = Window.partitionBy(_GROUP, _BLOCK)
-    slotted = blocks.withColumn(_SLOT, F.count(value).over(in_block.orderBy(_ROW).rowsBetween(*_BEFORE)))
-    by_slot = in_block.orderBy(_SLOT)
+def _with_windows_in_blocks(rows: DataFrame, key: str, value: Column, windows: Sequence[Trailing]) -> DataFrame:
+    """Only known values take a slot, so frames over the slots skip the rows without one."""
+    in_block = Window.partitionBy(key, _BLOCK)
+    slotted = rows.withColumn(_SLOT, F.count(value).over(in_block.orderBy(_ROW).rowsBetween(*_BEFORE)))
+    by_slot, has_key = in_block.orderBy(_SLOT), F.isnotnull(key)
 
     @cache
     def sums_until(gap: int) -> list[Column]:
         frame = by_slot.rangeBetween(Window.unboundedPreceding, -gap)
-        return [or_zero(total.over(frame)) for total in _sums(F.col(value))]
+        return [or_zero(F.sum(term).over(frame)) for term in (value, value * value)]
 
     def statistic(window: Trailing) -> Column:
         if window.statistic == "max":
             return F.max(value).over(by_slot.rangeBetween(-window.length, -1)).cast("double")
         # Spark adds up a sliding frame anew for every row; a difference of running sums costs one step each.
-        return window.from_sums(*(now - then for now, then in zip(sums_until(1), sums_until(window.length + 1))))
+        sums = (now - then for now, then in zip(sums_until(1), sums_until(window.length + 1)))
+        return window.from_sums(F.least(_SLOT, F.lit(window.length)), *sums)
+
+    return slotted.withColumns({window.name: F.when(has_key, statistic(window)) for window in windows})
+
 
-    return _finish(slotted, rows.columns, {window.name: statistic(window) for window in windows})
+def with_trailing(rows: DataFrame, order: Sequence[Column | str], value: str, windows: Sequence[Trailing]) -> DataFrame:
+    """Add statistics of the nearest earlier values. A row whose value is null gets them too, but feeds none.
+
+    Windows over different keys share one set of blocks, and so one shuffle. Each block then needs a lead-in
+    for every key in it: combine keys with few values, and give a key with many a call of its own.
+    """
+    by_key = {}
+    for window in windows:
+        by_key.setdefault(window.key or _ALL, []).append(window)
+    blocks = _Blocks(rows, windows[0].key if len(by_key) == 1 else None, order)
+    # Each key reads its own copy of the value, so that the lead-in of one stays out of the others' windows.
+    copies = {key: f"_value_by_{key}" for key in by_key}
+    lead_ins = (
+        _lead_in(blocks, key, value, max(window.length for window in own)).withColumnRenamed(value, copies[key])
+        for key, own in by_key.items()
+    )
+    result = blocks.with_carried(dict.fromkeys(copies.values(), F.col(value)), lead_ins)
+    for key, own in by_key.items():
+        result = _with_windows_in_blocks(result, key, F.col(copies[key]), own)
+    return result.where(F.col(_ROW) >= 0).select(*rows.columns, *(window.name for window in windows))
 
 
 def last_rows(rows: DataFrame, key: str | None, order: Sequence[str], count: int) -> DataFrame:
@@ -156,14 +168,15 @@ def last_rows(rows: DataFrame, key: str | None, order: Sequence[str], count: int
     return rows.withColumn("recency", F.row_number().over(window)).where(F.col("recency") <= count)
 
 
-def closing_statistics(
-    rows: DataFrame, key: str | None, order: Sequence[str], value: str, windows: Sequence[Trailing]
-) -> DataFrame:
-    """One row per key: what `with_trailing` would give the key's next row."""
+def closing_statistics(rows: DataFrame, order: Sequence[str], value: str, windows: Sequence[Trailing]) -> DataFrame:
+    """For windows that share a key, one row per key: what `with_trailing` would give its next row."""
+    (key,) = {window.key for window in windows}
     tail = last_rows(rows.where(F.col(value).isNotNull()), key, order, max(window.length for window in windows))
 
     def statistic(window: Trailing) -> Column:
         inside = F.when(F.col("recency") <= window.length, F.col(value))
-        return F.max(inside).cast("double") if window.statistic == "max" else window.from_sums(*_sums(inside))
+        if window.statistic == "max":
+            return F.max(inside).cast("double")
+        return window.from_sums(F.count(inside), F.sum(inside), F.sum(inside * inside))
 
     return tail.groupBy([key] if key else []).agg(*(statistic(window).alias(window.name) for window in windows))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelcast.columns import CATEGORY, DELAY, ORDER_ID, PURCHASED
+from parcelcast.columns import CATEGORY, DELAY, ORDER_ID
 from parcelcast.features import customers, geography, history, logistics, payments, rolling, temporal
 from parcelcast.features.matrix import FEATURES, MODEL_TABLES, locate, with_features
 from parcelcast.features.snapshot import HistorySnapshot
@@ -11,7 +11,6 @@ from parcelcast.functions.numeric import flag, or_zero
 from parcelcast.operators.reshape import one_per_key
 from parcelcast.queries import inputs
 from parcelcast.scratch import materialize
-from parcelcast.session import map_together
 from parcelcast.sources.exports import read_export
 from parcelcast.warehouse.cleaning import cleaned_exports
 from parcelcast.warehouse.master import master_table
@@ -88,22 +87,18 @@ def group_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_rolling_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, spread and maximum of the delay over the seller's previous 7, 30 and 90 orders."""
-    return rolling.SELLER_ROLLING.per_order(inputs.master(spark, data_dir, "order_items"))
+    return rolling.rolling_delays(inputs.master(spark, data_dir, "order_items"), rolling.SELLER_ROLLING)
 
 
 def state_category_rolling_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean delay of the previous orders to the same state, and of those in the same category."""
     master = inputs.master(spark, data_dir, "customers", "order_items", "products")
-    orders = materialize(master.select(ORDER_ID, PURCHASED, DELAY, "customer_state", CATEGORY))
-    by_state, by_category = map_together(
-        spark, lambda windows: windows.per_order(orders), [rolling.STATE_ROLLING, rolling.CATEGORY_ROLLING]
-    )
-    return by_state.join(by_category, ORDER_ID)
+    return rolling.rolling_delays(master, rolling.STATE_ROLLING, rolling.CATEGORY_ROLLING)
 
 
 def global_rolling_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean delay of the previous 30 orders in the whole marketplace."""
-    return rolling.GLOBAL_ROLLING.per_order(inputs.master(spark, data_dir))
+    return rolling.rolling_delays(inputs.master(spark, data_dir), rolling.GLOBAL_ROLLING)
 
 
 def seller_known_delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:

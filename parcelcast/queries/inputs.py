@@ -49,11 +49,12 @@ def scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return only_scored(forecast_master(spark, data_dir))
 
 
-def located(spark: SparkSession, data_dir: str, tables: Sequence[str] = MODEL_TABLES) -> DataFrame:
-    return located_master(cleaned_exports(spark, data_dir, *tables))
+def located(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
+    """The stored master orders with the columns that models use, and any further ones."""
+    return located_master(cleaned_exports(spark, data_dir, *MODEL_TABLES), *also)
 
 
 def stored_features(spark: SparkSession, data_dir: str, *also: str, features: Sequence[str] = FEATURES) -> DataFrame:
     """The feature matrix and any further master columns, stored for several passes."""
-    matrix = with_features(located(spark, data_dir), features=features)
+    matrix = with_features(located(spark, data_dir, *also), features=features)
     return materialize(matrix.select(ORDER_ID, DELAY, *features, *also))

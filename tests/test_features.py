@@ -10,7 +10,7 @@ from parcelcast.features.customers import customer_features
 from parcelcast.features.history import SELLER, group_statistics
 from parcelcast.features.logistics import logistics_features
 from parcelcast.features.payments import payment_features
-from parcelcast.features.rolling import RollingDelay, known_delay_windows
+from parcelcast.features.rolling import RollingDelay, known_delay_windows, rolling_delays
 from parcelcast.operators.joins import unseen
 from parcelcast.sources.schemas import TABLES
 from parcelcast.warehouse.cleaning import clean
@@ -104,7 +104,7 @@ def test_group_statistics_interpolate_the_median(spark):
 def test_rolling_delay_looks_only_at_earlier_orders_and_puts_undated_ones_last(spark):
     sales = [("a", datetime(2023, 1, 1), 2), ("b", datetime(2023, 1, 2), 4), ("c", datetime(2023, 1, 2), 9), ("A", None, 1)]
     orders = table(spark, f"order_id string, {PURCHASED} timestamp_ntz, {DELAY} long", *sales)
-    rolled = by_key(RollingDelay("all", None, (2,), with_spread=True).per_order(orders))
+    rolled = by_key(rolling_delays(orders, RollingDelay("all", None, (2,), with_spread=True)))
     expected = {"a": (None, 0, None), "b": (2, 0, 2), "c": (3, math.sqrt(2), 4), "A": (6.5, math.sqrt(12.5), 9)}
     assert {name: row[1:] for name, row in rolled.items()} == expected
 

@@ -40,6 +40,6 @@ def test_nulls_and_nan_are_not_values(spark):
 @given(st.lists(st.floats(allow_nan=False) | st.floats(1, 1.001), min_size=1, max_size=60))
 def test_few_buckets_take_more_scans_but_find_the_same_values(spark, sample):
     rows = table(spark, "x double", *((x,) for x in sample))
-    found = order_statistics(rows, {"x": F.col("x")}, lambda count: range(0, count, 3), buckets=8)["x"]
-    assert found.count == len(sample)
-    assert found.at == {rank: x for rank, x in enumerate(sorted(sample)) if rank % 3 == 0}
+    every_third = [F.lit(rank) for rank in range(0, len(sample), 3)]
+    found = order_statistics(rows, {"x": F.col("x")}, lambda _: every_third, buckets=8)
+    assert found == {"x": (len(sample), sorted(sample)[::3])}

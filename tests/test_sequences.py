@@ -16,7 +16,10 @@ from parcelcast.operators.sequences import (
 )
 from tests.support import by_key, table, values
 
-WINDOWS = [Trailing("mean_3", "mean", 3), Trailing("std_7", "std", 7), Trailing("max_40", "max", 40)]
+
+def windows(key: str | None) -> list[Trailing]:
+    lengths = {"mean": 3, "std": 7, "max": 40}
+    return [Trailing(f"{key}_{statistic}", key, statistic, length) for statistic, length in lengths.items()]
 
 
 @pytest.fixture(params=[1, 5, 30], ids="{}_blocks".format)
@@ -49,16 +52,17 @@ def statistics_of(earlier: list[int]) -> tuple:
     )
 
 
-@pytest.mark.parametrize("key", ["key", None])
-def test_trailing_windows(blocks, rows, events, key):
-    found = by_key(with_trailing(rows, key, ["at"], "x", WINDOWS), "at")
+@pytest.mark.parametrize("keys", [["key"], [None], ["key", None]], ids=["keyed", "overall", "both"])
+def test_trailing_windows(blocks, rows, events, keys):
+    found = by_key(with_trailing(rows, ["at"], "x", [window for key in keys for window in windows(key)]), "at")
     assert len(found) == len(events)
-    earlier = defaultdict(list)
-    for at, group, x in events:
-        sequence = earlier[group if key else "all"]
-        assert found[at][3:] == pytest.approx(statistics_of(sequence))
-        if x is not None and (group or not key):
-            sequence.append(x)
+    for key in keys:
+        earlier = defaultdict(list)
+        for at, group, x in events:
+            sequence = earlier[group if key else "all"]
+            assert [found[at][window.name] for window in windows(key)] == pytest.approx(statistics_of(sequence))
+            if x is not None and (group or not key):
+                sequence.append(x)
 
 
 def test_running_totals(blocks, rows, events):
@@ -80,11 +84,11 @@ def test_no_task_gets_a_whole_hot_key(configure, spark):
     one_key = spark.range(8000).withColumn("key", F.lit("hot"))
     numbered = with_position(one_key, "key", ["id"], "position")
     tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("position")).collect()
-    assert max(task.rows for task in tasks) < 8000 / 3
+    assert max(task.rows for task in tasks) < 8000 / 8
 
 
 def test_closing_statistics_are_those_of_the_next_row(rows, events):
-    found = by_key(closing_statistics(rows, "key", ["at"], "x", WINDOWS), "key")
+    found = by_key(closing_statistics(rows, ["at"], "x", windows("key")), "key")
     assert set(found) == {"hot", "a", "b", "z"}
     for key, row in found.items():
         known = [x for _, group, x in events if group == key and x is not None]
@@ -92,4 +96,4 @@ def test_closing_statistics_are_those_of_the_next_row(rows, events):
 
 
 def test_no_rows_give_no_rows(rows):
-    assert with_trailing(rows.limit(0), "key", ["at"], "x", WINDOWS).isEmpty()
+    assert with_trailing(rows.limit(0), ["at"], "x", windows("key")).isEmpty()
