@@ -14,7 +14,7 @@ from parcelcast.ml.backtest import backtest_csv
 from parcelcast.ml.model import ModelStore
 from parcelcast.ml.scoring import Scorer, score_csv
 from parcelcast.plans.gold import build_gold, merge_orders, silver_tables
-from parcelcast.plans.medallion import STAGES, layer_counts, run_medallion
+from parcelcast.plans.medallion import STAGES, layer_counts, run_medallion, stored_tables
 from parcelcast.plans.modelling import QUICK_BUDGET, Budget, build_gold_with_model
 from parcelcast.queries import features, layers, models, preparation, quality, reports
 from parcelcast.reports.risk import rank_high_risk
@@ -24,7 +24,12 @@ from parcelcast.sources.database import DatabaseLayer
 from parcelcast.sources.exports import read_csv
 from parcelcast.sources.lake import Lake
 from parcelcast.sources.outputs import RunOutput
-from parcelcast.sources.schemas import ORDERS
+from parcelcast.sources.schemas import FORECASTS, ORDERS
+from parcelcast.streaming.daily_sla import DailySla
+from parcelcast.streaming.forecasts import CurrentRisk, ErrorMonitor
+from parcelcast.streaming.orders import stream_into_bronze, stream_predictions
+from parcelcast.streaming.runtime import arriving_csv
+from parcelcast.streaming.seller_delay import SellerDelay
 
 BUDGETS = {"quick": QUICK_BUDGET, "full": Budget()}
 SHOWN_ROWS = 50
@@ -35,6 +40,9 @@ _PATHS = {
     "lake": "folder of the source, bronze, silver and gold layers",
     "output": "folder for models, metrics and reports",
     "data": "folder of Parquet exports",
+    "inbox": "folder into which CSV exports of orders are dropped",
+    "forecasts": "folder into which CSV exports of the forecast log are dropped",
+    "state": "folder in which the stream keeps its progress, and its table if it has one",
 }
 
 
@@ -52,16 +60,19 @@ def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 
 
+def _lake(spark: SparkSession, options: Namespace) -> Lake:
+    lake = Lake.at(spark, options.lake)
+    return replace(lake, gold=DatabaseLayer(spark, options.gold_database)) if options.gold_database else lake
+
+
 def _scorer(spark: SparkSession, options: Namespace) -> Scorer:
     model = ModelStore.beside(RunOutput(spark, options.output)).load(options.version)
-    return Scorer.of(model, silver_tables(Lake.at(spark, options.lake).silver))
+    return Scorer.of(model, silver_tables(_lake(spark, options).silver))
 
 
 def load(spark: SparkSession, options: Namespace) -> None:
     """Load CSV exports through all layers, and show the size of every table."""
-    lake, gold_stage = Lake.at(spark, options.lake), build_gold
-    if options.gold_database:
-        lake = replace(lake, gold=DatabaseLayer(spark, options.gold_database))
+    lake, gold_stage = _lake(spark, options), build_gold
     if options.train:
         recent = read_csv(spark, options.recent, ORDERS) if options.recent else None
         gold_stage = partial(build_gold_with_model, budget=BUDGETS[options.train], recent=recent)
@@ -69,9 +80,16 @@ def load(spark: SparkSession, options: Namespace) -> None:
     _show(layer_counts(lake))
 
 
+def sql(spark: SparkSession, options: Namespace) -> None:
+    """Query the lake in Spark SQL. Tables are named by layer, as in silver_orders and gold_master_table."""
+    for (layer, table), rows in stored_tables(_lake(spark, options)).items():
+        rows.createOrReplaceTempView(f"{layer}_{table}")
+    _show(spark.sql(options.statement))
+
+
 def merge(spark: SparkSession, options: Namespace) -> None:
     """Add the new orders of an export to the master table without rebuilding it."""
-    lake = Lake.at(spark, options.lake)
+    lake = _lake(spark, options)
     inserted = merge_orders(lake, read_csv(spark, options.orders, ORDERS), silver_tables(lake.silver))
     print(f"{inserted} orders were added to the master table")
 
@@ -96,6 +114,46 @@ def runs(spark: SparkSession, options: Namespace) -> None:
     _show(newest_runs(chosen))
 
 
+def stream_bronze(spark: SparkSession, options: Namespace) -> None:
+    """Clean arriving orders and store each in bronze once."""
+    orders = arriving_csv(spark, options.inbox, ORDERS)
+    stream_into_bronze(orders, _lake(spark, options).bronze, options.state, options.every).awaitTermination()
+
+
+def stream_scores(spark: SparkSession, options: Namespace) -> None:
+    """Forecast the delay of arriving orders with a saved model, and store the predictions in gold."""
+    orders, gold = arriving_csv(spark, options.inbox, ORDERS), _lake(spark, options).gold
+    stream_predictions(orders, _scorer(spark, options), gold, options.state, options.every).awaitTermination()
+
+
+def stream_sla(spark: SparkSession, options: Namespace) -> None:
+    """Keep daily SLA counts per customer state."""
+    daily, customers = DailySla(spark, options.state), _lake(spark, options).silver.read("customers")
+    daily.start(arriving_csv(spark, options.inbox, ORDERS), customers, options.every).awaitTermination()
+    _show(daily.read().orderBy("delivery_date", ascending=False))
+
+
+def stream_sellers(spark: SparkSession, options: Namespace) -> None:
+    """Keep the rolling delay of every seller."""
+    sellers, items = SellerDelay(spark, options.state), _lake(spark, options).silver.read("order_items")
+    sellers.start(arriving_csv(spark, options.inbox, ORDERS), items, options.every).awaitTermination()
+    _show(sellers.read().orderBy("order_count", ascending=False))
+
+
+def stream_risk(spark: SparkSession, options: Namespace) -> None:
+    """Keep the current delay category and risk level of every order."""
+    risk = CurrentRisk(spark, options.state)
+    risk.start(arriving_csv(spark, options.forecasts, FORECASTS), options.every).awaitTermination()
+    _show(risk.read().groupBy("risk_level").count())
+
+
+def stream_errors(spark: SparkSession, options: Namespace) -> None:
+    """Keep the monthly error of every model in service."""
+    monitor, forecasts = ErrorMonitor(spark, options.state), arriving_csv(spark, options.forecasts, FORECASTS)
+    monitor.start(forecasts, arriving_csv(spark, options.inbox, ORDERS), options.every).awaitTermination()
+    _show(monitor.read().orderBy("delivery_month", ascending=False))
+
+
 def job(spark: SparkSession, options: Namespace) -> None:
     """Run one of the ready-made jobs over a folder of Parquet exports."""
     run = ready_made_jobs()[options.name]
@@ -113,10 +171,14 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable, *paths: str) -> ArgumentParser:
-        arguments = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+        arguments = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         arguments.set_defaults(run=run)
         for path in paths:
             arguments.add_argument(f"--{path}", required=True, help=_PATHS[path])
+        if "lake" in paths:
+            arguments.add_argument("--gold-database", metavar="JDBC_URL", help="an SQL database that holds gold")
+        if "state" in paths:
+            arguments.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
         return arguments
 
     loading = command(load, "exports", "lake", "output")
@@ -126,11 +188,15 @@ def _parser() -> ArgumentParser:
     )
     loading.add_argument("--train", choices=BUDGETS, help="also compare, tune and train models, within this budget")
     loading.add_argument("--recent", help="CSV export of later orders on which to backtest the trained model")
-    loading.add_argument("--gold-database", metavar="JDBC_URL", help="keep the gold tables in an SQL database")
 
+    command(sql, "lake").add_argument("statement")
     command(merge, "orders", "lake")
-    for run in (score, backtest):
-        command(run, "orders", "lake", "output").add_argument("--version", help="a saved model other than the newest")
+    for run, *paths in ((score, "orders"), (backtest, "orders"), (stream_scores, "inbox", "state")):
+        command(run, *paths, "lake", "output").add_argument("--version", help="a saved model other than the newest")
+    for run in (stream_bronze, stream_sla, stream_sellers):
+        command(run, "inbox", "state", "lake")
+    command(stream_risk, "forecasts", "state")
+    command(stream_errors, "forecasts", "inbox", "state")
 
     history = command(runs, "output")
     history.add_argument("--model", action="append", help="a model to show; by default, all")

@@ -55,26 +55,30 @@ def with_distance_features(located: DataFrame, typical_km: float | None) -> Data
     )
 
 
-def _shipments(lines: DataFrame, tables: Tables, how: str) -> DataFrame:
-    """Pairs of order and seller with both parties and their distance; `how` joins them to the orders."""
-    buyers = tables["orders"].select(ORDER_ID, "customer_id", F.lit(True).alias("is_known_order"))
-    pairs = lookup(lines, one_per_key(buyers, ORDER_ID), ORDER_ID)
-    if how == "inner":
-        pairs = pairs.where("is_known_order")
-    parties = with_order_details(pairs, {name: tables[name] for name in ("customers", "sellers")})
-    return with_shipping_distance(parties, zip_coordinates(tables["geolocation"]))
+def _with_parties(sales: DataFrame, tables: Tables) -> DataFrame:
+    """Add to pairs of order and seller the seller's address and, if it is a cleaned order, the customer's."""
+    buyers = one_per_key(tables["orders"].select(ORDER_ID, "customer_id"), ORDER_ID)
+    parties = {name: tables[name] for name in ("customers", "sellers")}
+    return with_order_details(lookup(sales, buyers, ORDER_ID), parties)
 
 
 def seller_distances(tables: Tables) -> DataFrame:
     """The distance to the customer from every seller of every cleaned order."""
-    pairs = tables["order_items"].select(ORDER_ID, "seller_id").dropna().distinct()
-    return _shipments(pairs, tables, "inner").select(ORDER_ID, "seller_id", MEASURED_KM, _is_long(F.col(MEASURED_KM)))
+    sales = tables["order_items"].select(ORDER_ID, "seller_id").dropna().distinct()
+    parties = _with_parties(sales, tables).dropna(subset="customer_id")
+    measured = with_shipping_distance(parties, zip_coordinates(tables["geolocation"]))
+    return measured.select(ORDER_ID, "seller_id", MEASURED_KM, _is_long(F.col(MEASURED_KM)))
 
 
 def shipping_geography(tables: Tables) -> DataFrame:
-    """For every order with lines: the states of its first line's seller and its customer, and their distance."""
+    """The route features of every order that has lines, shipped by the seller of its first line."""
     first_lines = first_per_key(tables["order_items"], ORDER_ID, "order_item_id").select(ORDER_ID, "seller_id")
-    shipments = _shipments(first_lines, tables, "left").fillna(UNKNOWN_STATE, ["seller_state", "customer_state"])
+    return route_features(_with_parties(first_lines, tables), zip_coordinates(tables["geolocation"]))
+
+
+def route_features(orders: DataFrame, coordinates: DataFrame) -> DataFrame:
+    """For orders with both addresses attached: the seller's and the customer's state, and their distance."""
+    shipments = with_shipping_distance(orders, coordinates).fillna(UNKNOWN_STATE, ["seller_state", "customer_state"])
     origin, destination = F.col("seller_state"), F.col("customer_state")
     same_state = F.when((origin != UNKNOWN_STATE) & (destination != UNKNOWN_STATE), flag(origin == destination))
     return shipments.select(

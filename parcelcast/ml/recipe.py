@@ -20,6 +20,7 @@ from parcelcast.ml.selection import (
     varying_features,
 )
 from parcelcast.ml.target import TargetTransform
+from parcelcast.ml.vectors import input_vector
 from parcelcast.operators.reshape import Measures, measures_of
 
 CROSSED_FEATURES = 10
@@ -52,6 +53,10 @@ class Recipe:
         inputs |= powers(inputs, self.powered, self.degree)
         return scaled(inputs, self.scaling)
 
+    @cached_property
+    def vector(self) -> Column:
+        return input_vector(self.inputs)
+
     def scaled_on(self, rows: DataFrame) -> "Recipe":
         """This recipe, which must not scale yet, with scaling fitted on the rows."""
         return replace(self, scaling=fit_scaling(rows, self.inputs))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from parcelcast.columns import DELAY
 from parcelcast.functions.numeric import or_zero, pearson, to_decimals
-from parcelcast.ml.vectors import labelled_vectors
+from parcelcast.ml.vectors import input_vector, labelled_vectors
 from parcelcast.operators.quantiles import order_statistics
 from parcelcast.operators.ranking import SEED, rank_summary, top
 from parcelcast.operators.reshape import MEASURE, VALUE, Measures, constant_table, long_form, settle, summarise_measures
@@ -19,8 +19,8 @@ MIN_CORRELATION = 0.003
 MOST_SELECTED = 120
 INFORMATION_BINS = 10
 FOREST_TREES, FOREST_DEPTH = 50, 10
-# A forest spends its time choosing splits, which is divided among as many tasks as there are partitions.
-_FOREST_ROWS_PER_TASK = 200
+# Every task holds split statistics of this size at once, and MLlib's default of 256 crowds an executor's heap.
+_FOREST_MEMORY_MB = 64
 
 
 def feature_spread(rows: DataFrame, features: Measures, min_deviation: float = MIN_DEVIATION) -> DataFrame:
@@ -52,41 +52,43 @@ def strongest_features(rows: DataFrame, features: Measures, count: int) -> list[
     return [row.feature for row in strongest_correlations(rows, features, count).orderBy("feature_rank").collect()]
 
 
-def _few_values(rows: DataFrame, features: Measures, most: int) -> dict[int, list[float]]:
-    """By feature number, the sorted values of the features that have at most `most` of them.
+def _binning(rows: DataFrame, features: Measures, bins: int) -> DataFrame:
+    """Per feature: its values at equal steps of rank, and whether a sketch finds that it has few distinct ones."""
 
-    A sketch rules out the features with far more, so that those are never grouped by value.
-    """
-    values = long_form(rows, features)
-    estimates = values.groupBy(MEASURE).agg(F.approx_count_distinct(VALUE, rsd=0.1)).collect()
-    candidates = [number for number, estimate in estimates if estimate <= 4 * most]
-    found = values.where(F.col(MEASURE).isin(candidates)).distinct().groupBy(MEASURE).agg(F.collect_list(VALUE))
-    return {number: sorted(distinct) for number, distinct in found.collect() if len(distinct) <= most}
+    def steps(count: Column) -> list[Column]:
+        return [F.ceil(step * count / bins) - 1 for step in range(1, bins)]
 
+    sketched = long_form(rows, features).groupBy(MEASURE).agg(F.approx_count_distinct(VALUE, rsd=0.1))
+    estimates, statistics = run_together(
+        rows.sparkSession, sketched.collect, lambda: list(order_statistics(rows, features, steps).values())
+    )
+    return constant_table(
+        rows.sparkSession,
+        [(number, statistics[number].values, estimate <= 4 * bins) for number, estimate in estimates],
+        f"{MEASURE} int, cuts array<double>, has_few_values boolean",
+    )
 
-def _bin_cuts(rows: DataFrame, features: Measures, bins: int) -> DataFrame:
-    """Per feature, its values at equal steps of rank, or all its values if they are no more than the bins."""
 
-    def steps(count: Column) -> list[Column]:
-        return [F.ceil(step * count / bins) - 1 for step in range(1, bins)]
+def _bin_counts(rows: DataFrame, features: Measures, bins: int) -> DataFrame:
+    """The orders per feature, bin and delay. A feature with no more values than bins gets one bin for each.
 
-    few, statistics = run_together(
-        rows.sparkSession, lambda: _few_values(rows, features, bins), lambda: order_statistics(rows, features, steps)
+    Features with few values are first counted value by value, which shows exactly how many they have.
+    """
+    between_cuts = sum((F.col("cuts")[at] < F.col(VALUE)).cast("int") for at in range(bins - 1))
+    counts = (
+        long_form(rows, features, DELAY)
+        .join(F.broadcast(_binning(rows, features, bins)), MEASURE)
+        .groupBy(MEASURE, between_cuts.alias("bin"), F.when(F.col("has_few_values"), F.col(VALUE)).alias(VALUE), DELAY)
+        .count()
     )
-    cuts = [(number, few.get(number, found.values)) for number, found in enumerate(statistics.values())]
-    return constant_table(rows.sparkSession, cuts, f"{MEASURE} int, cuts array<double>")
+    distinct_values = F.size(F.collect_set(VALUE).over(Window.partitionBy(MEASURE)))
+    binned = counts.withColumn("bin", F.when(distinct_values.between(1, bins), F.col(VALUE)).otherwise(F.col("bin")))
+    return binned.groupBy(MEASURE, "bin", DELAY).agg(F.sum("count").cast("double").alias("orders"))
 
 
 def mutual_information(rows: DataFrame, features: Measures, bins: int = INFORMATION_BINS) -> DataFrame:
     """Mutual information in nats between a feature's equal-frequency bin and the delay; nulls count as 0."""
-    rounded = {name: to_decimals(or_zero(value), 6) for name, value in features.items()}
-    cuts_below = sum(or_zero((F.get("cuts", at) < F.col(VALUE)).cast("int")) for at in range(bins))
-    cells = (
-        long_form(rows, rounded, DELAY)
-        .join(F.broadcast(_bin_cuts(rows, rounded, bins)), MEASURE)
-        .groupBy(MEASURE, cuts_below.alias("bin"), DELAY)
-        .agg(F.count("*").cast("double").alias("orders"))
-    )
+    cells = _bin_counts(rows, {name: to_decimals(or_zero(value), 6) for name, value in features.items()}, bins)
 
     def orders_by(*margin: str) -> Column:
         return F.sum("orders").over(Window.partitionBy(MEASURE, *margin))
@@ -114,8 +116,10 @@ def forest_importances(
     """Each feature's share of the squared error that a random forest removes from the delay."""
     shares = [0.0] * len(features)
     if features and not rows.isEmpty():
-        forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=seed)
-        data = labelled_vectors(rows, features, F.col(DELAY).cast("double"), _FOREST_ROWS_PER_TASK)
+        forest = RandomForestRegressor(
+            numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", maxMemoryInMB=_FOREST_MEMORY_MB, seed=seed
+        )
+        data = labelled_vectors(rows, input_vector(features), F.col(DELAY).cast("double"))
         shares = forest.fit(data).featureImportances.toArray()
     return importance_table(rows.sparkSession, list(features), shares)
 

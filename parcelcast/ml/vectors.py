@@ -15,25 +15,24 @@ VECTOR, LABEL, PREDICTION = "features", "label", "prediction"
 
 # Inputs are rounded so that the order in which a mean was summed cannot move a tree's split.
 _INPUT_DECIMALS = 9
-# Trees cost one Spark job per level, so tasks should be neither trivial nor too large to cache.
+# Each task sends the split statistics of every tree node, so tasks should be large, as long as they can be cached.
 _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 10_000, 500_000
 
 
 def input_vector(inputs: Measures) -> Column:
     """The inputs as one vector, with 0 for null, NaN and infinite values."""
+    # One loop over the array; spelled out for hundreds of inputs, this would exceed the JVM's limit for a method.
     values = F.array(*inputs.values()).cast("array<double>")
     return array_to_vector(F.transform(values, lambda value: or_zero(finite(to_decimals(value, _INPUT_DECIMALS)))))
 
 
-def labelled_vectors(
-    rows: DataFrame, inputs: Measures, label: Column, fewest_rows: int = _FEWEST_ROWS_PER_TASK
-) -> DataFrame:
+def labelled_vectors(rows: DataFrame, vector: Column, label: Column, *keep: str) -> DataFrame:
     """Checkpointed training data whose layout depends only on its orders.
 
     MLlib samples rows by their place in a partition, so a fixed layout is what makes a seeded fit repeatable.
     """
     count = rows.count()
-    busy_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, count // fewest_rows)
+    busy_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, count // _FEWEST_ROWS_PER_TASK)
     tasks = max(1, busy_tasks, math.ceil(count / _MOST_ROWS_PER_TASK))
     arranged = rows.repartition(tasks, ORDER_ID).sortWithinPartitions(ORDER_ID)
-    return checkpoint(arranged.select(label.alias(LABEL), input_vector(inputs).alias(VECTOR)))
+    return checkpoint(arranged.select(*keep, label.alias(LABEL), vector.alias(VECTOR)))

@@ -111,9 +111,8 @@ def summarise_bands(rows: DataFrame, value: Column, bands: Bands, **aggregates:
 def distribution_shift(history: DataFrame, recent: DataFrame, measures: Measures) -> DataFrame:
     """Per measure: both sides' counts and means, and the exact Kolmogorov-Smirnov distance between them."""
     is_recent, value = F.col("is_recent"), F.col(VALUE)
-    values = long_form(history, measures, F.lit(False).alias("is_recent")).unionByName(
-        long_form(recent, measures, F.lit(True).alias("is_recent"))
-    )
+    earlier = long_form(history, measures).withColumn("is_recent", F.lit(False))
+    values = earlier.unionByName(long_form(recent, measures).withColumn("is_recent", F.lit(True)))
     steps = values.groupBy(MEASURE, VALUE).agg(
         F.count_if(~is_recent).alias("history_step"), F.count_if(is_recent).alias("recent_step")
     )

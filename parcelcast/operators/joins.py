@@ -15,6 +15,10 @@ def _forget_partitioning(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return table.withColumns({key: F.when(F.col(key).isNotNull(), F.col(key)) for key in keys})
 
 
+def _distinct_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _forget_partitioning(table.select(*keys).distinct(), keys)
+
+
 def lookup(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     """Add the columns of `table`, which has one row per key; they are null where nothing matches."""
     return rows.join(_forget_partitioning(table, keys), list(keys), "left")
@@ -26,7 +30,7 @@ def matching(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
     Outer and anti joins would shuffle the whole table however small the batch is. This join lets Spark
     filter the table in its scan instead, so narrow a table this way before looking a batch up in it.
     """
-    return table.join(batch, list(keys), "left_semi")
+    return table.join(_distinct_keys(batch, keys), list(keys), "left_semi")
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -37,4 +41,4 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def unseen(rows: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key is not in `stored`, which may repeat a key any number of times."""
-    return without_keys(rows, _forget_partitioning(stored.select(*keys).distinct(), keys))
+    return without_keys(rows, _distinct_keys(stored, keys))

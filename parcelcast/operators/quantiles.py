@@ -7,7 +7,7 @@ so pass a table that is cheap to read again.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -35,14 +35,14 @@ class OrderStatistics(NamedTuple):
 class _Search(NamedTuple):
     """The wanted value is the one at `rank` among a measure's `held` values from `low` to `high`."""
 
-    measure: int
+    measure: str
     low: float
     high: float
     held: int
     rank: int
 
     @classmethod
-    def within(cls, measure: int, bucket: Row) -> "_Search":
+    def within(cls, measure: str, bucket: Row) -> "_Search":
         return cls(measure, bucket.low, bucket.high, bucket.held, bucket.rank - bucket.below)
 
     @property
@@ -75,40 +75,41 @@ def _scan_by_magnitude(values: DataFrame, ranks: Ranks) -> list[Row]:
     return _bucket_of_each_rank(totalled, F.array(*ranks(F.col("total"))))
 
 
-def _narrow(values: DataFrame, searches: set[_Search], buckets: int) -> Mapping[_Search, _Search]:
-    """One more scan, with buckets of equal width inside the range of each search."""
-    sharing = defaultdict(list)
-    for search in searches:
-        sharing[search.measure, search.low, search.high].append(search)
-    spans = list(sharing.values())
+def _narrow(rows: DataFrame, measures: Measures, searches: set[_Search], buckets: int) -> dict[_Search, _Search]:
+    """One more scan of the measures still searched, with buckets of equal width inside the range of each search."""
+    by_range = defaultdict(list)
+    for search in sorted(searches):
+        by_range[search.measure, search.low, search.high].append(search)
+    spans, names = list(by_range.values()), sorted({search.measure for search in searches})
     bounds = constant_table(
-        values.sparkSession,
-        [(number, *span, [search.rank for search in sharing[span]]) for number, span in enumerate(sharing)],
+        rows.sparkSession,
+        [
+            (number, names.index(name), low, high, [search.rank for search in spans[number]])
+            for number, (name, low, high) in enumerate(by_range)
+        ],
         f"span int, {MEASURE} int, start double, stop double, ranks array<long>",
     )
     value, start, stop = F.col(VALUE), F.col("start"), F.col("stop")
+    values = long_form(rows, {name: measures[name] for name in names})
     inside = values.join(F.broadcast(bounds), MEASURE).where(value.between(start, stop))
     bucket = F.rint((value - start) / (stop - start) * max(2, buckets // len(spans)))
     found = _bucket_of_each_rank(_count_buckets(inside, [MEASURE, "span", "ranks"], bucket), F.col("ranks"))
-    return {spans[row.span][row.position]: _Search.within(row[MEASURE], row) for row in found}
+    return {spans[row.span][row.position]: _Search.within(names[row[MEASURE]], row) for row in found}
 
 
 def order_statistics(
     rows: DataFrame, measures: Measures, ranks: Ranks, buckets: int = BUCKETS_PER_SCAN
 ) -> dict[str, OrderStatistics]:
     """Each measure's sorted values at the wanted ranks. Null and NaN are not values."""
-    values = long_form(rows, measures).where(~F.isnan(VALUE))
-    counts, searches = [0] * len(measures), [[] for _ in measures]
-    for row in sorted(_scan_by_magnitude(values, ranks), key=lambda row: row.position):
-        counts[row[MEASURE]] = row.total
-        searches[row[MEASURE]].append(_Search.within(row[MEASURE], row))
-    while unsettled := {search for of_measure in searches for search in of_measure if not search.is_settled}:
-        narrower = _narrow(values, unsettled, buckets)
-        searches = [[narrower.get(search, search) for search in of_measure] for of_measure in searches]
-    return {
-        name: OrderStatistics(count, [search.value for search in of_measure])
-        for name, count, of_measure in zip(measures, counts, searches)
-    }
+    names, counts, searches = list(measures), dict.fromkeys(measures, 0), {name: [] for name in measures}
+    for row in sorted(_scan_by_magnitude(long_form(rows, measures), ranks), key=lambda row: row.position):
+        name = names[row[MEASURE]]
+        counts[name] = row.total
+        searches[name].append(_Search.within(name, row))
+    while unsettled := {search for name in names for search in searches[name] if not search.is_settled}:
+        narrower = _narrow(rows, measures, unsettled, buckets)
+        searches = {name: [narrower.get(search, search) for search in searches[name]] for name in names}
+    return {name: OrderStatistics(counts[name], [search.value for search in searches[name]]) for name in names}
 
 
 def exact_quantiles(rows: DataFrame, measures: Measures, shares: Sequence[float]) -> dict[str, list[float | None]]:

@@ -47,13 +47,15 @@ def settle(summary: DataFrame) -> DataFrame:
     return constant_table(summary.sparkSession, collect_summary(summary), summary.schema)
 
 
-def long_form(rows: DataFrame, measures: Measures, *keep: Column | str) -> DataFrame:
-    """One row per non-null value of each measure, which is identified by its position in `measures`.
+def long_form(rows: DataFrame, measures: Measures, *keep: str) -> DataFrame:
+    """One row per value of each measure, which is identified by its position. Null and NaN are not values.
 
-    Grouping this by measure summarises hundreds of columns in one scan with one small aggregate.
+    Grouping this by measure summarises hundreds of columns in one scan with one small aggregate. Exploding an
+    array would give the same rows, but from one generated method that is too long for the JVM to compile.
     """
-    values = F.array(*measures.values()).cast("array<double>")
-    return rows.select(*keep, F.posexplode(values).alias(MEASURE, VALUE)).where(F.col(VALUE).isNotNull())
+    numbered = [value.alias(str(number)) for number, value in enumerate(measures.values() or [F.lit(None)])]
+    values = rows.unpivot(list(keep), numbered, MEASURE, VALUE)
+    return values.select(*keep, F.col(MEASURE).cast("int"), F.col(VALUE).cast("double")).dropna(subset=VALUE)
 
 
 def summarise_measures(values: DataFrame, measures: Measures, name: str, **aggregates: Column) -> DataFrame:

@@ -39,8 +39,8 @@ def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the features table that have nulls, ranked from the worst."""
-    tables = cleaned_exports(spark, data_dir, *MODEL_TABLES)
-    return null_counts(order_features(inputs.master(spark, data_dir), tables))
+    master = materialize(inputs.master(spark, data_dir, "customers", "order_items", "sellers"))
+    return null_counts(order_features(master, cleaned_exports(spark, data_dir, *MODEL_TABLES)))
 
 
 def target_profile(spark: SparkSession, data_dir: str) -> DataFrame:

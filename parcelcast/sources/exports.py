@@ -18,11 +18,12 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Fields may hold line breaks, so each file is read by one task. Every file's header is checked.
+CSV_READING = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False}
 
 
-def conform(rows: DataFrame, schema: StructType, what: str = "the table") -> DataFrame:
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The declared columns in their declared types. NaN and text that is no number become null."""
-    require_columns(rows, schema.names, what)
 
     def converted(field: StructField) -> Column:
         value = F.col(field.name)
@@ -49,16 +50,15 @@ def _unless_missing(name: str) -> Column:
     return F.when(~text.isin("", *MISSING_MARKERS), text)
 
 
-def _csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Fields may hold line breaks, so each file is read by one task: deliver a large export as many files."""
-    return spark.read.csv(path, multiLine=True, enforceSchema=False, **CSV_DIALECT)
+def from_csv_text(text: DataFrame, schema: StructType, what: str) -> DataFrame:
+    """The declared columns of CSV fields that were read as text."""
+    require_columns(text, schema.names, what)
+    return conform(text.select(*map(_unless_missing, schema.names)).toDF(*schema.names), schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A headed CSV file, or a folder of them. Columns are matched by name, and a missing one is an error."""
-    text = _csv_text(spark, path)
-    require_columns(text, schema.names, path)
-    return conform(text.select(*map(_unless_missing, schema.names)).toDF(*schema.names), schema)
+    return from_csv_text(spark.read.csv(path, **CSV_READING), schema, path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -66,7 +66,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
     Spark's own inference knows a single missing-value marker, so one `NA` would turn a numeric column into text.
     """
-    text = _csv_text(spark, path)
+    text = spark.read.csv(path, **CSV_READING)
     values = list(map(_unless_missing, text.columns))
 
     def narrowest_type(value: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from parcelcast.sources.exports import conform
+from parcelcast.sources.exports import CSV_READING, conform, from_csv_text
 
 FILES_PER_BATCH = 1000
 
@@ -26,7 +26,17 @@ BatchWriter = Callable[[DataFrame, int], None]
 
 def arriving(spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The rows of the Parquet files that are dropped into a folder, as a stream."""
-    return conform(spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox), schema)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return conform(reader.parquet(inbox), schema)
+
+
+def arriving_csv(
+    spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Like `arriving`, for CSV exports whose header lists the declared columns in order."""
+    as_text = ", ".join(f"{name} string" for name in schema.names)
+    reader = spark.readStream.schema(as_text).option("maxFilesPerTrigger", files_per_batch)
+    return from_csv_text(reader.csv(inbox, **CSV_READING), schema, inbox)
 
 
 @contextmanager

@@ -14,6 +14,7 @@ from parcelcast.queries import models
 from parcelcast.queries.definitions import sql_definition
 from parcelcast.sources.exports import read_export, write_csv
 from parcelcast.sources.lake import Lake
+from parcelcast.streaming.orders import PREDICTIONS
 from tests.marketplace import odd_marketplace, write_exports
 from tests.support import assert_same_rows, frame, read_report, run_sql
 
@@ -36,6 +37,15 @@ def summary(spark, odd_dir, work_dir):
     return models.gold_layer_build(spark, odd_dir, str(work_dir), TINY).first()
 
 
+@pytest.fixture(scope="module")
+def places(spark, odd_dir, work_dir, summary) -> dict[str, str]:
+    """The options that point the command line at the finished build and at later exports."""
+    for name in ("recent_orders", "forecast_log"):
+        write_csv(read_export(spark, odd_dir, name), f"{work_dir}/{name}")
+    folders = {"orders": "recent_orders", "inbox": "recent_orders", "forecasts": "forecast_log", "output": "output"}
+    return {name: f"--{name}={work_dir / folder}" for name, folder in (folders | {"lake": ""}).items()}
+
+
 def test_the_master_table_keeps_its_values_and_gains_predictions(spark, odd_dir, work_dir, summary):
     master = frame(Lake.at(spark, str(work_dir)).gold.read(gold.MASTER))
     expected = run_sql(odd_dir, sql_definition("gold_master_table"))
@@ -52,15 +62,42 @@ def test_all_reports_are_written(work_dir, summary):
     assert float(read_report(work_dir / "output", "backtest_summary")[0]["r2"]) > 0.4
 
 
-def test_the_saved_model_serves_the_command_line(spark, odd_dir, work_dir, summary, capsys):
-    write_csv(read_export(spark, odd_dir, "recent_orders"), f"{work_dir}/recent.csv")
-    places = [f"--orders={work_dir}/recent.csv", f"--lake={work_dir}", f"--output={work_dir}/output"]
-    cli.main(["score", *places])
+def test_the_saved_model_serves_the_command_line(places, summary, capsys):
+    cli.main(["score", places["orders"], places["lake"], places["output"]])
     assert "risk_rank" in capsys.readouterr().out
-    cli.main(["runs", places[-1], "--model=boosted_final", "--since=2020-01-01"])
+    cli.main(["backtest", places["orders"], places["lake"], places["output"]])
+    assert str(summary.test_rmse)[:8] in capsys.readouterr().out
+    cli.main(["runs", places["output"], "--model=boosted_final", "--since=2020-01-01"])
     assert str(summary.test_mae)[:8] in capsys.readouterr().out
 
 
+def test_the_lake_answers_sql(work_dir, summary, capsys):
+    cli.main(["sql", f"SELECT count({PREDICTED}) AS n FROM gold_master_table", f"--lake={work_dir}"])
+    assert f"|{summary.predicted_rows}|" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("command", "needs", "shown"),
+    [
+        ("stream-sla", ["inbox", "lake"], "|UNKNOWN"),
+        ("stream-sellers", ["inbox", "lake"], "|s0 "),
+        ("stream-risk", ["forecasts"], "|Bajo"),
+        ("stream-errors", ["forecasts", "inbox"], "|boosted_tuned"),
+    ],
+)
+def test_streams_of_csv_exports_show_their_tables(places, tmp_path, capsys, command, needs, shown):
+    cli.main([command, f"--state={tmp_path}", *map(places.get, needs)])
+    assert shown in capsys.readouterr().out
+
+
+def test_streams_of_csv_exports_fill_the_lake(spark, work_dir, places, tmp_path):
+    cli.main(["stream-bronze", f"--state={tmp_path}/bronze", places["inbox"], places["lake"]])
+    cli.main(["stream-scores", f"--state={tmp_path}/scores", places["inbox"], places["lake"], places["output"]])
+    lake, recent = Lake.at(spark, str(work_dir)), set(map(tuple, odd_marketplace()["recent_orders"]))
+    assert lake.gold.read(PREDICTIONS).count() == len(recent)
+    assert lake.bronze.read("orders").count() == sum(order[2] == "delivered" and None not in order for order in recent)
+
+
 def test_a_young_marketplace_gets_gold_tables_without_a_model(spark, tmp_path):
     summary = models.gold_layer_build(spark, write_exports(odd_marketplace(orders=60), tmp_path)).first()
     assert summary.total_rows == summary.features_rows > 0

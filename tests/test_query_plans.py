@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from parcelcast import scratch
 from parcelcast.operators import reshape
-from parcelcast.operators.joins import lookup, unseen
+from parcelcast.operators.joins import lookup, matching, unseen
 from parcelcast.queries import reports
 from parcelcast.session import run_together
 
@@ -25,7 +25,7 @@ def test_a_report_reads_only_what_it_needs(spark, configure, sample_dir):
     assert "struct<order_id:string,order_item_id:bigint,price:double>" in re.findall(r"ReadSchema: (\S+)", plan)
 
 
-@pytest.mark.parametrize("join", [lookup, unseen])
+@pytest.mark.parametrize("join", [lookup, matching, unseen])
 def test_joins_split_a_hot_key(spark, configure, join):
     configure(
         {
