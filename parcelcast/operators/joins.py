@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 def _forget_partitioning(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, but no longer known to be partitioned by `keys`.
 
-    Adaptive execution splits a hot join key only if both sides come straight from a shuffle. A table
-    that was just grouped by the key would keep its partitioning, and so switch that protection off.
+    Adaptive execution splits a hot join key only if the join shares its partitioning with no other operator.
+    Grouping by the key just before or after the join would switch that protection off.
     """
     return table.withColumns({key: F.when(F.col(key).isNotNull(), F.col(key)) for key in keys})
 
@@ -30,7 +30,7 @@ def matching(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
     Outer and anti joins would shuffle the whole table however small the batch is. This join lets Spark
     filter the table in its scan instead, so narrow a table this way before looking a batch up in it.
     """
-    return table.join(_distinct_keys(batch, keys), list(keys), "left_semi")
+    return _forget_partitioning(table.join(_distinct_keys(batch, keys), list(keys), "left_semi"), keys)
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

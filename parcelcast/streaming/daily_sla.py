@@ -12,6 +12,7 @@ from parcelcast.operators.joins import lookup, matching
 from parcelcast.operators.reshape import one_per_key
 from parcelcast.scratch import materialize
 from parcelcast.streaming.keyed_table import KeyedTable
+from parcelcast.streaming.runtime import first_sightings
 from parcelcast.warehouse.cleaning import clean_orders
 
 _KEYS = ("delivery_date", "customer_state")
@@ -57,7 +58,7 @@ class DailySla:
                 F.max("overrun").alias("max_violation_days"),
             )
 
-        return self.table.maintain(completed.dropDuplicates([ORDER_ID]), count_days, _add_up, every)
+        return self.table.maintain(first_sightings(completed), count_days, _add_up, every)
 
     def read(self) -> DataFrame:
         rate = percent(F.col("violated_count"), F.col("completed_count")).alias("violation_rate")

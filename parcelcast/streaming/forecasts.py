@@ -66,7 +66,7 @@ class ErrorMonitor:
         outcomes = typical.select(ORDER_ID, month_start(F.col(DELIVERED)).alias("delivery_month"), DELAY)
         distinct_forecasts = forecasts.dropna(subset="forecast_days").distinct().drop("scored_at")
         matches = distinct_forecasts.join(outcomes.dropDuplicates([ORDER_ID]), ORDER_ID)
-        return self.table.maintain(matches, _error_sums, _add_up, every)
+        return self.table.maintain(matches, _error_sums, _add_up, every, mode="append")
 
     def read(self) -> DataFrame:
         count = F.col("forecast_count")

@@ -1,6 +1,5 @@
 """A table with one current row per key, into which a stream upserts exactly once."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +10,11 @@ from pyspark.sql.types import StructType
 from parcelcast.operators.joins import matching
 from parcelcast.operators.reshape import constant_table
 from parcelcast.sources.lake import ParquetLayer
-from parcelcast.streaming.runtime import measured, start
+from parcelcast.streaming.runtime import Step, measured, start
 
 _TABLE = "rows"
 _BATCH = "written_in_batch"
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -36,7 +33,9 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._newest(self._versions())
 
-    def maintain(self, stream: DataFrame, summarise: Step, merge: Step, every: str | None = None) -> StreamingQuery:
+    def maintain(
+        self, stream: DataFrame, summarise: Step, merge: Step, every: str | None = None, mode: str = "update"
+    ) -> StreamingQuery:
         """Keep the table current from a stream.
 
         `summarise` turns a batch into rows of the table. `merge` gets those together with the stored rows
@@ -46,7 +45,7 @@ class KeyedTable:
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             self.upsert(summarise(batch), batch_id, merge)
 
-        return start(stream, write_batch, f"{self.folder}/checkpoint", every)
+        return start(stream, write_batch, f"{self.folder}/checkpoint", every, mode)
 
     def upsert(self, arrivals: DataFrame, batch_id: int, merge: Step) -> None:
         """Merge one batch's rows into the table, unless that batch is in it already."""

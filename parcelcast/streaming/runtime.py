@@ -1,10 +1,11 @@
-"""What all streaming jobs share: reading arriving files, and starting a query with durable state."""
+"""What all streaming jobs share: reading arriving files, dropping repeats, and starting a query with durable state."""
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -19,8 +20,10 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_settings_lock = threading.Lock()
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+_starting = threading.Lock()
 
+Step = Callable[[DataFrame], DataFrame]
 BatchWriter = Callable[[DataFrame, int], None]
 
 
@@ -39,6 +42,15 @@ def arriving_csv(
     return from_csv_text(reader.csv(inbox, **CSV_READING), schema, inbox)
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. Needs the update output mode.
+
+    `dropDuplicates` would send all copies of a row to one task; an aggregate merges them before the shuffle.
+    """
+    sightings = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    return sightings.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new").drop("is_new")
+
+
 @contextmanager
 def measured(rows: DataFrame) -> Iterator[int]:
     """Cache rows for the length of a block, and yield their number.
@@ -53,29 +65,42 @@ def measured(rows: DataFrame) -> Iterator[int]:
         rows.unpersist()
 
 
-def start(stream: DataFrame, write_batch: BatchWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+@contextmanager
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def start(
+    stream: DataFrame, write_batch: BatchWriter, checkpoint: str, every: str | None = None, mode: str = "update"
+) -> StreamingQuery:
     """Start a query that hands each non-empty batch to `write_batch`, the last one possibly again after a stop.
 
     With `every`, such as '5 minutes', the query keeps running. Without, it ends once it has caught up.
     The checkpoint folder must be on shared storage. State settings that the session makes itself are kept.
     """
+    spark = stream.sparkSession
+    # A stateful query runs without adaptive execution, but the joins within a batch need it to split hot keys.
+    batch_settings = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         # Even a batch that is already stored must be computed in full, or the stream's state would not advance.
-        with measured(batch) as row_count:
+        with _configured(batch.sparkSession, batch_settings), measured(batch) as row_count:
             if row_count:
                 write_batch(batch, batch_id)
 
-    conf = stream.sparkSession.conf
-    writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _settings_lock:
-        # A query copies the session's settings as it starts, so ours need not outlast this call.
-        added = {name: value for name, value in _STATE_SETTINGS.items() if conf.get(name, None) is None}
-        for name, value in added.items():
-            conf.set(name, value)
-        try:
-            return writer.start()
-        finally:
-            for name in added:
-                conf.unset(name)
+    state_settings = {name: spark.conf.get(name, ours) for name, ours in _STATE_SETTINGS.items()}
+    # A query copies the session's settings as it starts, so ours need not outlast this call.
+    with _starting, _configured(spark, state_settings):
+        return writer.start()

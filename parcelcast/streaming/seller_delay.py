@@ -11,6 +11,7 @@ from parcelcast.operators.reshape import first_per_key
 from parcelcast.operators.sequences import last_rows
 from parcelcast.scratch import materialize
 from parcelcast.streaming.keyed_table import KeyedTable
+from parcelcast.streaming.runtime import first_sightings
 from parcelcast.warehouse.cleaning import clean_orders
 from parcelcast.warehouse.master import is_typical, with_delay
 
@@ -47,7 +48,7 @@ class SellerDelay:
         """Follow the dated master orders of a raw stream. `items` is read as it is at the start."""
         sellers = materialize(first_per_key(items, ORDER_ID, "order_item_id").select(ORDER_ID, "seller_id").dropna())
         delays = with_delay(clean_orders(orders)).select(ORDER_ID, PURCHASED, DELAY)
-        dated = delays.where(is_typical()).dropna(subset=[PURCHASED]).dropDuplicates([ORDER_ID])
+        dated = first_sightings(delays.where(is_typical()).dropna(subset=[PURCHASED]))
         return self.table.maintain(dated, lambda batch: _per_seller(batch.join(sellers, ORDER_ID)), _combine, every)
 
     def read(self) -> DataFrame:
