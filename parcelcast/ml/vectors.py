@@ -16,7 +16,7 @@ VECTOR, LABEL, PREDICTION = "features", "label", "prediction"
 # Inputs are rounded so that the order in which a mean was summed cannot move a tree's split.
 _INPUT_DECIMALS = 9
 # Each task sends the split statistics of every tree node, so tasks should be large, as long as they can be cached.
-_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 10_000, 500_000
+_USUAL_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 10_000, 500_000
 
 
 def input_vector(inputs: Measures) -> Column:
@@ -32,7 +32,7 @@ def labelled_vectors(rows: DataFrame, vector: Column, label: Column, *keep: str)
     MLlib samples rows by their place in a partition, so a fixed layout is what makes a seeded fit repeatable.
     """
     count = rows.count()
-    busy_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, count // _FEWEST_ROWS_PER_TASK)
-    tasks = max(1, busy_tasks, math.ceil(count / _MOST_ROWS_PER_TASK))
+    busy_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / _USUAL_ROWS_PER_TASK))
+    tasks = max(2, busy_tasks, math.ceil(count / _MOST_ROWS_PER_TASK))
     arranged = rows.repartition(tasks, ORDER_ID).sortWithinPartitions(ORDER_ID)
     return checkpoint(arranged.select(*keep, label.alias(LABEL), vector.alias(VECTOR)))

@@ -10,6 +10,7 @@ from parcelcast.functions.numeric import or_zero, percent_change, sample_skewnes
 from parcelcast.operators.quantiles import exact_quantiles
 from parcelcast.operators.reshape import MEASURE, VALUE, Measures, constant_table, long_form, summarise_measures
 from parcelcast.operators.sequences import with_running_totals
+from parcelcast.scratch import materialize
 
 WHISKER_REACH = 1.5
 
@@ -47,10 +48,11 @@ def approximate_percentiles(
 
 def box_statistics(rows: DataFrame, measures: Measures) -> DataFrame:
     """Per measure, what a box plot shows: quartiles, whiskers and the number of values beyond them."""
-    spark = rows.sparkSession
-    found = exact_quantiles(rows, measures, [0.25, 0.5, 0.75]).values()
+    found = exact_quantiles(rows, measures, [0.25, 0.5, 0.75])
     quartiles = constant_table(
-        spark, [(number, *three) for number, three in enumerate(found)], f"{MEASURE} int, q1 double, q2 double, q3 double"
+        rows.sparkSession,
+        [(number, *found[name]) for number, name in enumerate(measures)],
+        f"{MEASURE} int, q1 double, q2 double, q3 double",
     )
     value, q1, q3 = F.col(VALUE), F.col("q1"), F.col("q3")
     reach = WHISKER_REACH * (q3 - q1)
@@ -113,19 +115,20 @@ def distribution_shift(history: DataFrame, recent: DataFrame, measures: Measures
     is_recent, value = F.col("is_recent"), F.col(VALUE)
     earlier = long_form(history, measures).withColumn("is_recent", F.lit(False))
     values = earlier.unionByName(long_form(recent, measures).withColumn("is_recent", F.lit(True)))
-    steps = values.groupBy(MEASURE, VALUE).agg(
-        F.count_if(~is_recent).alias("history_step"), F.count_if(is_recent).alias("recent_step")
-    )
-    sides = ("history", "recent")
+    sides = {"history": ~is_recent, "recent": is_recent}
+    counts = [F.count_if(belongs).alias(f"{side}_step") for side, belongs in sides.items()]
+    steps = materialize(values.groupBy(MEASURE, VALUE).agg(*counts))
     curves = with_running_totals(steps, MEASURE, [VALUE], {f"{side}_below": F.col(f"{side}_step") for side in sides})
-    totals = curves.groupBy(MEASURE).agg(
-        *(F.sum(f"{side}_step").alias(f"{side}_count") for side in sides),
-        *(F.try_divide(F.sum(value * F.col(f"{side}_step")), F.sum(f"{side}_step")).alias(f"{side}_mean") for side in sides),
-    )
+
+    def count_and_mean(side: str) -> list[Column]:
+        step = F.col(f"{side}_step")
+        mean = F.try_divide(F.sum(value * step), F.sum(step))
+        return [F.sum(step).alias(f"{side}_count"), mean.alias(f"{side}_mean")]
 
     def share_so_far(side: str) -> Column:
         return F.try_divide(F.col(f"{side}_below") + F.col(f"{side}_step"), F.col(f"{side}_count"))
 
+    totals = steps.groupBy(MEASURE).agg(*count_and_mean("history"), *count_and_mean("recent"))
     gaps = (
         curves.join(F.broadcast(totals), MEASURE)
         .groupBy(*totals.columns)

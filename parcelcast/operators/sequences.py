@@ -64,10 +64,11 @@ class _Blocks:
     def with_carried(self, own: Mapping[str, Column], carried: Iterable[DataFrame]) -> DataFrame:
         """One partition per block: its rows with their `own` columns, and the rows carried in, numbered below 0."""
         rows = self.rows.withColumns(dict(own))
-        if self.count > 1:
-            for summary in carried:
-                rows = rows.unionByName(summary, allowMissingColumns=True)
-        return rows.repartitionById(max(self.count, 1), _BLOCK)
+        if self.count < 2:
+            return rows.repartition(_BLOCK)
+        for summary in carried:
+            rows = rows.unionByName(summary, allowMissingColumns=True)
+        return rows.repartitionById(self.count, _BLOCK)
 
 
 def with_running_totals(

@@ -86,7 +86,8 @@ class _Generator:
             seller, product = chance.choice([seller, chance.randrange(SELLERS)]), chance.randrange(PRODUCTS)
         for number in range(self.mostly(chance.randint(1, 2), 0, 6)):
             installments = self.mostly(chance.randint(1, 10), 0, None)
-            exports["order_payments"].append([order, number, chance.choice(PAYMENT_TYPES), installments, self.amount(900)])
+            payment = [chance.choice(PAYMENT_TYPES), installments, self.amount(900)]
+            exports["order_payments"].append([order, number, *payment])
         for review in chance.sample(range(2000), self.mostly(1, 0, 3)):
             comments = [chance.choice(COMMENTS), chance.choice(COMMENTS)]
             exports["order_reviews"].append([f"r{review}", order, self.mostly(chance.randint(1, 5), None), *comments])
@@ -101,7 +102,8 @@ class _Generator:
 
         for number in range(8):
             run = {model: {"train": scores(), "test": scores()} for model in ("boosted", "Boosted", "ridge v1.2")}
-            text = json.dumps(run | {"timestamp": "noon", "cross_validation": {"n_samples": 9}, "retired": None}, indent=1)
+            run |= {"timestamp": "noon", "cross_validation": {"n_samples": 9}, "retired": None}
+            text = json.dumps(run, indent=1)
             path = f"runs/{number}/model_metrics_2023060{1 + number // 2}_120000.json"
             self.exports["metric_files"].append([path, text])
         # Corrupted on purpose.
@@ -123,8 +125,8 @@ def odd_marketplace(orders: int = 900, seed: int = 7) -> Exports:
         for number in range(count):
             purchased = datetime(year, 1, 1) + timedelta(seconds=chance.randrange(340 * 86400))
             generator.add_order(export, f"{year}-{number}", purchased)
-    for order, customer, _, purchased, approved, shipped, _, estimated in exports["shop_orders"][:40]:
-        exports["recent_orders"].append([order, customer, "delivered", purchased, approved, shipped, estimated, estimated])
+    for order, customer, _, *steps, _, estimated in exports["shop_orders"][:40]:
+        exports["recent_orders"].append([order, customer, "delivered", *steps, estimated, estimated])
     for rows in exports.values():
         rows += chance.sample(rows, math.ceil(len(rows) / 10))
         chance.shuffle(rows)

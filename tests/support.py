@@ -1,6 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import csv
+import os
+import sys
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -13,7 +15,7 @@ from parcelcast.session import build_session
 
 
 def start_session(scratch: Path) -> SparkSession:
-    """A small local session. Its time zone has daylight saving, which no result may depend on."""
+    """A small local session that retries tasks. Its time zone has daylight saving, on which nothing may depend."""
     settings = {
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -24,7 +26,8 @@ def start_session(scratch: Path) -> SparkSession:
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
     }
-    spark = build_session("local[*]", settings)
+    os.environ.setdefault("PYSPARK_PYTHON", sys.executable)
+    spark = build_session("local[*, 2]", settings)
     spark.sparkContext.setLogLevel("OFF")
     return spark
 

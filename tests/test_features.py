@@ -31,13 +31,15 @@ def cleaned(spark):
 
 
 def test_incomplete_orders_go_but_bad_time_text_stays_as_null(cleaned):
-    raw = [order("a", status="shipped"), order("b", status="Delivered"), order("c", approved=None), order("d", approved="?")]
-    assert cleaned("orders", *raw, raw[-1]).select("order_id", APPROVED).collect() == [("d", None), ("d", None)]
+    dropped = [order("a", status="shipped"), order("b", status="Delivered"), order("c", approved=None)]
+    orders = cleaned("orders", *dropped, *[order("d", approved="?")] * 2)
+    assert orders.select("order_id", APPROVED).collect() == [("d", None), ("d", None)]
 
 
 def test_only_void_payments_are_dropped(cleaned):
-    raw = [("boleto", 0, 5.0), ("CREDIT_CARD", None, 5.0), ("not_defined", 1, 0.0), ("not_defined", 1, None), (None, 1, 0.0)]
-    payments = cleaned("order_payments", *(("a", number, *payment) for number, payment in enumerate(raw)))
+    void = [("boleto", 0, 5.0), ("not_defined", 1, 0.0)]
+    valid = [("CREDIT_CARD", None, 5.0), ("not_defined", 1, None), (None, 1, 0.0)]
+    payments = cleaned("order_payments", *(("a", number, *payment) for number, payment in enumerate(void + valid)))
     assert values(payments, "payment_type", order="payment_sequential") == ["Credit Card", "Not Defined", None]
 
 
@@ -54,9 +56,10 @@ def test_master_orders_have_a_typical_delay(cleaned):
 
 
 def test_an_order_has_one_master_row_with_its_first_line_payment_and_review(cleaned):
+    lines = [("full", 9, "p", "s", None, 5.0, 1.0), ("full", 4, "q", None, None, None, 2.0)]
     tables = {
         "orders": cleaned("orders", order("full"), order("full"), order("bare")),
-        "order_items": cleaned("order_items", ("full", 9, "p", "s", None, 5.0, 1.0), ("full", 4, "q", None, None, None, 2.0)),
+        "order_items": cleaned("order_items", *lines),
         "order_payments": cleaned("order_payments", ("full", 1, "voucher", 0, 1.0), ("full", 2, "boleto", 1, 2.0)),
         "order_reviews": cleaned("order_reviews", ("a", "full", 1, None, None), ("Z", "full", 5, None, None)),
     }
@@ -76,18 +79,17 @@ def test_lines_add_up_and_the_commonest_category_breaks_ties_by_name(cleaned):
 
 
 def test_any_bank_slip_makes_a_payment_risky(cleaned):
-    raw = [("a", 1, "voucher", 1, 5.0), ("a", 2, "BOLETO", 3, None), ("a", 3, "voucher", 1, 5.0), ("b", 1, None, None, 0.0)]
-    features = payment_features(cleaned("order_payments", *raw, raw[0]))
-    assert sorted(features.collect()) == [("a", 10.0, 3, "Voucher", 2, 1, 1, 0.3, 1), ("b", 0.0, 0, "unknown", 0, 0, 0, None, 0)]
+    split = [("a", 1, "voucher", 1, 5.0), ("a", 2, "BOLETO", 3, None), ("a", 3, "voucher", 1, 5.0)]
+    features = by_key(payment_features(cleaned("order_payments", *split, split[0], ("b", 1, None, None, 0.0))))
+    assert features["a"][1:] == (10.0, 3, "Voucher", 2, 1, 1, 0.3, 1)
+    assert features["b"][1:] == (0.0, 0, "unknown", 0, 0, 0, None, 0)
 
 
 def test_a_buyers_record_skips_unknown_outcomes(spark, cleaned):
     outcomes = [PROMISED + timedelta(seconds=1), None, PROMISED, PROMISED + timedelta(days=2), PROMISED]
-    orders = table(
-        spark,
-        f"order_id string, customer_id string, {PURCHASED} timestamp_ntz, {DELIVERED} timestamp_ntz, {ESTIMATED} timestamp_ntz",
-        *((f"o{at}", "c", datetime(2023, 1, 1 + at), delivered, PROMISED) for at, delivered in enumerate(outcomes)),
-    )
+    rows = [(f"o{at}", "c", datetime(2023, 1, 1 + at), delivered, PROMISED) for at, delivered in enumerate(outcomes)]
+    times = ", ".join(f"{name} timestamp_ntz" for name in (PURCHASED, DELIVERED, ESTIMATED))
+    orders = table(spark, f"order_id string, customer_id string, {times}", *rows)
     features = customer_features(orders, cleaned("customers", ("c", "buyer", 1, "city", "SP")))
     assert values(features, "avg_previous_delay_rate") == [0, 1, 1, 0.5, 2 / 3]
     assert values(features, "customer_loyalty_level") == ["new", "regular", "regular", "regular", "loyal"]
@@ -102,7 +104,8 @@ def test_group_statistics_interpolate_the_median(spark):
 
 
 def test_rolling_delay_looks_only_at_earlier_orders_and_puts_undated_ones_last(spark):
-    sales = [("a", datetime(2023, 1, 1), 2), ("b", datetime(2023, 1, 2), 4), ("c", datetime(2023, 1, 2), 9), ("A", None, 1)]
+    first_day, second_day = datetime(2023, 1, 1), datetime(2023, 1, 2)
+    sales = [("a", first_day, 2), ("b", second_day, 4), ("c", second_day, 9), ("A", None, 1)]
     orders = table(spark, f"order_id string, {PURCHASED} timestamp_ntz, {DELAY} long", *sales)
     rolled = by_key(rolling_delays(orders, RollingDelay("all", None, (2,), with_spread=True)))
     expected = {"a": (None, 0, None), "b": (2, 0, 2), "c": (3, math.sqrt(2), 4), "A": (6.5, math.sqrt(12.5), 9)}

@@ -9,14 +9,15 @@ from parcelcast.columns import ABS_ERROR, DELAY, ERROR, PREDICTED
 from parcelcast.ml.boosting import Boosting
 from parcelcast.ml.tuning import SearchSpace
 from parcelcast.plans import gold
-from parcelcast.plans.modelling import Budget
+from parcelcast.plans.modelling import Budget, try_backtest
 from parcelcast.queries import models
 from parcelcast.queries.definitions import sql_definition
 from parcelcast.sources.exports import read_export, write_csv
 from parcelcast.sources.lake import Lake
+from parcelcast.sources.outputs import RunOutput
 from parcelcast.streaming.orders import PREDICTIONS
 from tests.marketplace import odd_marketplace, write_exports
-from tests.support import assert_same_rows, frame, read_report, run_sql
+from tests.support import assert_same_rows, frame, only_file, read_report, run_sql
 
 TINY = Budget(
     forest_trees=3,
@@ -98,6 +99,11 @@ def test_streams_of_csv_exports_fill_the_lake(spark, work_dir, places, tmp_path)
     assert lake.bronze.read("orders").count() == sum(order[2] == "delivered" and None not in order for order in recent)
 
 
+def test_a_failed_backtest_is_only_recorded(spark, tmp_path):
+    try_backtest({}, spark.range(1), RunOutput(spark, str(tmp_path)))
+    assert "no saved model" in only_file(tmp_path, "backtest_failure_*").read_text()
+
+
 def test_a_young_marketplace_gets_gold_tables_without_a_model(spark, tmp_path):
     summary = models.gold_layer_build(spark, write_exports(odd_marketplace(orders=60), tmp_path)).first()
     assert summary.total_rows == summary.features_rows > 0

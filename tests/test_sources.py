@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -35,7 +36,8 @@ def test_free_text_survives_a_round_trip(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_columns_are_matched_by_name_and_markers_become_null(spark, csv_file, line_end):
-    lines = ["seller_state,extra,seller_id,seller_city,seller_zip_code_prefix", 'SP,x,a,"NA",01037', ",x,b,na,3.0", "n/a,x,c,,?"]
+    header = "seller_state,extra,seller_id,seller_city,seller_zip_code_prefix"
+    lines = [header, 'SP,x,a,"NA",01037', ",x,b,na,3.0", "n/a,x,c,,?"]
     sellers = read_csv(spark, csv_file(line_end.join(lines)), SELLERS)
     assert sellers.dtypes == [(field.name, field.dataType.simpleString()) for field in SELLERS]
     assert sellers.collect() == [("a", 1037, None, "SP"), ("b", 3, "na", None), ("c", None, None, None)]
@@ -61,7 +63,7 @@ def layer(request, spark, tmp_path):
 
 def test_a_layer_replaces_and_appends(spark, layer):
     schema = "name string, seen timestamp_ntz, amount double"
-    first = [("a ", datetime(2023, 5, 1, 12, 0, 1), 1.5), ("a ", datetime(2023, 5, 1, 12, 0, 1), 1.5), (None, None, None)]
+    first = [("a ", datetime(2023, 5, 1, 12, 0, 1), 1.5)] * 2 + [(None, None, None)]
     second = [("", datetime(2024, 1, 1), -2.0)]
     layer.check_reachable()
     assert not layer.has("things")
@@ -75,12 +77,22 @@ def test_a_layer_replaces_and_appends(spark, layer):
 @pytest.mark.parametrize("write", ["replace", "append"])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, layer, write):
     layer.replace("numbers", spark.range(3))
-    failing = spark.range(100, 200).select(F.when(F.col("id") < 199, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    failing = spark.range(100).withColumn("id", F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")))
     with pytest.raises(Exception, match="lost"):
         getattr(layer, write)("numbers", failing)
     assert values(layer.read("numbers"), "id", order="id") == [0, 1, 2]
 
 
+def test_tasks_that_die_midway_and_run_again_store_each_row_once(spark, layer):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    layer.append("numbers", spark.range(0, 50, numPartitions=2).mapInArrow(die_on_first_attempt, "id long"))
+    assert values(layer.read("numbers"), "id", order="id") == list(range(50))
+
+
 def test_replacing_a_table_disturbs_no_reader(spark, tmp_path):
     layer = ParquetLayer(spark, str(tmp_path))
     layer.replace("numbers", spark.range(3))
