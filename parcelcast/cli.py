@@ -30,6 +30,7 @@ from parcelcast.streaming.forecasts import CurrentRisk, ErrorMonitor
 from parcelcast.streaming.orders import stream_into_bronze, stream_predictions
 from parcelcast.streaming.runtime import arriving_csv
 from parcelcast.streaming.seller_delay import SellerDelay
+from parcelcast.warehouse.master import DELAY_RANGE
 
 BUDGETS = {"quick": QUICK_BUDGET, "full": Budget()}
 SHOWN_ROWS = 50
@@ -70,12 +71,22 @@ def _scorer(spark: SparkSession, options: Namespace) -> Scorer:
     return Scorer.of(model, silver_tables(_lake(spark, options).silver))
 
 
+def _budget(options: Namespace) -> Budget:
+    def given(*names: str) -> dict[str, object]:
+        return {name: getattr(options, name) for name in names if getattr(options, name) is not None}
+
+    budget = BUDGETS[options.train]
+    selection = replace(budget.selection, **given("most", "min_correlation"))
+    return replace(budget, selection=selection, **given("trials", "folds"))
+
+
 def load(spark: SparkSession, options: Namespace) -> None:
     """Load CSV exports through all layers, and show the size of every table."""
     lake, gold_stage = _lake(spark, options), build_gold
     if options.train:
         recent = read_csv(spark, options.recent, ORDERS) if options.recent else None
-        gold_stage = partial(build_gold_with_model, budget=BUDGETS[options.train], recent=recent)
+        gold_stage = partial(build_gold_with_model, budget=_budget(options), recent=recent)
+    gold_stage = partial(gold_stage, delay_range=options.delay_range)
     run_medallion(options.exports, lake, RunOutput(spark, options.output), options.skip, dict(options.file), gold_stage)
     _show(layer_counts(lake))
 
@@ -89,8 +100,8 @@ def sql(spark: SparkSession, options: Namespace) -> None:
 
 def merge(spark: SparkSession, options: Namespace) -> None:
     """Add the new orders of an export to the master table without rebuilding it."""
-    lake = _lake(spark, options)
-    inserted = merge_orders(lake, read_csv(spark, options.orders, ORDERS), silver_tables(lake.silver))
+    lake, export = _lake(spark, options), read_csv(spark, options.orders, ORDERS)
+    inserted = merge_orders(lake, export, silver_tables(lake.silver), options.delay_range)
     print(f"{inserted} orders were added to the master table")
 
 
@@ -102,8 +113,8 @@ def score(spark: SparkSession, options: Namespace) -> None:
 
 def backtest(spark: SparkSession, options: Namespace) -> None:
     """Measure a saved model on delivered orders that it has never seen."""
-    scorer = _scorer(spark, options)
-    _show(backtest_csv(scorer, options.orders, scorer.tables["orders"], RunOutput(spark, options.output)))
+    scorer, output = _scorer(spark, options), RunOutput(spark, options.output)
+    _show(backtest_csv(scorer, options.orders, scorer.tables["orders"], output, options.delay_range))
 
 
 def runs(spark: SparkSession, options: Namespace) -> None:
@@ -179,6 +190,10 @@ def _parser() -> ArgumentParser:
             arguments.add_argument("--gold-database", metavar="JDBC_URL", help="an SQL database that holds gold")
         if "state" in paths:
             arguments.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+        if run in (load, merge, backtest):
+            arguments.add_argument(
+                "--delay-range", type=int, nargs=2, default=DELAY_RANGE, metavar="DAYS", help="outliers lie beyond this"
+            )
         return arguments
 
     loading = command(load, "exports", "lake", "output")
@@ -187,6 +202,10 @@ def _parser() -> ArgumentParser:
         "--file", action="append", default=[], nargs=2, metavar=("TABLE", "NAME"), help="an export not named TABLE.csv"
     )
     loading.add_argument("--train", choices=BUDGETS, help="also compare, tune and train models, within this budget")
+    loading.add_argument("--trials", type=int, help="tuning trials instead of the budget's; 0 for an untuned model")
+    loading.add_argument("--folds", type=int, help="cross-validation folds instead of the budget's")
+    loading.add_argument("--features", type=int, dest="most", help="how many features to select at most")
+    loading.add_argument("--min-correlation", type=float, help="correlation that makes a feature a candidate")
     loading.add_argument("--recent", help="CSV export of later orders on which to backtest the trained model")
 
     command(sql, "lake").add_argument("statement")

@@ -29,9 +29,10 @@ def zip_coordinates(points: DataFrame) -> DataFrame:
 
 def with_shipping_distance(orders: DataFrame, coordinates: DataFrame) -> DataFrame:
     """Add the centres of the customer's and the seller's zip prefix and the distance, where both are known."""
+    centres = coordinates.select(PREFIX, LAT, LNG)
     for party in ("customer", "seller"):
         prefix = f"{party}_zip_code_prefix"
-        orders = lookup(orders, coordinates.toDF(prefix, f"{party}_lat", f"{party}_lng"), prefix)
+        orders = lookup(orders, centres.toDF(prefix, f"{party}_lat", f"{party}_lng"), prefix)
     return orders.withColumn(MEASURED_KM, finite(great_circle_km(*map(F.col, COORDINATES))))
 
 

@@ -11,14 +11,7 @@ from parcelcast.features.matrix import FEATURES
 from parcelcast.ml.encoding import Levels, fit_levels, indicators
 from parcelcast.ml.expansion import interactions, powers
 from parcelcast.ml.scaling import Scaling, fit_scaling, scaled
-from parcelcast.ml.selection import (
-    FOREST_TREES,
-    MOST_SELECTED,
-    score_and_select,
-    selected_features,
-    strongest_features,
-    varying_features,
-)
+from parcelcast.ml.selection import Selection, score_and_select, selected_features, strongest_features, varying_features
 from parcelcast.ml.target import TargetTransform
 from parcelcast.ml.vectors import input_vector
 from parcelcast.operators.reshape import Measures, measures_of
@@ -81,15 +74,14 @@ def scaled_recipe(rows: DataFrame) -> Recipe:
 
 def full_recipe(
     rows: DataFrame,
-    most_selected: int = MOST_SELECTED,
+    selection: Selection = Selection(),
     crossed: int = CROSSED_FEATURES,
     powered: int = POWERED_FEATURES,
-    forest_trees: int = FOREST_TREES,
 ) -> Recipe:
     """Encode, transform the target, drop near-constants, select, cross, power and scale."""
     encoded = encoded_recipe(rows)
     candidates = varying_features(rows, encoded.inputs)
-    selected = selected_features(score_and_select(rows, candidates, most_selected, forest_trees))
+    selected = selected_features(score_and_select(rows, candidates, selection))
     inputs = {name: candidates[name] for name in selected}
     to_cross = strongest_features(rows, inputs, crossed)
     inputs |= interactions(inputs, to_cross)

@@ -1,6 +1,7 @@
 """Scoring features against the delay, and choosing among them. Results have one row per feature."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,14 +16,21 @@ from parcelcast.operators.reshape import MEASURE, VALUE, Measures, constant_tabl
 from parcelcast.session import run_together
 
 MIN_DEVIATION = 0.01
-MIN_CORRELATION = 0.003
-MOST_SELECTED = 120
 INFORMATION_BINS = 10
 FOREST_TREES, FOREST_DEPTH = 50, 10
 # Every task holds split statistics of this size at once, and MLlib's default of 256 crowds an executor's heap.
 _FOREST_MEMORY_MB = 64
 
 
+@dataclass(frozen=True)
+class Selection:
+    """How many features to keep, the correlation that alone makes one a candidate, and the size of the forest."""
+
+    most: int = 120
+    min_correlation: float = 0.003
+    forest_trees: int = FOREST_TREES
+
+
 def feature_spread(rows: DataFrame, features: Measures, min_deviation: float = MIN_DEVIATION) -> DataFrame:
     """Each feature's sample standard deviation; it is `kept` unless that is known to be below the minimum."""
     spread = summarise_measures(long_form(rows, features), features, "feature", std_dev=F.stddev_samp(VALUE))
@@ -124,7 +132,7 @@ def forest_importances(
     return importance_table(rows.sparkSession, list(features), shares)
 
 
-def fuse_scores(scores: DataFrame, most: int = MOST_SELECTED, min_correlation: float = MIN_CORRELATION) -> DataFrame:
+def fuse_scores(scores: DataFrame, most: int, min_correlation: float) -> DataFrame:
     """Add `mean_rank` and `selected` to the three scores of each feature.
 
     A feature enters the pool if any one score speaks for it; the pool's best by mean rank are selected.
@@ -140,18 +148,17 @@ def fuse_scores(scores: DataFrame, most: int = MOST_SELECTED, min_correlation: f
     return placed.select(*scores.columns, "mean_rank", (F.col("in_pool") & (F.col("place") <= most)).alias("selected"))
 
 
-def score_and_select(
-    rows: DataFrame, features: Measures, most: int = MOST_SELECTED, forest_trees: int = FOREST_TREES
-) -> DataFrame:
+def score_and_select(rows: DataFrame, features: Measures, selection: Selection = Selection()) -> DataFrame:
     """Score features by correlation, mutual information and forest importance, nulls as 0, and select."""
     filled = {name: or_zero(value) for name, value in features.items()}
     linear, information, forest = run_together(
         rows.sparkSession,
         lambda: settle(correlations(rows, filled).select("feature", F.abs("correlation").alias("abs_correlation"))),
         lambda: settle(mutual_information(rows, features).select("feature", "mi_score")),
-        lambda: forest_importances(rows, features, forest_trees).select("feature", "importance"),
+        lambda: forest_importances(rows, features, selection.forest_trees).select("feature", "importance"),
     )
-    return settle(fuse_scores(linear.join(information, "feature").join(forest, "feature"), most))
+    scores = linear.join(information, "feature").join(forest, "feature")
+    return settle(fuse_scores(scores, selection.most, selection.min_correlation))
 
 
 def selected_features(scores: DataFrame) -> list[str]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelcast.columns import DELAY, ORDER_ID
+from parcelcast.features.geography import zip_coordinates
 from parcelcast.features.matrix import FEATURES, MODEL_TABLES, OWN_FEATURES, with_features
 from parcelcast.features.order_features import order_features
 from parcelcast.operators.distributions import approximate_percentiles, describe, distribution_shift
@@ -40,7 +41,8 @@ def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the features table that have nulls, ranked from the worst."""
     master = materialize(inputs.master(spark, data_dir, "customers", "order_items", "sellers"))
-    return null_counts(order_features(master, cleaned_exports(spark, data_dir, *MODEL_TABLES)))
+    tables = cleaned_exports(spark, data_dir, *MODEL_TABLES)
+    return null_counts(order_features(master, tables, zip_coordinates(tables["geolocation"])))
 
 
 def target_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from parcelcast.operators.reshape import first_per_key, one_per_key
 from parcelcast.warehouse.cleaning import Tables, parse_order_times
 
 # Delays in days, both inclusive, outside which an order is an outlier that models and KPIs leave out.
+DelayRange = tuple[int, int]
 DELAY_RANGE = (-3, 12)
 
 MASTER_COLUMNS = (
@@ -43,16 +44,16 @@ def order_delays(orders: DataFrame) -> DataFrame:
     return one_per_key(with_delay(orders), ORDER_ID)
 
 
-def is_typical(delay_range: tuple[int, int] = DELAY_RANGE) -> Column:
+def is_typical(delay_range: DelayRange = DELAY_RANGE) -> Column:
     return F.col(DELAY).between(*delay_range)
 
 
-def master_orders(orders: DataFrame, delay_range: tuple[int, int] = DELAY_RANGE) -> DataFrame:
+def master_orders(orders: DataFrame, delay_range: DelayRange = DELAY_RANGE) -> DataFrame:
     """The cleaned orders whose delay is known and no outlier."""
     return order_delays(orders).where(is_typical(delay_range))
 
 
-def holdout_orders(recent: DataFrame, earlier: DataFrame, delay_range: tuple[int, int] = DELAY_RANGE) -> DataFrame:
+def holdout_orders(recent: DataFrame, earlier: DataFrame, delay_range: DelayRange = DELAY_RANGE) -> DataFrame:
     """Raw recent orders that can test a model: of any status, unknown to `earlier`, and with a typical delay."""
     return unseen(master_orders(parse_order_times(recent), delay_range), earlier, ORDER_ID)
 
@@ -79,7 +80,7 @@ def narrowed_to(orders: DataFrame, tables: Tables) -> dict[str, DataFrame]:
     return {**tables, **narrowed, "orders": orders}
 
 
-def master_table(tables: Tables, delay_range: tuple[int, int] = DELAY_RANGE) -> DataFrame:
+def master_table(tables: Tables, delay_range: DelayRange = DELAY_RANGE) -> DataFrame:
     """The master orders with the columns that the given tables contribute."""
     detailed = with_order_details(master_orders(tables["orders"], delay_range), tables)
     return detailed.select(*(name for name in MASTER_COLUMNS if name in detailed.columns))

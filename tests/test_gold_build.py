@@ -7,6 +7,7 @@ import pytest
 from parcelcast import cli
 from parcelcast.columns import ABS_ERROR, DELAY, ERROR, PREDICTED
 from parcelcast.ml.boosting import Boosting
+from parcelcast.ml.selection import Selection
 from parcelcast.ml.tuning import SearchSpace
 from parcelcast.plans import gold
 from parcelcast.plans.modelling import Budget, try_backtest
@@ -20,7 +21,7 @@ from tests.marketplace import odd_marketplace, write_exports
 from tests.support import assert_same_rows, frame, only_file, read_report, run_sql
 
 TINY = Budget(
-    forest_trees=3,
+    selection=Selection(forest_trees=3),
     folds=2,
     compared_boosting=Boosting(tree_limit=3, max_depth=3),
     trials=2,
@@ -59,6 +60,7 @@ def test_the_master_table_keeps_its_values_and_gains_predictions(spark, odd_dir,
 def test_all_reports_are_written(work_dir, summary):
     lengths = {"model_comparison": 4, "tuning_trials": 2, "business_kpis_summary": 10, "sla_report": 23}
     lengths |= {"feature_importance": summary.n_features, "test_error_histogram": 50, "backtest_summary": 1}
+    lengths |= {"sla_violation_ranges": 6, "sla_deviation_histogram": 60, "sla_duration_box": 3}
     assert {name: len(read_report(work_dir / "output", name)) for name in lengths} == lengths
     assert float(read_report(work_dir / "output", "backtest_summary")[0]["r2"]) > 0.4
 

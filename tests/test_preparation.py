@@ -54,7 +54,8 @@ def test_only_the_nonlinear_scores_see_a_curve(spark):
     chance = np.random.default_rng(2)
     points = [(str(at), x, chance.random(), 1.0, round(x * x)) for at, x in enumerate(np.linspace(-3, 3, 600))]
     rows = table(spark, f"order_id string, curved double, noise double, constant double, {DELAY} long", *points)
-    scores = selection.score_and_select(rows, measures_of(["curved", "noise", "constant"]), most=1, forest_trees=5)
+    features = measures_of(["curved", "noise", "constant"])
+    scores = selection.score_and_select(rows, features, selection.Selection(most=1, forest_trees=5))
     constant, curved, noise = sorted(scores.collect())
     assert curved.abs_correlation < 1e-9 and curved.mi_score > 5 * noise.mi_score and curved.importance > 0.9
     assert constant[1:4] == (None, 0, 0)
@@ -64,7 +65,7 @@ def test_only_the_nonlinear_scores_see_a_curve(spark):
 def test_a_feature_that_no_score_speaks_for_is_never_selected(spark):
     rows = [("second", 0.002, 0.5, 0.3), ("informative", None, 0.9, 0.0), ("important", 0.001, 0.1, 0.7)]
     scores = table(spark, "feature string, abs_correlation double, mi_score double, importance double", *rows)
-    fused = by_key(selection.fuse_scores(scores, most=1), "feature")
+    fused = by_key(selection.fuse_scores(scores, most=1, min_correlation=0.003), "feature")
     assert {name: row[-2:] for name, row in fused.items()} == {
         "second": (2 / 3, False),
         "important": (1.0, True),
