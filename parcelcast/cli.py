@@ -25,8 +25,9 @@ from parcelcast.sources.exports import read_csv
 from parcelcast.sources.lake import Lake
 from parcelcast.sources.outputs import RunOutput
 from parcelcast.sources.schemas import FORECASTS, ORDERS
+from parcelcast.streaming.current_risk import CurrentRisk
 from parcelcast.streaming.daily_sla import DailySla
-from parcelcast.streaming.forecasts import CurrentRisk, ErrorMonitor
+from parcelcast.streaming.error_monitor import ErrorMonitor
 from parcelcast.streaming.orders import stream_into_bronze, stream_predictions
 from parcelcast.streaming.runtime import arriving_csv
 from parcelcast.streaming.seller_delay import SellerDelay

@@ -78,6 +78,10 @@ class ParquetLayer:
         newest_full = max((at for at, load in enumerate(committed) if load.kind == _FULL), default=0)
         return committed[newest_full:]
 
+    def has_reached(self, table: str, number: int) -> bool:
+        """Whether that load or a later one is committed. A stream numbers its loads by batch to spot a replay."""
+        return any(load.number >= number for load in self._committed(table))
+
     def superseded(self, table: str) -> list[str]:
         """The folders of replaced loads, which a retention job may remove once their readers have finished."""
         committed, current = self._committed(table), self.loads(table)
@@ -85,7 +89,7 @@ class ParquetLayer:
 
     def _committed(self, table: str) -> list[Load]:
         loads = []
-        for marker in files.glob(self.spark, f"{self.folder}/{table}/*/{_COMMIT_MARKER}"):
+        for marker in files.glob(self.spark, f"{self.folder}/{table}/[0-9]*-*-*/{_COMMIT_MARKER}"):
             path = marker.removesuffix(f"/{_COMMIT_MARKER}")
             number, kind, _ = path.rsplit("/", 1)[-1].split("-")
             loads.append(Load(int(number), kind, path))

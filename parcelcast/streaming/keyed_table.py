@@ -30,12 +30,14 @@ class KeyedTable:
     schema: str
     full_every: int = 20
 
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.folder}/checkpoint"
+
     def read(self) -> DataFrame:
         return self._newest(self._versions())
 
-    def maintain(
-        self, stream: DataFrame, summarise: Step, merge: Step, every: str | None = None, mode: str = "update"
-    ) -> StreamingQuery:
+    def maintain(self, stream: DataFrame, summarise: Step, merge: Step, every: str | None = None) -> StreamingQuery:
         """Keep the table current from a stream.
 
         `summarise` turns a batch into rows of the table. `merge` gets those together with the stored rows
@@ -45,18 +47,17 @@ class KeyedTable:
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             self.upsert(summarise(batch), batch_id, merge)
 
-        return start(stream, write_batch, f"{self.folder}/checkpoint", every, mode)
+        return start(stream, write_batch, self.checkpoint, every)
 
     def upsert(self, arrivals: DataFrame, batch_id: int, merge: Step) -> None:
         """Merge one batch's rows into the table, unless that batch is in it already."""
-        loads = self._layer.loads(_TABLE)
-        if loads and loads[-1].number >= batch_id:
+        if self._layer.has_reached(_TABLE, batch_id):
             return
         stored, batch = self._versions(), F.lit(batch_id).cast("long")
         with measured(arrivals):
             touched = self._newest(matching(stored, arrivals, *self.keys))
             changes = merge(touched.unionByName(arrivals)).withColumn(_BATCH, batch)
-            if len(loads) < self.full_every:
+            if len(self._layer.loads(_TABLE)) < self.full_every:
                 self._layer.append(_TABLE, changes, batch_id)
             else:
                 whole = self._newest(stored.unionByName(changes))

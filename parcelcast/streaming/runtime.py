@@ -43,7 +43,7 @@ def arriving_csv(
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it. Needs the update output mode.
+    """Each distinct row of a stream once, in the batch that first brings it.
 
     `dropDuplicates` would send all copies of a row to one task; an aggregate merges them before the shuffle.
     """
@@ -80,9 +80,7 @@ def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[No
                 spark.conf.set(name, value)
 
 
-def start(
-    stream: DataFrame, write_batch: BatchWriter, checkpoint: str, every: str | None = None, mode: str = "update"
-) -> StreamingQuery:
+def start(stream: DataFrame, write_batch: BatchWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Start a query that hands each non-empty batch to `write_batch`, the last one possibly again after a stop.
 
     With `every`, such as '5 minutes', the query keeps running. Without, it ends once it has caught up.
@@ -98,7 +96,7 @@ def start(
             if row_count:
                 write_batch(batch, batch_id)
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(run_batch).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode("update").foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     state_settings = {name: spark.conf.get(name, ours) for name, ours in _STATE_SETTINGS.items()}
     # A query copies the session's settings as it starts, so ours need not outlast this call.
