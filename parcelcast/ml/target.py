@@ -26,7 +26,10 @@ class TargetTransform:
         return cls("log1p_shift", 1.0 - lowest) if lowest < 0 else cls("log1p")
 
     def apply(self, days: Column) -> Column:
-        return days.cast("double") if self.kind == "none" else F.log1p(days + self.shift)
+        if self.kind == "none":
+            return days.cast("double")
+        # A held-out order can be earlier than any fitted one, and would then have no logarithm.
+        return F.when(days < -self.shift, 0.0).otherwise(F.log1p(days + self.shift))
 
     def invert(self, target: Column) -> Column:
         return target if self.kind == "none" else F.expm1(target) - self.shift

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from parcelcast.columns import APPROVED, DELIVERED, PURCHASED
 from parcelcast.functions.numeric import or_zero
 from parcelcast.functions.times import days_between
+from parcelcast.scratch import materialize
 
 # 2^14 registers estimate a distinct count with a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -29,17 +30,15 @@ def monthly_distinct_counts(master: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _SKETCH_BITS)
 
     month = F.substring(F.col(PURCHASED).cast("date").cast("string"), 1, 7)
-    months = master.groupBy(month.alias("period")).agg(
-        F.count("*").alias("order_count"), *(sketch(column).alias(name) for name, column in _COUNTED.items())
-    )
+    sketches = [sketch(column).alias(name) for name, column in _COUNTED.items()]
+    months = materialize(master.groupBy(month.alias("period")).agg(F.count("*").alias("order_count"), *sketches))
     overall = months.agg(
         F.lit("all").alias("period"),
         or_zero(F.sum("order_count")).alias("order_count"),
         *(F.hll_union_agg(name).alias(name) for name in _COUNTED),
     )
-    # Exploding drops the undated orders' row without a filter, which would make Spark aggregate the orders twice.
-    dated = months.withColumn("period", F.explode(F.array_compact(F.array("period"))))
-    return dated.unionByName(overall).withColumns({name: F.hll_sketch_estimate(name) for name in _COUNTED})
+    periods = months.dropna(subset="period").unionByName(overall)
+    return periods.withColumns({name: F.hll_sketch_estimate(name) for name in _COUNTED})
 
 
 def route_delivery_times(master: DataFrame) -> DataFrame:

@@ -20,7 +20,12 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_ADAPTIVE = "spark.sql.adaptive.enabled"
+# A stateful query runs without adaptive execution. The work within a batch needs it to split hot join keys,
+# and to write a small batch as few files even where it is cached.
+_BATCH_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 _starting = threading.Lock()
 
 Step = Callable[[DataFrame], DataFrame]
@@ -86,16 +91,14 @@ def start(stream: DataFrame, write_batch: BatchWriter, checkpoint: str, every: s
     With `every`, such as '5 minutes', the query keeps running. Without, it ends once it has caught up.
     The checkpoint folder must be on shared storage. State settings that the session makes itself are kept.
     """
-    spark = stream.sparkSession
-    # A stateful query runs without adaptive execution, but the joins within a batch need it to split hot keys.
-    batch_settings = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         # Even a batch that is already stored must be computed in full, or the stream's state would not advance.
-        with _configured(batch.sparkSession, batch_settings), measured(batch) as row_count:
+        with _configured(batch.sparkSession, _BATCH_SETTINGS), measured(batch) as row_count:
             if row_count:
                 write_batch(batch, batch_id)
 
+    spark = stream.sparkSession
     writer = stream.writeStream.outputMode("update").foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     state_settings = {name: spark.conf.get(name, ours) for name, ours in _STATE_SETTINGS.items()}

@@ -50,6 +50,11 @@ def test_the_target_transform_can_be_inverted(spark, delays, expected):
     assert values(back, "back", order=DELAY) == pytest.approx(delays)
 
 
+def test_an_order_earlier_than_any_fitted_one_still_has_a_target(spark):
+    target = TargetTransform("log1p_shift", 4.0).apply(F.lit(-20))
+    assert spark.range(1).select(target).first()[0] == 0
+
+
 def test_only_the_nonlinear_scores_see_a_curve(spark):
     chance = np.random.default_rng(2)
     points = [(str(at), x, chance.random(), 1.0, round(x * x)) for at, x in enumerate(np.linspace(-3, 3, 600))]
