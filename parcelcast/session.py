@@ -7,14 +7,13 @@ from functools import partial
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SESSION_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+RUNTIME_SETTINGS = {
     # Split a hot join key even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM only interprets longer methods, which makes stages over hundreds of features five times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+STARTUP_SETTINGS = {
     # Recording the Python call site of every expression dominates the planning of wide feature tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs here repeat the same few hundred generated classes; let every query share their compiled form.
@@ -25,10 +24,17 @@ SESSION_SETTINGS = {
 }
 
 
+def tune(spark: SparkSession) -> SparkSession:
+    """Give a running session the settings that suit these jobs, unless it has made them itself."""
+    for name, value in RUNTIME_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's preferred settings; without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("parcelcast").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("parcelcast").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
 
 
 def run_together(spark: SparkSession, *tasks: Callable[[], object], at_once: int = 9) -> list:

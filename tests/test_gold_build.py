@@ -16,7 +16,6 @@ from parcelcast.queries.definitions import sql_definition
 from parcelcast.sources.exports import read_export, write_csv
 from parcelcast.sources.lake import Lake
 from parcelcast.sources.outputs import RunOutput
-from parcelcast.streaming.orders import PREDICTIONS
 from tests.marketplace import odd_marketplace, write_exports
 from tests.support import assert_same_rows, frame, only_file, read_report, run_sql
 
@@ -97,7 +96,7 @@ def test_streams_of_csv_exports_fill_the_lake(spark, work_dir, places, tmp_path)
     cli.main(["stream-bronze", f"--state={tmp_path}/bronze", places["inbox"], places["lake"]])
     cli.main(["stream-scores", f"--state={tmp_path}/scores", places["inbox"], places["lake"], places["output"]])
     lake, recent = Lake.at(spark, str(work_dir)), set(map(tuple, odd_marketplace()["recent_orders"]))
-    assert lake.gold.read(PREDICTIONS).count() == len(recent)
+    assert lake.gold.read(gold.PREDICTIONS).count() == len(recent)
     assert lake.bronze.read("orders").count() == sum(order[2] == "delivered" and None not in order for order in recent)
 
 

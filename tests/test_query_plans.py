@@ -10,7 +10,7 @@ from parcelcast import scratch
 from parcelcast.operators import reshape
 from parcelcast.operators.joins import lookup, matching, unseen
 from parcelcast.queries import reports
-from parcelcast.session import run_together
+from parcelcast.session import run_together, tune
 
 
 def executed_plan(rows: DataFrame) -> str:
@@ -58,3 +58,9 @@ def test_parallel_work_keeps_its_order_and_its_failures(spark):
     assert run_together(spark, spark.range(7).count, lambda: 1) == [7, 1]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, spark.range(7).count, lambda: 1 / 0)
+
+
+def test_tuning_keeps_what_the_session_has_set(spark, configure):
+    configure({"spark.sql.codegen.hugeMethodLimit": 12345})
+    assert tune(spark).conf.get("spark.sql.codegen.hugeMethodLimit") == "12345"
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
