@@ -44,11 +44,16 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file; an existing one is never overwritten."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a small file and return its full address; an existing one is never overwritten."""
     system, location = _locate(spark, path)
     with closing(system.create(location, False)) as stream:
-        stream.write(bytearray(text, "utf-8"))
+        stream.write(bytearray(content))
+    return system.makeQualified(location).toString()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode("utf-8"))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
