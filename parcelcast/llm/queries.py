@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelcast.llm.decontamination import contamination_report
+from parcelcast.llm.nearest import quantised, top_inner_products
+from parcelcast.llm.packing import pack_documents
 from parcelcast.llm.repeats import cut_repeats
+from parcelcast.llm.simhash import near_duplicate_groups
+from parcelcast.llm.token_counts import with_token_counts
+
+QUERY_EVERY = 100
+TOKEN_LIMIT = 512
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -19,3 +27,31 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def exact_top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 100, the ten others with the highest integer inner product."""
+    vectors = quantised(read_table(spark, data_dir, "embeddings"))
+    return top_inner_products(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every tokenised document in training sequences of 2,048 tokens."""
+    return pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes and BPE tokens of every document, and whether it has over 512 tokens."""
+    counted = with_token_counts(read_table(spark, data_dir, "documents"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds a benchmark item, verbatim or with other numbers, names and units."""
+    return contamination_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint, and the smallest id in its group of near duplicates."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
