@@ -4,12 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelcast.llm.decontamination import contamination_report
+from parcelcast.llm.documents import in_fold
+from parcelcast.llm.extraction import train_field_on_markup, with_main_text
+from parcelcast.llm.hidden_markov import score_texts, train_language_model
 from parcelcast.llm.nearest import quantised, top_inner_products
 from parcelcast.llm.packing import pack_documents
+from parcelcast.llm.quality import score_quality, train_quality
 from parcelcast.llm.repeats import cut_repeats
 from parcelcast.llm.simhash import near_duplicate_groups
 from parcelcast.llm.token_counts import with_token_counts
+from parcelcast.llm.toxicity import TOXIC_FROM, ToxicityModel, train_toxicity, with_toxicity
 
+CLASSIFIER_HOLDOUT = 0
+LANGUAGE_MODEL_HOLDOUT = 1
 QUERY_EVERY = 100
 TOKEN_LIMIT = 512
 
@@ -18,6 +25,15 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~in_fold(CLASSIFIER_HOLDOUT))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that the folder's documents and labels give, without the held-out fifth."""
+    return train_toxicity(read_table(spark, data_dir, "documents"), _training_labels(spark, data_dir))
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how much of it repeats 50-byte strings of earlier documents, and a digest of the rest."""
     return cut_repeats(read_table(spark, data_dir, "documents")).select(
@@ -35,11 +51,35 @@ def exact_top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, and whether its label was held out of training."""
+    scored = with_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", in_fold(CLASSIFIER_HOLDOUT).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a unigram and a hidden Markov model of four fifths of the corpus."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(LANGUAGE_MODEL_HOLDOUT)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.alphabet.tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every tokenised document in training sequences of 2,048 tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"))
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by a field trained on pages that mark their own article."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = with_main_text(pages, train_field_on_markup(pages))
+    return extracted.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and BPE tokens of every document, and whether it has over 512 tokens."""
     counted = with_token_counts(read_table(spark, data_dir, "documents"))
@@ -51,6 +91,12 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of good quality. Its source is its host, and its language its section there."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_quality(docs, train_quality(docs, _training_labels(spark, data_dir)), F.col("source"), F.col("lang"))
+
+
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint, and the smallest id in its group of near duplicates."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
