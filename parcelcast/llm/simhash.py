@@ -89,17 +89,17 @@ def _copies_at_anchors(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 def _seated(copies: DataFrame, homes_per_cell: int) -> DataFrame:
     """Copies sorted by `seat`: twice the number of their cell, plus one for a visitor.
 
-    An anchor is one cell, unless it is home to too many. Then these are dealt over several, and visitors go to each.
+    An anchor is one cell, unless it is home to too many. Then each has its home in one of several, and visits all.
     """
     at_home = F.col("visiting") == 0
     crowded = copies.where(at_home).groupBy("anchor").agg(F.ceil(F.count("*") / homes_per_cell).alias("cells"))
     cells = F.coalesce("cells", F.lit(1))
-    parts = F.when(at_home, F.array(F.pmod(F.xxhash64("fingerprint"), cells))).otherwise(F.sequence(F.lit(0), cells - 1))
+    hosting = at_home & (F.col("part") == F.pmod(F.xxhash64("fingerprint"), cells))
     cell = F.shiftleft("part", _HALF_BITS + 1) + F.col("anchor")
     return (
         copies.join(materialize(crowded.where(F.col("cells") > 1)), "anchor", "left")
-        .withColumn("part", F.explode(parts))
-        .select((2 * cell + F.col("visiting")).alias("seat"), "fingerprint")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), cells - 1)))
+        .select((2 * cell + (~hosting).cast("int")).alias("seat"), "fingerprint")
         .repartition(F.shiftright("seat", 1))
         .sortWithinPartitions("seat")
     )
