@@ -45,6 +45,8 @@ _QUALIFIERS = frozenset("category has no tag with without".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _REMEMBERED_ANCESTORS = 6
+# Eight digits are already beyond Unicode, and Python refuses to read thousands.
+_LONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 
 class Place(NamedTuple):
@@ -138,6 +140,10 @@ class _BlockCutter(HTMLParser):
         self._depths.setdefault(tag, []).append(len(self._open))
         self._open.append((tag, _inside(self._open[-1][1], tag, _role_words(names), hidden)))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers read `<![...>` as a comment, where the base class raises an error for most forms."""
+        return self.parse_bogus_comment(i)
+
     def handle_endtag(self, tag: str) -> None:
         self._close_from(self._depth_of(tag))
 
@@ -154,7 +160,7 @@ def page_blocks(html: str) -> list[Block]:
     Character references are decoded, and white space, including `<br>`, becomes single spaces.
     """
     cutter = _BlockCutter()
-    cutter.feed(html)
+    cutter.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     cutter.close()
     cutter.end_block()
     return cutter.blocks
