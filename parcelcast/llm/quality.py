@@ -107,7 +107,7 @@ def _prior_strength(groups: DataFrame) -> float:
 
     `groups` has `n` and `good`, and the same of its parent. Scatter beyond the binomial is real difference.
     """
-    rate, freedom = F.col("parent_good") / F.col("parent_n"), 1 - F.col("n") / F.col("parent_n")
+    rate, freedom = F.try_divide("parent_good", "parent_n"), 1 - F.try_divide("n", "parent_n")
     binomial = rate * (1 - rate) * freedom
     excess = (F.col("good") - F.col("n") * rate) ** 2 / F.col("n") - binomial
     correlation = groups.agg(F.try_divide(F.sum(excess), F.sum((F.col("n") - 1) * binomial))).first()[0] or 0.0
