@@ -51,55 +51,66 @@ def transform(symbols: np.ndarray, shard_sizes: np.ndarray) -> np.ndarray:
 
 
 class Shards:
-    """The transforms of several shards, laid end to end. A row is one suffix of one shard."""
+    """The transforms of several shards, laid end to end. A row is one suffix of one shard.
 
-    def __init__(self, preceding: np.ndarray, shard_sizes: np.ndarray):
-        self.preceding = preceding
+    `places` is the suffix array: where each row's suffix starts in `symbols`, the strings with their end marks.
+    """
+
+    def __init__(self, preceding: np.ndarray, shard_sizes: np.ndarray, string_sizes: np.ndarray):
+        self._preceding = preceding
         _, origin = _stable_sort(owners_of(shard_sizes) << 8 | preceding)
         # The last-to-first mapping: from each row to that of the suffix one symbol longer.
-        self.longer = np.empty(len(preceding), np.intp)
-        self.longer[origin] = np.arange(len(preceding))
-        self.end_rows = self.longer[preceding == END]
-
-    def merge(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """All rows in the order of their first `depth` symbols, and how many of these each shares with the one before.
-
-        No suffixes are compared. Each pass deals the interleave out by preceding symbol, which orders it by one more
-        symbol. Neighbours stay in one interval as long as they come from one interval, so the pass that parts them
-        gives their common prefix.
-        """
-        count, strings = len(self.preceding), len(self.end_rows)
-        same_symbol = ~changes(np.sort(self.preceding, kind="stable"))
-        same_symbol[:strings] = False
-        interleave, interval = np.arange(count), np.zeros(count, np.int32)
-        together, common = same_symbol.copy(), np.zeros(count, np.min_scalar_type(depth))
-        for _ in range(depth):
-            origin = np.argsort(self.preceding.take(interleave), kind="stable")
-            interleave = self.longer.take(interleave.take(origin))
-            interleave[:strings] = self.end_rows
-            source = interval.take(origin)
-            np.equal(source[1:], source[:-1], out=together[1:])
-            together &= same_symbol
-            common += together
-            np.cumsum(~together, dtype=np.int32, out=interval)
-        return interleave, common
-
-    def places(self, string_sizes: np.ndarray) -> np.ndarray:
-        """The suffix array: where each row's suffix starts among the strings, whose sizes count their end marks."""
+        self._longer = np.empty(len(preceding), np.intp)
+        self._longer[origin] = np.arange(len(preceding))
+        self.places = self._walk_back(string_sizes)
+        self.symbols = np.empty_like(preceding)
+        self.symbols[self.places - 1] = preceding
+
+    def _walk_back(self, string_sizes: np.ndarray) -> np.ndarray:
+        """Follow all strings at once from their end marks to their first symbols, noting each row's place."""
         longest_first = np.argsort(-string_sizes, kind="stable")
-        rows, last = self.end_rows[longest_first], bounds_of(string_sizes)[1:][longest_first] - 1
+        rows = self._longer[self._preceding == END][longest_first]
+        last = bounds_of(string_sizes)[1:][longest_first] - 1
         still_open = len(string_sizes) - np.cumsum(np.bincount(string_sizes))[:-1]
         visited = []
         for strings in still_open.tolist():
             visited.append(rows[:strings])
-            rows = self.longer[visited[-1]]
+            rows = self._longer[visited[-1]]
         steps = owners_of(still_open)
-        places = np.empty(len(self.preceding), np.intp)
+        places = np.empty(len(self._preceding), np.intp)
         places[np.concatenate(visited)] = last[np.arange(len(steps)) - bounds_of(still_open)[steps]] - steps
         return places
 
-    def symbols(self, places: np.ndarray) -> np.ndarray:
-        """The strings themselves, with their end marks."""
-        symbols = np.empty_like(self.preceding)
-        symbols[places - 1] = self.preceding
-        return symbols
+    def _step(self, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For a pass over one or two symbols: each row's key, its next row, and where sorted keys go on unchanged."""
+        keys, longer = self._preceding, self._longer
+        if stride == 2:
+            keys, longer = keys[longer].astype(np.uint16) << 8 | keys, longer[longer]
+        in_order = np.sort(keys, kind="stable")
+        within_string = (in_order & 0xFF != END) & (in_order >> 8 * (stride - 1) != END)
+        return keys, longer, within_string & ~changes(in_order)
+
+    def merge(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all suffixes in the order of their first `depth` symbols, and their common prefixes.
+
+        No suffixes are compared to order them. Each pass deals the interleave out by the two preceding symbols, which
+        orders it by two symbols more. Neighbours stay in one interval as long as they come from one interval, so the
+        pass that parts a suffix from the one before it gives their common prefix, up to a last look at one symbol.
+        """
+        count = len(self._preceding)
+        interleave, interval = np.arange(count), np.zeros(count, np.int32)
+        together, common = np.zeros(count, bool), np.zeros(count, np.min_scalar_type(depth))
+        for stride, passes in ((2, depth // 2), (1, depth % 2)):
+            keys, longer, same_key = self._step(stride)
+            for _ in range(passes):
+                origin = np.argsort(keys.take(interleave), kind="stable")
+                interleave, source = longer.take(interleave.take(origin)), interval.take(origin)
+                np.equal(source[1:], source[:-1], out=together[1:])
+                together &= same_key
+                common += stride * together.view(np.uint8)
+                np.cumsum(~together, dtype=np.int32, out=interval)
+
+        suffixes = self.places[interleave]
+        following, neighbours = self.symbols[suffixes[1:] + common[1:]], self.symbols[suffixes[:-1] + common[1:]]
+        common[1:] += (following == neighbours) & (following != END) & (common[1:] < depth)
+        return suffixes, common

@@ -215,18 +215,17 @@ class _Search:
     def findings(self, shards: pa.Table) -> pa.Table:
         """A group's repeated spans, and the windows that it cannot settle alone: the first ones of salted passages."""
         passages = unpack(shards["passages"], _PASSAGE)[0]
-        merged = bwt.Shards(*unpack(shards["preceding"], np.uint8))
-        interleave, common = merged.merge(self.window)
-        places, passage_of = merged.places(passages["size"]), owners_of(passages["size"])
-        suffixes, intervals = places[interleave], run_bounds(common < self.window)
+        merged = bwt.Shards(*unpack(shards["preceding"], np.uint8), passages["size"])
+        suffixes, common = merged.merge(self.window)
+        intervals, passage_of = run_bounds(common < self.window), owners_of(passages["size"])
         ranks = np.repeat(passages["rank"], passages["size"])[suffixes]
-        repeated = np.empty(len(places), bool)
+        repeated = np.empty(len(suffixes), bool)
         repeated[suffixes] = ranks > np.repeat(np.minimum.reduceat(ranks, intervals[:-1]), np.diff(intervals))
 
         bounds, salted = bounds_of(passages["size"]), passages["salted"]
         unsettled = ranges(bounds[:-1][salted], passages["size"][salted] - self.window)
         unsettled = unsettled[~repeated[unsettled]]
-        windows = np.lib.stride_tricks.sliding_window_view(merged.symbols(places), self.window)[unsettled]
+        windows = np.lib.stride_tricks.sliding_window_view(merged.symbols, self.window)[unsettled]
         windows = pack(windows.ravel(), np.arange(len(unsettled) + 1) * self.window)
 
         first, beyond = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
