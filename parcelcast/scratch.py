@@ -3,6 +3,7 @@
 import tempfile
 import threading
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,8 @@ from parcelcast.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _roots: dict[tuple[str, str], str] = {}
-_roots_lock = threading.Lock()
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_lock = threading.Lock()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -19,19 +21,19 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    if folder := spark.conf.get(CHECKPOINT_SETTING, None):
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names, by setting or by `setCheckpointDir`. Only a local session may name none."""
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():
         return folder
     if is_local(spark):
         return tempfile.gettempdir()
-    if folder := spark.sparkContext.getCheckpointDir():
-        return folder
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
 def _application_root(spark: SparkSession) -> str:
-    context, shared = spark.sparkContext, _shared_folder(spark)
-    with _roots_lock:
+    context = spark.sparkContext
+    with _lock:
+        shared = shared_folder(spark)
         if (context.applicationId, shared) not in _roots:
             root = files.make_temporary_folder(spark, shared, f"parcelcast-{uuid4().hex}")
             if context.getCheckpointDir() is None:
@@ -45,6 +47,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_root(spark)}/{label}-{uuid4().hex}"
 
 
+def _owning(stored: DataFrame, folder: str) -> DataFrame:
+    with _lock:
+        _folders[stored] = folder
+    return stored
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage.
 
@@ -54,10 +62,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _owning(spark.read.schema(rows.schema).parquet(path), path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but keeping the partitions and the order of rows within them."""
     _application_root(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    return _owning(stored, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that `materialize` or `checkpoint` returned, once nothing will read them again.
+
+    Any other table is left alone, so only folders that this module made itself are ever removed.
+    """
+    for table in tables:
+        with _lock:
+            folder = _folders.pop(table, None)
+        if folder:
+            files.remove_own_folder(table.sparkSession, folder)

@@ -32,12 +32,35 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     return path
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself created in this application."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted full paths that match a pattern."""
     system, location = _locate(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries, from one listing; none if it does not exist."""
+    system, location = _locate(spark, folder)
+    return [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
+
+
+def size(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file, unless it exists, and tell whether this call created it."""
+    system, location = _locate(spark, path)
+    return system.createNewFile(location)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     system, location = _locate(spark, source)
     if not system.rename(location, _locate(spark, target)[1]):
