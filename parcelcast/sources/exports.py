@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from parcelcast.operators.reshape import require_columns
+from parcelcast.sources.csv_records import read_records
 from parcelcast.sources.schemas import EXPORT_SCHEMAS, INTEGER, NUMBER
 
 # Field values that mean "missing" in a CSV export, besides the empty field.
@@ -18,8 +19,9 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Fields may hold line breaks, so each file is read by one task. Every file's header is checked.
-CSV_READING = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False}
+# What inference takes for a number. Longer runs of digits are identifiers that a double would confuse.
+_INTEGER = r"\A[+-]?[0-9]+\z"
+_NUMBER = r"\A[+-]?([0-9]{1,15}|([0-9]+\.[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,2})?|[0-9]+[eE][+-][0-9]{1,2})\z"
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -57,8 +59,8 @@ def from_csv_text(text: DataFrame, schema: StructType, what: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A headed CSV file, or a folder of them. Columns are matched by name, and a missing one is an error."""
-    return from_csv_text(spark.read.csv(path, **CSV_READING), schema, path)
+    """A headed CSV file, or a folder of them. Columns match by name; a missing one or a ragged record is an error."""
+    return from_csv_text(read_records(spark, path).as_text(), schema, path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -66,11 +68,12 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
     Spark's own inference knows a single missing-value marker, so one `NA` would turn a numeric column into text.
     """
-    text = spark.read.csv(path, **CSV_READING)
+    text = read_records(spark, path).as_text()
     values = list(map(_unless_missing, text.columns))
 
     def narrowest_type(value: Column) -> Column:
-        fitting = [F.when(F.count(value.try_cast(kind)) == F.count(value), kind) for kind in ("long", "double")]
+        fits = {"long": value.rlike(_INTEGER) & value.try_cast("long").isNotNull(), "double": value.rlike(_NUMBER)}
+        fitting = [F.when(F.count_if(fit) == F.count(value), kind) for kind, fit in fits.items()]
         return F.coalesce(*fitting, F.lit("string"))
 
     kinds = text.agg(*map(narrowest_type, values)).first()

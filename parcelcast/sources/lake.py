@@ -1,5 +1,8 @@
 """The layers of the lake: sets of tables that are replaced or appended to."""
 
+import math
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 from uuid import uuid4
@@ -9,8 +12,18 @@ from pyspark.sql.types import StructType
 
 from parcelcast.sources import files
 
+MERGE_FROM = 8
+# Parquet keeps the range of every page, so with small pages a lookup in a table in key order reads little else.
+SMALL_PAGES = {"parquet.page.row.count.limit": 2000}
+
 _COMMIT_MARKER = "_SUCCESS"
-_FULL, _ADDED = "full", "added"
+_FULL, _ADDED, _MERGED = "full", "added", "since"
+_LOAD_NAME = re.compile(rf"(\d+)-({_FULL}|{_ADDED}|{_MERGED}\d+)-\w+")
+
+
+def clustered(rows: DataFrame, key: str) -> DataFrame:
+    """The rows in key order across all their files."""
+    return rows.repartitionByRange(key).sortWithinPartitions(key)
 
 
 class Layer(Protocol):
@@ -33,6 +46,9 @@ class Layer(Protocol):
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table, and return just them as stored."""
 
+    def compact(self, table: str, key: str) -> None:
+        """Keep a table that takes many small appends quick to open and to search by `key`."""
+
 
 class Load(NamedTuple):
     """One committed write to a table."""
@@ -41,14 +57,20 @@ class Load(NamedTuple):
     kind: str
     path: str
 
+    @property
+    def since(self) -> int:
+        """The number of the first load that this one stands for."""
+        return {_FULL: -1, _ADDED: self.number}[self.kind] if self.kind.isalpha() else int(self.kind.removeprefix(_MERGED))
+
 
 @dataclass(frozen=True)
 class ParquetLayer:
     """A folder of tables.
 
     Every write goes to a numbered subfolder and counts only once Spark has committed it. A table is its newest
-    full load plus the later appends. So a job that stops midway leaves the table as it was and can simply be
-    run again, and nothing is ever deleted under a reader. A table takes one writer at a time.
+    full load plus the later appends, of which a merged load stands for several. So a job that stops midway leaves
+    the table as it was and can simply be run again, and nothing is ever deleted under a reader. A table takes one
+    writer at a time.
     """
 
     spark: SparkSession
@@ -58,7 +80,7 @@ class ParquetLayer:
         files.make_folder(self.spark, self.folder)
 
     def has(self, table: str) -> bool:
-        return bool(self._committed(table))
+        return self._newest_number(table) is not None
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         paths = [load.path for load in self.loads(table)]
@@ -72,35 +94,62 @@ class ParquetLayer:
     def append(self, table: str, rows: DataFrame, number: int | None = None) -> DataFrame:
         return self._write(table, rows, _ADDED, number)
 
+    def compact(
+        self, table: str, key: str, thin: Callable[[DataFrame], DataFrame] | None = None, merge_from: int = MERGE_FROM
+    ) -> None:
+        """Merge the newest loads into one in key order, once there are `merge_from` of them; `thin` may drop rows.
+
+        A load takes part only when the newer ones together are as large. So a row is rewritten a logarithmic number
+        of times, and a small append never causes a large rewrite.
+        """
+        loads = self.loads(table)
+        if len(loads) < merge_from:
+            return
+        sizes = [files.size(self.spark, load.path) for load in loads]
+        due = next((loads[at:] for at in range(len(loads)) if sizes[at] <= sum(sizes[at + 1 :])), [])
+        if len(due) >= merge_from:
+            rows = self.spark.read.parquet(*(load.path for load in due), mergeSchema=True)
+            kind = _FULL if due[0].kind == _FULL else f"{_MERGED}{due[0].since}"
+            self._write(table, clustered(thin(rows) if thin else rows, key), kind, due[-1].number)
+
     def loads(self, table: str) -> list[Load]:
         """The loads that make up the table, oldest first."""
-        committed = self._committed(table)
-        newest_full = max((at for at, load in enumerate(committed) if load.kind == _FULL), default=0)
-        return committed[newest_full:]
+        return list(self._current_newest_first(table))[::-1]
 
     def has_reached(self, table: str, number: int) -> bool:
         """Whether that load or a later one is committed. A stream numbers its loads by batch to spot a replay."""
-        return any(load.number >= number for load in self._committed(table))
+        newest = self._newest_number(table)
+        return newest is not None and newest >= number
 
     def superseded(self, table: str) -> list[str]:
-        """The folders of replaced loads, which a retention job may remove once their readers have finished."""
-        committed, current = self._committed(table), self.loads(table)
+        """The folders of replaced and merged loads, which a retention job may remove once their readers have finished."""
+        committed = sorted(filter(self._is_committed, self._begun(table)))
+        current = self.loads(table)
         return [load.path for load in committed if load not in current]
 
-    def _committed(self, table: str) -> list[Load]:
-        loads = []
-        for marker in files.glob(self.spark, f"{self.folder}/{table}/[0-9]*-*-*/{_COMMIT_MARKER}"):
-            path = marker.removesuffix(f"/{_COMMIT_MARKER}")
-            number, kind, _ = path.rsplit("/", 1)[-1].split("-")
-            loads.append(Load(int(number), kind, path))
-        return loads
+    def _begun(self, table: str) -> list[Load]:
+        names = filter(None, map(_LOAD_NAME.fullmatch, files.names_in(self.spark, f"{self.folder}/{table}")))
+        return [Load(int(name[1]), name[2], f"{self.folder}/{table}/{name[0]}") for name in names]
+
+    def _is_committed(self, load: Load) -> bool:
+        return files.exists(self.spark, f"{load.path}/{_COMMIT_MARKER}")
+
+    def _current_newest_first(self, table: str) -> Iterator[Load]:
+        covered_from = math.inf
+        for load in sorted(self._begun(table), key=lambda load: (-load.number, load.since)):
+            if load.number < covered_from and self._is_committed(load):
+                covered_from = load.since
+                yield load
+
+    def _newest_number(self, table: str) -> int | None:
+        return next((load.number for load in self._current_newest_first(table)), None)
 
     def _write(self, table: str, rows: DataFrame, kind: str, number: int | None) -> DataFrame:
         if number is None:
-            number = max((load.number for load in self._committed(table)), default=0) + 1
+            number = (self._newest_number(table) or 0) + 1
         path = f"{self.folder}/{table}/{number:010d}-{kind}-{uuid4().hex}"
         # Some clusters switch the commit marker off.
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        rows.write.options(**SMALL_PAGES).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 

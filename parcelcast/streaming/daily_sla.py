@@ -8,10 +8,10 @@ from parcelcast.columns import APPROVED, DELIVERED, ESTIMATED, ORDER_ID
 from parcelcast.features.geography import UNKNOWN_STATE
 from parcelcast.functions.numeric import percent
 from parcelcast.functions.times import days_between
-from parcelcast.operators.joins import lookup, matching
+from parcelcast.operators.joins import lookup
 from parcelcast.operators.reshape import one_per_key
-from parcelcast.scratch import materialize
 from parcelcast.streaming.keyed_table import KeyedTable
+from parcelcast.streaming.lookups import fetch, stored_by
 from parcelcast.streaming.runtime import first_sightings
 from parcelcast.warehouse.cleaning import clean_orders
 
@@ -37,7 +37,7 @@ class DailySla:
 
     def start(self, orders: DataFrame, customers: DataFrame, every: str | None = None) -> StreamingQuery:
         """Count each cleaned order of a raw stream once. `customers` is read as it is at the start."""
-        states = materialize(one_per_key(customers, "customer_id").select("customer_id", "customer_state"))
+        states = stored_by(one_per_key(customers, "customer_id").select("customer_id", "customer_state"), "customer_id")
         completed = (
             clean_orders(orders)
             .dropna(subset=[APPROVED, DELIVERED, ESTIMATED])
@@ -50,7 +50,7 @@ class DailySla:
         )
 
         def count_days(batch: DataFrame) -> DataFrame:
-            buyers = matching(states, batch, "customer_id")
+            buyers = fetch(states, batch, "customer_id")
             placed = lookup(batch, buyers, "customer_id").fillna({"customer_state": UNKNOWN_STATE})
             return placed.groupBy(*_KEYS).agg(
                 F.count("*").alias("completed_count"),

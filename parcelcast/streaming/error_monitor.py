@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from parcelcast.columns import DELAY, DELIVERED, ORDER_ID
 from parcelcast.functions.times import month_start
-from parcelcast.operators.joins import matching
 from parcelcast.sources.lake import ParquetLayer
 from parcelcast.streaming.keyed_table import KeyedTable
+from parcelcast.streaming.lookups import fetch
 from parcelcast.streaming.runtime import first_sightings, start
 from parcelcast.warehouse.cleaning import clean_orders
 from parcelcast.warehouse.master import is_typical, with_delay
@@ -49,7 +49,6 @@ class ErrorMonitor:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = KeyedTable(spark, folder, _KEYS, _SCHEMA)
-        self._layer = ParquetLayer(spark, folder)
 
     def start(self, forecasts: DataFrame, orders: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the raw streams of the forecast log and of orders."""
@@ -70,7 +69,9 @@ class ErrorMonitor:
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         arrived = batch.withColumn("batch", F.lit(batch_id).cast("long"))
-        if not self._layer.has_reached(_ARRIVALS, batch_id):
-            self._layer.append(_ARRIVALS, arrived, batch_id)
-        concerned = matching(self._layer.read(_ARRIVALS, arrived.schema), batch, ORDER_ID)
+        layer = ParquetLayer(batch.sparkSession, self.table.folder)
+        if not layer.has_reached(_ARRIVALS, batch_id):
+            layer.append(_ARRIVALS, arrived.sortWithinPartitions(ORDER_ID), batch_id)
+            layer.compact(_ARRIVALS, ORDER_ID)
+        concerned = fetch(layer.read(_ARRIVALS, arrived.schema), batch, ORDER_ID)
         self.table.upsert(_error_sums(_matches_completed_in(batch_id, concerned)), batch_id, _add_up)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from parcelcast.operators.joins import matching
 from parcelcast.operators.reshape import constant_table
-from parcelcast.sources.lake import ParquetLayer
+from parcelcast.sources.lake import MERGE_FROM, ParquetLayer
+from parcelcast.streaming.lookups import fetch
 from parcelcast.streaming.runtime import Step, measured, start
 
 _TABLE = "rows"
@@ -20,7 +20,7 @@ _BATCH = "written_in_batch"
 class KeyedTable:
     """A batch appends only the rows that it changes, and readers take each key's newest row.
 
-    Every `full_every` batches the whole table is written instead, so reads stay short.
+    Loads are in key order, so a batch reads only the pages of its keys, and recent loads are merged as they pile up.
     The folder also holds the stream's checkpoint, since the two are only valid together.
     """
 
@@ -28,14 +28,14 @@ class KeyedTable:
     folder: str
     keys: tuple[str, ...]
     schema: str
-    full_every: int = 20
+    merge_from: int = MERGE_FROM
 
     @property
     def checkpoint(self) -> str:
         return f"{self.folder}/checkpoint"
 
     def read(self) -> DataFrame:
-        return self._newest(self._versions())
+        return self._newest(self._versions()).drop(_BATCH)
 
     def maintain(self, stream: DataFrame, summarise: Step, merge: Step, every: str | None = None) -> StreamingQuery:
         """Keep the table current from a stream.
@@ -53,15 +53,11 @@ class KeyedTable:
         """Merge one batch's rows into the table, unless that batch is in it already."""
         if self._layer.has_reached(_TABLE, batch_id):
             return
-        stored, batch = self._versions(), F.lit(batch_id).cast("long")
         with measured(arrivals):
-            touched = self._newest(matching(stored, arrivals, *self.keys))
-            changes = merge(touched.unionByName(arrivals)).withColumn(_BATCH, batch)
-            if len(self._layer.loads(_TABLE)) < self.full_every:
-                self._layer.append(_TABLE, changes, batch_id)
-            else:
-                whole = self._newest(stored.unionByName(changes))
-                self._layer.replace(_TABLE, whole.withColumn(_BATCH, batch), batch_id)
+            touched = self._newest(fetch(self._versions(), arrivals, *self.keys)).drop(_BATCH)
+            changes = merge(arrivals.unionByName(touched)).withColumn(_BATCH, F.lit(batch_id).cast("long"))
+            self._layer.append(_TABLE, changes.sortWithinPartitions(self.keys[0]), batch_id)
+        self._layer.compact(_TABLE, self.keys[0], self._newest, self.merge_from)
 
     @property
     def _layer(self) -> ParquetLayer:
@@ -72,5 +68,5 @@ class KeyedTable:
         return self._layer.read(_TABLE, schema) if self._layer.has(_TABLE) else constant_table(self.spark, [], schema)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        values = [name for name in versions.columns if name not in (*self.keys, _BATCH)]
+        values = [name for name in versions.columns if name not in self.keys]
         return versions.groupBy(*self.keys).agg(*(F.max_by(name, _BATCH).alias(name) for name in values))

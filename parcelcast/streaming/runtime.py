@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from parcelcast.sources.exports import CSV_READING, conform, from_csv_text
+from parcelcast.sources.exports import CSV_DIALECT, conform, from_csv_text
+from parcelcast.streaming.lookups import LOOKUP_SETTINGS
 
 FILES_PER_BATCH = 1000
 
@@ -25,6 +26,7 @@ _STATE_SETTINGS = {
 _BATCH_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    **LOOKUP_SETTINGS,
 }
 _starting = threading.Lock()
 
@@ -44,7 +46,8 @@ def arriving_csv(
     """Like `arriving`, for CSV exports whose header lists the declared columns in order."""
     as_text = ", ".join(f"{name} string" for name in schema.names)
     reader = spark.readStream.schema(as_text).option("maxFilesPerTrigger", files_per_batch)
-    return from_csv_text(reader.csv(inbox, **CSV_READING), schema, inbox)
+    text = reader.csv(inbox, **CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return from_csv_text(text, schema, inbox)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

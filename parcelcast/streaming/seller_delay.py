@@ -9,8 +9,8 @@ from parcelcast.features.rolling import SELLER_ROLLING
 from parcelcast.functions.numeric import or_zero
 from parcelcast.operators.reshape import first_per_key
 from parcelcast.operators.sequences import last_rows
-from parcelcast.scratch import materialize
 from parcelcast.streaming.keyed_table import KeyedTable
+from parcelcast.streaming.lookups import fetch, stored_by
 from parcelcast.streaming.runtime import first_sightings
 from parcelcast.warehouse.cleaning import clean_orders
 from parcelcast.warehouse.master import is_typical, with_delay
@@ -46,10 +46,15 @@ class SellerDelay:
 
     def start(self, orders: DataFrame, items: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the dated master orders of a raw stream. `items` is read as it is at the start."""
-        sellers = materialize(first_per_key(items, ORDER_ID, "order_item_id").select(ORDER_ID, "seller_id").dropna())
+        first_lines = first_per_key(items, ORDER_ID, "order_item_id")
+        sellers = stored_by(first_lines.select(ORDER_ID, "seller_id").dropna(), ORDER_ID)
         delays = with_delay(clean_orders(orders)).select(ORDER_ID, PURCHASED, DELAY)
         dated = first_sightings(delays.where(is_typical()).dropna(subset=[PURCHASED]))
-        return self.table.maintain(dated, lambda batch: _per_seller(batch.join(sellers, ORDER_ID)), _combine, every)
+
+        def summarise(batch: DataFrame) -> DataFrame:
+            return _per_seller(batch.join(fetch(sellers, batch, ORDER_ID), ORDER_ID))
+
+        return self.table.maintain(dated, summarise, _combine, every)
 
     def read(self) -> DataFrame:
         def last(count: int) -> Column:

@@ -103,6 +103,26 @@ def test_replacing_a_table_disturbs_no_reader(spark, tmp_path):
     assert layer.superseded("numbers") == [load.path for load in old_loads]
 
 
+def test_small_appends_are_merged_without_rewriting_a_large_load(spark, tmp_path):
+    layer = ParquetLayer(spark, str(tmp_path))
+    layer.replace("numbers", spark.range(100, 20_000))
+    large = layer.loads("numbers")[0]
+    for number in range(10):
+        layer.append("numbers", table(spark, "id long", (number,)))
+        layer.compact("numbers", "id", merge_from=3)
+        assert layer.loads("numbers")[0] == large and len(layer.loads("numbers")) <= 3
+    assert values(layer.read("numbers"), "id", order="id") == [*range(10), *range(100, 20_000)]
+
+
+def test_a_replacement_that_fails_inside_the_database_leaves_the_table_as_it_was(spark, monkeypatch):
+    database, statements = embedded_database(spark), DatabaseLayer._moving_in
+    database.replace("numbers", spark.range(3))
+    monkeypatch.setattr(DatabaseLayer, "_moving_in", lambda *given: [*list(statements(*given))[:-1], "NO STATEMENT"])
+    with pytest.raises(Exception, match="Syntax error"):
+        database.replace("numbers", spark.range(5))
+    assert values(database.read("numbers"), "id", order="id") == [0, 1, 2]
+
+
 def test_a_database_table_is_read_over_all_connections(spark):
     database = embedded_database(spark)
     database.replace("numbers", spark.range(4000))
