@@ -49,8 +49,8 @@ def is_typical(delay_range: DelayRange = DELAY_RANGE) -> Column:
 
 
 def master_orders(orders: DataFrame, delay_range: DelayRange = DELAY_RANGE) -> DataFrame:
-    """The cleaned orders whose delay is known and no outlier."""
-    return order_delays(orders).where(is_typical(delay_range))
+    """The cleaned orders whose delay is known and no outlier. Repeats are copies, so outliers go before the shuffle."""
+    return one_per_key(with_delay(orders).where(is_typical(delay_range)), ORDER_ID)
 
 
 def holdout_orders(recent: DataFrame, earlier: DataFrame, delay_range: DelayRange = DELAY_RANGE) -> DataFrame:

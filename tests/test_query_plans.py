@@ -1,15 +1,19 @@
 """Properties of the physical plans that decide whether a job survives at scale."""
 
 import re
+from pathlib import Path
+from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelcast import scratch
+from parcelcast.features.logistics import order_contents
 from parcelcast.operators import reshape
 from parcelcast.operators.joins import lookup, matching, unseen
-from parcelcast.queries import reports
+from parcelcast.queries import inputs, reports
 from parcelcast.session import run_together, tune
 
 
@@ -25,6 +29,17 @@ def test_a_report_reads_only_what_it_needs(spark, configure, sample_dir):
     assert "struct<order_id:string,order_item_id:bigint,price:double>" in re.findall(r"ReadSchema: (\S+)", plan)
 
 
+def test_outliers_are_dropped_before_the_first_shuffle(spark, odd_dir):
+    plan = inputs.master(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.rsplit("Exchange", 1)
+    assert "<= 12" in below and "Filter" not in above
+
+
+def test_order_lines_are_scanned_once(spark, odd_dir):
+    contents = order_contents(*(inputs.cleaned(spark, odd_dir, name) for name in ("order_items", "products")))
+    assert contents._jdf.queryExecution().executedPlan().toString().count("FileScan parquet [order_id") == 1
+
+
 @pytest.mark.parametrize("join", [lookup, matching, unseen])
 def test_joins_split_a_hot_key(spark, configure, join):
     configure(
@@ -47,6 +62,26 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared in path for path in stored.inputFiles())
 
 
+def test_a_checkpoint_folder_of_the_context_comes_before_a_local_one():
+    def session(master: str, folder: str | None):
+        return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: folder))
+
+    assert scratch.shared_folder(session("local[2]", "hdfs:///checkpoints")) == "hdfs:///checkpoints"
+    with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
+        scratch.shared_folder(session("yarn", None))
+
+
+def test_only_intermediate_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given = spark.read.parquet(f"{tmp_path}/given")
+    stored = scratch.materialize(given)
+    folder = Path(urlparse(stored.inputFiles()[0]).path).parent
+    scratch.release(given, stored.select("id"))
+    assert folder.exists() and given.count() == 3
+    scratch.release(stored)
+    assert not folder.exists()
+
+
 def test_a_large_table_is_refused_as_a_summary(spark, monkeypatch):
     monkeypatch.setattr(reshape, "SUMMARY_ROW_LIMIT", 10)
     assert len(reshape.collect_summary(spark.range(10))) == 10
