@@ -18,6 +18,7 @@ from parcelcast.scratch import materialize
 from parcelcast.sources.exports import read_export
 from parcelcast.sources.schemas import TABLES
 from parcelcast.warehouse.cleaning import clean_orders, cleaned_exports
+from parcelcast.warehouse.losses import dropped_rows
 from parcelcast.warehouse.master import is_typical, master_table, order_delays
 from parcelcast.warehouse.quality import null_counts, orphan_counts, repeat_counts
 
@@ -38,6 +39,11 @@ def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, profiles)
 
 
+def dropped_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders, payments and products each rule drops between the exports and gold."""
+    return dropped_rows(*(read_export(spark, data_dir, name) for name in ("shop_orders", "order_payments", "products")))
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the features table that have nulls, ranked from the worst."""
     master = materialize(inputs.master(spark, data_dir, "customers", "order_items", "sellers"))

@@ -1,8 +1,10 @@
 """The rules that turn raw exports into bronze rows. They work on batches and streams alike."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelcast.columns import ORDER_TIMES
@@ -22,9 +24,34 @@ def parse_order_times(orders: DataFrame) -> DataFrame:
     return orders.withColumns({name: parse_time(F.col(name)) for name in ORDER_TIMES})
 
 
+def _has_null(rows: DataFrame) -> Column:
+    return reduce(or_, map(F.isnull, rows.columns))
+
+
+def order_faults(orders: DataFrame) -> dict[str, Column]:
+    """Why cleaning drops an order. Here and below, each condition is named and never null."""
+    status = F.col("order_status")
+    return {"not_delivered": status.isNull() | (status != "delivered"), "has_null": _has_null(orders)}
+
+
+def payment_faults() -> dict[str, Column]:
+    return {
+        "zero_installments": F.col("payment_installments").eqNullSafe(0),
+        "void": F.col("payment_type").eqNullSafe("not_defined") & F.col("payment_value").eqNullSafe(0),
+    }
+
+
+def product_faults(products: DataFrame) -> dict[str, Column]:
+    return {"has_null": _has_null(products), "zero_weight": F.col("product_weight_g").eqNullSafe(0)}
+
+
+def _without(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
+    return rows.where(~reduce(or_, faults.values()))
+
+
 def clean_orders(orders: DataFrame) -> DataFrame:
     """Delivered orders with every field filled in. Time text that does not parse becomes null; its row stays."""
-    return parse_order_times(orders.where(F.col("order_status") == "delivered").dropna())
+    return parse_order_times(_without(orders, order_faults(orders)))
 
 
 def clean_order_items(items: DataFrame) -> DataFrame:
@@ -34,9 +61,7 @@ def clean_order_items(items: DataFrame) -> DataFrame:
 def clean_payments(payments: DataFrame) -> DataFrame:
     """Drop void payments, and write types for display: 'credit_card' becomes 'Credit Card'."""
     kind = F.col("payment_type")
-    no_installments = F.col("payment_installments").eqNullSafe(0)
-    nothing_paid = kind.eqNullSafe("not_defined") & F.col("payment_value").eqNullSafe(0)
-    kept = payments.where(~no_installments & ~nothing_paid)
+    kept = _without(payments, payment_faults())
     usual = [F.when(kind == raw, raw.replace("_", " ").title()) for raw in _USUAL_PAYMENT_TYPES]
     return kept.withColumn("payment_type", F.coalesce(*usual, title_case(F.translate(kind, "_", " "))))
 
@@ -48,7 +73,7 @@ def clean_reviews(reviews: DataFrame) -> DataFrame:
 
 def clean_products(products: DataFrame) -> DataFrame:
     """Products with a category, all sizes and a weight other than 0."""
-    return products.dropna().where(F.col("product_weight_g") != 0)
+    return _without(products, product_faults(products))
 
 
 _RULES = {
