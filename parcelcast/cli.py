@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelcast.ml.backtest import backtest_csv
 from parcelcast.ml.model import ModelStore
 from parcelcast.ml.scoring import Scorer, score_csv
-from parcelcast.plans.gold import build_gold, merge_orders, silver_tables
+from parcelcast.plans.gold import build_gold, exported_orders, merge_orders, silver_tables
 from parcelcast.plans.medallion import STAGES, layer_counts, run_medallion, stored_tables
 from parcelcast.plans.modelling import QUICK_BUDGET, Budget, build_gold_with_model
+from parcelcast.plans.retraining import load_and_retrain, retraining_table
 from parcelcast.queries import features, layers, models, preparation, quality, reports
 from parcelcast.reports.risk import rank_high_risk
 from parcelcast.reports.runs import choose_runs, load_runs, metrics_by_run, newest_runs, read_metric_files
@@ -31,7 +32,7 @@ from parcelcast.streaming.error_monitor import ErrorMonitor
 from parcelcast.streaming.orders import stream_into_bronze, stream_predictions
 from parcelcast.streaming.runtime import arriving_csv
 from parcelcast.streaming.seller_delay import SellerDelay
-from parcelcast.warehouse.master import DELAY_RANGE
+from parcelcast.warehouse.master import DELAY_RANGE, holdout_orders
 
 BUDGETS = {"quick": QUICK_BUDGET, "full": Budget()}
 SHOWN_ROWS = 50
@@ -84,14 +85,24 @@ def _budget(options: Namespace) -> Budget:
 def load(spark: SparkSession, options: Namespace) -> None:
     """Load CSV exports through all layers, and show the size of every table."""
     lake, gold_stage = _lake(spark, options), build_gold
+
+    def open_holdout() -> DataFrame:
+        return holdout_orders(read_csv(spark, options.recent, ORDERS), exported_orders(lake), options.delay_range)
+
     if options.train:
-        recent = read_csv(spark, options.recent, ORDERS) if options.recent else None
-        gold_stage = partial(build_gold_with_model, budget=_budget(options), recent=recent)
+        holdout = open_holdout if options.recent else None
+        gold_stage = partial(build_gold_with_model, budget=_budget(options), open_holdout=holdout)
     gold_stage = partial(gold_stage, delay_range=options.delay_range)
     run_medallion(options.exports, lake, RunOutput(spark, options.output), options.skip, dict(options.file), gold_stage)
     _show(layer_counts(lake))
 
 
+def retrain(spark: SparkSession, options: Namespace) -> None:
+    """Load CSV exports through all layers, and train and save the untuned model on all stored orders."""
+    run = load_and_retrain(options.exports, _lake(spark, options), RunOutput(spark, options.output), dict(options.file))
+    _show(retraining_table(spark, [run]).drop("run"))
+
+
 def sql(spark: SparkSession, options: Namespace) -> None:
     """Query the lake in Spark SQL. Tables are named by layer, as in silver_orders and gold_master_table."""
     for (layer, table), rows in stored_tables(_lake(spark, options)).items():
@@ -115,12 +126,12 @@ def score(spark: SparkSession, options: Namespace) -> None:
 def backtest(spark: SparkSession, options: Namespace) -> None:
     """Measure a saved model on delivered orders that it has never seen."""
     scorer, output = _scorer(spark, options), RunOutput(spark, options.output)
-    _show(backtest_csv(scorer, options.orders, scorer.tables["orders"], output, options.delay_range))
+    _show(backtest_csv(scorer, options.orders, exported_orders(_lake(spark, options)), output, options.delay_range))
 
 
 def runs(spark: SparkSession, options: Namespace) -> None:
     """Show the test metrics of past training runs, and each model's newest run."""
-    history = load_runs(read_metric_files(spark, options.output))
+    history = load_runs(read_metric_files(spark, options.output), RunOutput(spark, options.output))
     chosen = choose_runs(history, options.model, options.since, options.until)
     _show(metrics_by_run(chosen).orderBy("run_time", ascending=False))
     _show(newest_runs(chosen))
@@ -189,6 +200,9 @@ def _parser() -> ArgumentParser:
             arguments.add_argument(f"--{path}", required=True, help=_PATHS[path])
         if "lake" in paths:
             arguments.add_argument("--gold-database", metavar="JDBC_URL", help="an SQL database that holds gold")
+        if "exports" in paths:
+            other_name = "an export not named TABLE.csv"
+            arguments.add_argument("--file", action="append", default=[], nargs=2, metavar=("TABLE", "NAME"), help=other_name)
         if "state" in paths:
             arguments.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
         if run in (load, merge, backtest):
@@ -199,9 +213,6 @@ def _parser() -> ArgumentParser:
 
     loading = command(load, "exports", "lake", "output")
     loading.add_argument("--skip", action="append", default=[], choices=STAGES, help="a stage to leave out")
-    loading.add_argument(
-        "--file", action="append", default=[], nargs=2, metavar=("TABLE", "NAME"), help="an export not named TABLE.csv"
-    )
     loading.add_argument("--train", choices=BUDGETS, help="also compare, tune and train models, within this budget")
     loading.add_argument("--trials", type=int, help="tuning trials instead of the budget's; 0 for an untuned model")
     loading.add_argument("--folds", type=int, help="cross-validation folds instead of the budget's")
@@ -209,6 +220,7 @@ def _parser() -> ArgumentParser:
     loading.add_argument("--min-correlation", type=float, help="correlation that makes a feature a candidate")
     loading.add_argument("--recent", help="CSV export of later orders on which to backtest the trained model")
 
+    command(retrain, "exports", "lake", "output")
     command(sql, "lake").add_argument("statement")
     command(merge, "orders", "lake")
     for run, *paths in ((score, "orders"), (backtest, "orders"), (stream_scores, "inbox", "state")):

@@ -91,12 +91,16 @@ def full_recipe(
     return replace(encoded, selected=selected, crossed=to_cross, powered=to_power, scaling=scaling, target=target)
 
 
-def as_columns(inputs: Measures) -> list[Column]:
+def safely_named(inputs: Measures) -> dict[str, Column]:
     """The inputs under names that are safe in any table: word characters only, and distinct whatever the case."""
-    columns = {}
+    named = {}
     for name, value in inputs.items():
         safe = re.sub(r"\W", "_", name)
-        while safe.lower() in columns:
+        while safe.lower() in named:
             safe += "_"
-        columns[safe.lower()] = value.alias(safe)
-    return list(columns.values())
+        named[safe.lower()] = (safe, value)
+    return dict(named.values())
+
+
+def as_columns(inputs: Measures) -> list[Column]:
+    return [value.alias(name) for name, value in safely_named(inputs).items()]

@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 
 from parcelcast.columns import DELAY
 from parcelcast.functions.numeric import or_zero, pearson, to_decimals
+from parcelcast.ml.boosting import TREE_MEMORY_MB
 from parcelcast.ml.vectors import input_vector, labelled_vectors
 from parcelcast.operators.quantiles import order_statistics
 from parcelcast.operators.ranking import SEED, rank_summary, top
 from parcelcast.operators.reshape import MEASURE, VALUE, Measures, constant_table, long_form, settle, summarise_measures
+from parcelcast.scratch import release
 from parcelcast.session import run_together
 
 MIN_DEVIATION = 0.01
 INFORMATION_BINS = 10
 FOREST_TREES, FOREST_DEPTH = 50, 10
-# Every task holds split statistics of this size at once, and MLlib's default of 256 crowds an executor's heap.
-_FOREST_MEMORY_MB = 64
 
 
 @dataclass(frozen=True)
@@ -125,10 +125,11 @@ def forest_importances(
     shares = [0.0] * len(features)
     if features and not rows.isEmpty():
         forest = RandomForestRegressor(
-            numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", maxMemoryInMB=_FOREST_MEMORY_MB, seed=seed
+            numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", maxMemoryInMB=TREE_MEMORY_MB, seed=seed
         )
         data = labelled_vectors(rows, input_vector(features), F.col(DELAY).cast("double"))
         shares = forest.fit(data).featureImportances.toArray()
+        release(data)
     return importance_table(rows.sparkSession, list(features), shares)
 
 

@@ -17,6 +17,7 @@ VECTOR, LABEL, PREDICTION = "features", "label", "prediction"
 _INPUT_DECIMALS = 9
 # Each task sends the split statistics of every tree node, so tasks should be large, as long as they can be cached.
 _USUAL_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 10_000, 500_000
+_MOST_USUAL_TASKS = 64
 
 
 def input_vector(inputs: Measures) -> Column:
@@ -32,7 +33,12 @@ def labelled_vectors(rows: DataFrame, vector: Column, label: Column, *keep: str)
     MLlib samples rows by their place in a partition, so a fixed layout is what makes a seeded fit repeatable.
     """
     count = rows.count()
-    busy_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / _USUAL_ROWS_PER_TASK))
-    tasks = max(2, busy_tasks, math.ceil(count / _MOST_ROWS_PER_TASK))
+    usual_tasks = min(math.ceil(count / _USUAL_ROWS_PER_TASK), _MOST_USUAL_TASKS)
+    tasks = max(usual_tasks, math.ceil(count / _MOST_ROWS_PER_TASK), 1)
     arranged = rows.repartition(tasks, ORDER_ID).sortWithinPartitions(ORDER_ID)
     return checkpoint(arranged.select(*keep, label.alias(LABEL), vector.alias(VECTOR)))
+
+
+def fits_at_once(vectors: DataFrame, most: int) -> int:
+    """How many fits on data of this size can run with none waiting for a core. Large data is fitted on once at a time."""
+    return min(max(vectors.sparkSession.sparkContext.defaultParallelism // max(vectors.rdd.getNumPartitions(), 1), 1), most)

@@ -13,7 +13,7 @@ from parcelcast.sources.exports import read_export
 from parcelcast.sources.lake import Lake
 from parcelcast.sources.outputs import RunOutput
 from parcelcast.warehouse.cleaning import cleaned_exports
-from parcelcast.warehouse.master import master_table
+from parcelcast.warehouse.master import holdout_orders, master_table
 
 
 def run_output(spark: SparkSession, work_dir: str | None = None) -> RunOutput:
@@ -40,6 +40,11 @@ def master(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
     return master_table(cleaned_exports(spark, data_dir, "orders", *details))
 
 
+def held_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recent orders with a typical delay that are in no row of the earlier export."""
+    return holdout_orders(read_export(spark, data_dir, "recent_orders"), read_export(spark, data_dir, "shop_orders"))
+
+
 def forecast_master(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
     """The master orders with their latest logged forecast, where they have one."""
     return with_logged_forecasts(master(spark, data_dir, *details), read_export(spark, data_dir, "forecast_log"))

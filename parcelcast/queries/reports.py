@@ -181,9 +181,16 @@ def high_risk_orders(spark: SparkSession, data_dir: str, threshold: float = risk
     return risk.rank_high_risk(_recent_forecasts(spark, data_dir), threshold)
 
 
-def run_metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and test metrics of every model in every readable metrics file."""
-    return runs.load_runs(read_export(spark, data_dir, "metric_files"))
+def run_metrics_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Train and test metrics of every model in every readable metrics file. What was skipped is written as a report."""
+    return runs.load_runs(read_export(spark, data_dir, "metric_files"), inputs.run_output(spark, work_dir))
+
+
+def metric_file_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """For every file of past training runs, whether it was loaded or why not, and which entries were ignored."""
+    audit = materialize(runs.audit_files(read_export(spark, data_dir, "metric_files")))
+    runs.write_audit(audit, inputs.run_output(spark, work_dir))
+    return audit
 
 
 def run_metrics_table(

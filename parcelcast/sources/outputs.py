@@ -3,17 +3,22 @@
 import csv
 import io
 import json
+import threading
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelcast.operators.reshape import collect_summary
 from parcelcast.session import map_together
 from parcelcast.sources import files
 from parcelcast.sources.exports import write_csv
 
+SINGLE_FILE_ROWS = 100_000
+
+_claiming = threading.Lock()
+
 
 @dataclass(frozen=True)
 class RunOutput:
@@ -23,13 +28,25 @@ class RunOutput:
     folder: str
     started: datetime = field(default_factory=lambda: datetime.now(UTC))
 
+    @cached_property
+    def _stamp(self) -> str:
+        """The start second, or the first later one that no other run in the folder has claimed with a hidden file."""
+        moment = self.started
+        while not files.claim(self.spark, f"{self.folder}/.run_{moment:%Y%m%d_%H%M%S}"):
+            moment += timedelta(seconds=1)
+        return f"{moment:%Y%m%d_%H%M%S}"
+
     def path(self, name: str, extension: str) -> str:
-        return f"{self.folder}/{name}_{self.started:%Y%m%d_%H%M%S}.{extension}"
+        with _claiming:
+            return f"{self.folder}/{name}_{self._stamp}.{extension}"
 
     def write_report(self, name: str, report: DataFrame) -> str:
-        """Write a summary, in its order, as a single CSV file."""
+        """Write a summary, in its order, as a single CSV file. Spark writes a very long one as a folder instead."""
+        rows = report.limit(SINGLE_FILE_ROWS + 1).collect()
+        if len(rows) > SINGLE_FILE_ROWS:
+            return self.write_rows(name, report)
         text = io.StringIO()
-        csv.writer(text, lineterminator="\n").writerows([report.columns, *collect_summary(report)])
+        csv.writer(text, lineterminator="\n").writerows([report.columns, *rows])
         return self._write_text(self.path(name, "csv"), text.getvalue())
 
     def write_reports(self, reports: Mapping[str, DataFrame]) -> list[str]:

@@ -14,9 +14,15 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def samples() -> str:
+    """The folder of the sample data sets. Tests that need it are skipped where there is none."""
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples) -> str:
     """The smallest of the sample data sets."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return f"{samples}/sf0.001"
 
 
 @pytest.fixture(scope="session")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -67,6 +68,7 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame) -> None:
 
     def canonical(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows[columns].astype(dict.fromkeys(numbers, float)).reset_index(drop=True)
+        rows = rows.map(lambda value: tuple(value) if isinstance(value, np.ndarray) else value)
         return rows.loc[rows.round(dict.fromkeys(numbers, 5)).sort_values(columns).index].reset_index(drop=True)
 
     pd.testing.assert_frame_equal(canonical(actual), canonical(expected), check_dtype=False, rtol=1e-7, atol=1e-8)

@@ -1,5 +1,6 @@
 """The whole gold stage with its model, and the commands that use what it leaves behind."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -11,11 +12,13 @@ from parcelcast.ml.selection import Selection
 from parcelcast.ml.tuning import SearchSpace
 from parcelcast.plans import gold
 from parcelcast.plans.modelling import Budget, try_backtest
+from parcelcast.plans.retraining import load_and_retrain, retraining_table
 from parcelcast.queries import models
 from parcelcast.queries.definitions import sql_definition
 from parcelcast.sources.exports import read_export, write_csv
 from parcelcast.sources.lake import Lake
 from parcelcast.sources.outputs import RunOutput
+from parcelcast.sources.schemas import TABLES
 from tests.marketplace import odd_marketplace, write_exports
 from tests.support import assert_same_rows, frame, only_file, read_report, run_sql
 
@@ -60,10 +63,22 @@ def test_all_reports_are_written(work_dir, summary):
     lengths = {"model_comparison": 4, "tuning_trials": 2, "business_kpis_summary": 10, "sla_report": 23}
     lengths |= {"feature_importance": summary.n_features, "test_error_histogram": 50, "backtest_summary": 1}
     lengths |= {"sla_violation_ranges": 6, "sla_deviation_histogram": 60, "sla_duration_box": 3}
+    lengths |= {"backtest_error_grades": 4}
     assert {name: len(read_report(work_dir / "output", name)) for name in lengths} == lengths
     assert float(read_report(work_dir / "output", "backtest_summary")[0]["r2"]) > 0.4
 
 
+def test_the_backtest_leaves_out_every_order_of_the_raw_export(odd_dir, work_dir, summary):
+    held_out = run_sql(odd_dir, sql_definition("holdout_scan"))
+    assert int(read_report(work_dir / "output", "backtest_summary")[0]["n_samples"]) == len(held_out)
+
+
+def test_the_build_describes_the_data_it_trained_on(work_dir, summary):
+    figures = {line["name"]: float(line["value"]) for line in read_report(work_dir / "output", "diagnostics")}
+    expected = (summary.total_rows, summary.n_features, summary.target_mean)
+    assert (figures["row_count"], figures["input_count"], figures["mean_delay"]) == pytest.approx(expected)
+
+
 def test_the_saved_model_serves_the_command_line(places, summary, capsys):
     cli.main(["score", places["orders"], places["lake"], places["output"]])
     assert "risk_rank" in capsys.readouterr().out
@@ -101,10 +116,48 @@ def test_streams_of_csv_exports_fill_the_lake(spark, work_dir, places, tmp_path)
 
 
 def test_a_failed_backtest_is_only_recorded(spark, tmp_path):
-    try_backtest({}, spark.range(1), RunOutput(spark, str(tmp_path)))
+    try_backtest({}, lambda: spark.range(1), RunOutput(spark, str(tmp_path)))
     assert "no saved model" in only_file(tmp_path, "backtest_failure_*").read_text()
 
 
+@pytest.fixture(scope="module")
+def csv_exports(spark, odd_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("exports")
+    for name in ("recent_orders", *(spec.export for spec in TABLES.values())):
+        write_csv(read_export(spark, odd_dir, name), f"{folder}/{name}.csv")
+    return str(folder)
+
+
+@pytest.mark.parametrize("started_by", ["job", "command line"])
+def test_a_build_without_recent_orders_succeeds(spark, csv_exports, tmp_path, monkeypatch, started_by):
+    least = replace(TINY, selection=Selection(most=3, forest_trees=1), trials=1)
+    if started_by == "job":
+        exports = {name: rows for name, rows in odd_marketplace().items() if name != "recent_orders"}
+        built = models.gold_layer_build(spark, write_exports(exports, tmp_path / "data"), str(tmp_path), least)
+        assert built.first().status == "success"
+    else:
+        monkeypatch.setitem(cli.BUDGETS, "quick", least)
+        folders = [f"--exports={csv_exports}", f"--lake={tmp_path}", f"--output={tmp_path}/output"]
+        cli.main(["load", *folders, "--train=quick", f"--recent={tmp_path}/absent.csv"])
+    assert all(map(Lake.at(spark, str(tmp_path)).gold.has, (gold.MASTER, gold.FEATURES, gold.GEOLOCATION)))
+    assert "PATH_NOT_FOUND" in only_file(tmp_path / "output", "backtest_failure_*").read_text()
+
+
+def test_a_new_export_is_loaded_and_trained_on_beside_the_old_model(spark, odd_dir, csv_exports, tmp_path):
+    def run(orders: str):
+        lake, output = Lake.at(spark, str(tmp_path)), RunOutput(spark, f"{tmp_path}/output")
+        return load_and_retrain(csv_exports, lake, output, {"shop_orders": orders}, Boosting(tree_limit=6, max_depth=3))
+
+    first = run("shop_orders.csv")
+    saved = {path: path.read_bytes() for path in (tmp_path / "output").rglob("*") if path.is_file()}
+    runs = frame(retraining_table(spark, [first, run("recent_orders.csv")]))
+    assert all(path.read_bytes() == content for path, content in saved.items())
+    merged = run_sql(odd_dir, sql_definition("gold_master_merge"))
+    assert list(runs.new_rows) == list(merged.groupby("batch").size()) and runs.master_rows[1] == len(merged)
+    assert runs.mean_delay[1] == pytest.approx(merged[DELAY].mean())
+    assert list(runs.is_latest) == [False, True] and (runs.test_r2 > 0).all()
+
+
 def test_a_young_marketplace_gets_gold_tables_without_a_model(spark, tmp_path):
     summary = models.gold_layer_build(spark, write_exports(odd_marketplace(orders=60), tmp_path)).first()
     assert summary.total_rows == summary.features_rows > 0

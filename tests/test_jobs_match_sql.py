@@ -13,7 +13,7 @@ JOBS = {name: job for name, job in ready_made_jobs().items() if name in sql_file
 SLOW_AT_SCALE = re.compile("EvalPython|InPandas|CartesianProduct|BroadcastNestedLoopJoin")
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
 def outcomes(request, spark):
     """The selected cases, started side by side: one small job alone leaves most cores idle."""
 
@@ -21,19 +21,16 @@ def outcomes(request, spark):
         result = JOBS[name](spark, folder)
         return frame(result), run_sql(folder, sql_definition(name)), result._jdf.queryExecution().sparkPlan().toString()
 
+    folder = request.getfixturevalue(request.param)
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["data"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
-        for case in cases
-    }
+    yield {case["name"]: pool.submit(run, case["name"], folder) for case in cases if case["outcomes"] == request.param}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_equals_its_definition(outcomes, name, data):
-    actual, expected, plan = outcomes[name, data].result()
+def test_job_equals_its_definition(outcomes, name):
+    actual, expected, plan = outcomes[name].result()
     assert len(expected) > 0
     assert_same_rows(actual, expected)
     assert not SLOW_AT_SCALE.search(plan)
