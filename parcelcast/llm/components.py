@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelcast.llm.documents import salted_lookup
-from parcelcast.scratch import materialize
+from parcelcast.scratch import materialize, release
 
 
 def local_stars(links: np.ndarray) -> np.ndarray:
@@ -34,7 +34,9 @@ def _contract(links: DataFrame) -> DataFrame:
     lowered = materialize(lowered.select("high", F.coalesce("least", "low").alias("low")))
     least = _least_below(lowered, "high")
     siblings = salted_lookup(lowered, least, ["high"], F.col("low")).where(F.col("low") != F.col("least"))
-    return materialize(least.union(siblings.select("low", "least")).toDF("high", "low").distinct())
+    contracted = materialize(least.union(siblings.select("low", "least")).toDF("high", "low").distinct())
+    release(links, lowered)
+    return contracted
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -18,7 +18,7 @@ from parcelcast.llm.chains import Chains
 from parcelcast.llm.documents import whole_text
 from parcelcast.llm.tasks import over_texts
 from parcelcast.llm.word_counts import PSEUDO_COUNT, RARE, SPLIT_AT_ONCE, Alphabet, count_tokens
-from parcelcast.scratch import materialize
+from parcelcast.scratch import materialize, release
 
 _CELLS_AT_ONCE = 1 << 21
 _PARTIAL_SCORES = "struct<n_tokens: long, base_score: double, score: double, rare: array<string>>"
@@ -120,6 +120,7 @@ def train_language_model(docs: DataFrame, training: BaumWelch = BaumWelch()) ->
     for _ in range(training.iterations):
         starts, moves, emissions = expected_counts(encoded, parameters, alphabet.dtype)
         parameters = Parameters.from_counts(starts + PSEUDO_COUNT, moves + PSEUDO_COUNT, emissions + prior)
+    release(encoded)
     return LanguageModel(counts, alphabet, parameters)
 
 
