@@ -7,57 +7,25 @@ looks up its place. The result is that of one best-two-fit run over the whole co
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import cached_property
-from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from parcelcast.llm.arrays import bounds_of, owners_of, pack, ranges
 from parcelcast.llm.documents import SALTS, whole_text
 from parcelcast.llm.tasks import ship_library, text_slices
-from parcelcast.llm.vocabulary import CHUNKED_AT_ONCE, ChunkMemory, chunked, read_vocabulary
+from parcelcast.llm.token_ids import TokenEncoder
+from parcelcast.llm.vocabulary import CHUNKED_AT_ONCE, read_vocabulary
 from parcelcast.scratch import materialize
 
 CAPACITY = 2048
 END_ID = 0
 
-_ID = np.dtype("<u4")
-_ENCODED_AT_ONCE = 2048
 _SLOT_COLUMNS = ["length", "first_rank", "per_sequence", "sequences", "first_sequence", "first_offset"]
 
 
-class _Encoder(ChunkMemory):
-    def __init__(self, vocabulary: str):
-        super().__init__()
-        self._vocabulary = vocabulary
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_str(self._vocabulary)
-
-    def compute(self, chunks: list[str]) -> list[bytes]:
-        ids = [
-            encoding.ids
-            for at in range(0, len(chunks), _ENCODED_AT_ONCE)
-            for encoding in self._tokenizer.encode_batch_fast(chunks[at : at + _ENCODED_AT_ONCE], add_special_tokens=False)
-        ]
-        flat = np.fromiter(chain.from_iterable(ids), _ID).tobytes()
-        return [flat[start:stop] for start, stop in pairwise((bounds_of(list(map(len, ids))) * _ID.itemsize).tolist())]
-
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by `end_id`, and how many each text has."""
-        chunks = chunked(texts)
-        encoded = [*self.look_up(chunks.distinct), np.array(end_id, _ID).tobytes()]
-        sequence = np.insert(chunks.sequence, chunks.bounds[1:], len(chunks.distinct))
-        sizes = np.fromiter(map(len, encoded), np.int64) // _ID.itemsize
-        ids = np.frombuffer(b"".join(encoded), _ID)[ranges(bounds_of(sizes)[sequence], sizes[sequence])]
-        return ids, np.diff(bounds_of(sizes[sequence])[chunks.bounds + np.arange(len(texts) + 1)])
-
-
 def token_pieces(
     docs: DataFrame, capacity: int = CAPACITY, vocabulary_path: str | None = None, end_id: int = END_ID
 ) -> DataFrame:
@@ -69,7 +37,7 @@ def token_pieces(
     """
     spark = docs.sparkSession
     ship_library(spark)
-    encoder = spark.sparkContext.broadcast(_Encoder(read_vocabulary(vocabulary_path)))
+    encoder = spark.sparkContext.broadcast(TokenEncoder(read_vocabulary(vocabulary_path)))
 
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
