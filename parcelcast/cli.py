@@ -202,7 +202,9 @@ def _parser() -> ArgumentParser:
             arguments.add_argument("--gold-database", metavar="JDBC_URL", help="an SQL database that holds gold")
         if "exports" in paths:
             other_name = "an export not named TABLE.csv"
-            arguments.add_argument("--file", action="append", default=[], nargs=2, metavar=("TABLE", "NAME"), help=other_name)
+            arguments.add_argument(
+                "--file", action="append", default=[], nargs=2, metavar=("TABLE", "NAME"), help=other_name
+            )
         if "state" in paths:
             arguments.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
         if run in (load, merge, backtest):

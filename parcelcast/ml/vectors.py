@@ -16,8 +16,8 @@ VECTOR, LABEL, PREDICTION = "features", "label", "prediction"
 # Inputs are rounded so that the order in which a mean was summed cannot move a tree's split.
 _INPUT_DECIMALS = 9
 # Each task sends the split statistics of every tree node, so tasks should be large, as long as they can be cached.
-_USUAL_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 10_000, 500_000
-_MOST_USUAL_TASKS = 64
+_USUAL_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 5000, 500_000
+_MOST_USUAL_TASKS = 128
 
 
 def input_vector(inputs: Measures) -> Column:
@@ -40,5 +40,6 @@ def labelled_vectors(rows: DataFrame, vector: Column, label: Column, *keep: str)
 
 
 def fits_at_once(vectors: DataFrame, most: int) -> int:
-    """How many fits on data of this size can run with none waiting for a core. Large data is fitted on once at a time."""
-    return min(max(vectors.sparkSession.sparkContext.defaultParallelism // max(vectors.rdd.getNumPartitions(), 1), 1), most)
+    """How many fits on data of this size can run with none waiting for a core; for large data, one."""
+    cores, tasks = vectors.sparkSession.sparkContext.defaultParallelism, max(vectors.rdd.getNumPartitions(), 1)
+    return min(max(cores // tasks, 1), most)

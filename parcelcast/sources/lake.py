@@ -60,7 +60,9 @@ class Load(NamedTuple):
     @property
     def since(self) -> int:
         """The number of the first load that this one stands for."""
-        return {_FULL: -1, _ADDED: self.number}[self.kind] if self.kind.isalpha() else int(self.kind.removeprefix(_MERGED))
+        if self.kind.startswith(_MERGED):
+            return int(self.kind.removeprefix(_MERGED))
+        return self.number if self.kind == _ADDED else -1
 
 
 @dataclass(frozen=True)
@@ -122,7 +124,7 @@ class ParquetLayer:
         return newest is not None and newest >= number
 
     def superseded(self, table: str) -> list[str]:
-        """The folders of replaced and merged loads, which a retention job may remove once their readers have finished."""
+        """The folders of replaced and merged loads, which a retention job may remove once nobody reads them."""
         committed = sorted(filter(self._is_committed, self._begun(table)))
         current = self.loads(table)
         return [load.path for load in committed if load not in current]

@@ -55,8 +55,9 @@ def accuracy(spark):
     early, late = datetime(2023, 1, 1), datetime(2023, 1, 2)
     misses = {"boosted_tuned": 0.5, "boosted_baseline": 1.0, "linear": 2.5}
     log = [(name, model, late, delay + miss) for model, miss in misses.items() for name, delay in (("a", 0), ("b", 4))]
-    ignored = [("a", "boosted_tuned", early, 99.0), ("b", "linear", datetime(2023, 1, 3), None), ("c", "other", late, 1.0)]
-    return model_accuracy(table(spark, f"order_id string, {DELAY} long", ("a", 0), ("b", 4)), table(spark, FORECASTS, *log, *ignored))
+    log += [("a", "boosted_tuned", early, 99.0), ("b", "linear", datetime(2023, 1, 3), None), ("c", "other", late, 1.0)]
+    orders = table(spark, f"order_id string, {DELAY} long", ("a", 0), ("b", 4))
+    return model_accuracy(orders, table(spark, FORECASTS, *log))
 
 
 def test_models_are_ranked_by_their_mean_normalised_metric(accuracy):
@@ -74,7 +75,8 @@ def test_tuning_halves_the_error_and_adds_a_quarter_to_r2(accuracy):
 
 def test_the_newest_run_counts_even_without_metrics_and_ties_go_to_the_first_path(spark):
     old, new = datetime(2023, 1, 1), datetime(2023, 2, 1)
-    schema = "model_name string, run_time timestamp_ntz, file_path string, mae_test double, rmse_test double, r2_test double"
+    metrics = "mae_test double, rmse_test double, r2_test double"
+    schema = f"model_name string, run_time timestamp_ntz, file_path string, {metrics}"
     runs = [("m", old, "a", 1, 1, 1), ("m", new, "c", 2, 2, 2), ("m", new, "b", None, 3, 3), ("M", old, "a", 4, 4, 4)]
     assert sorted(newest_runs(table(spark, schema, *runs)).collect()) == [(*runs[3], 1), (*runs[2], 3)]
 

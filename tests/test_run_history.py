@@ -45,7 +45,7 @@ def test_the_last_of_repeated_names_counts_and_only_numbers_are_metrics(metric_f
 
 def test_the_audit_gives_every_file_its_reason(metric_files):
     audit = by_key(audit_files(metric_files), "file_path")
-    found = {path.removesuffix(f"/{NAME}"): (row.status, row.model_count, row.skipped_members) for path, row in audit.items()}
+    found = {path.removesuffix(f"/{NAME}"): (row.status, *row[3:]) for path, row in audit.items()}
     invalid = ("sentinel", "named sentinel", "trailing", "cut off", "single quotes", "empty")
     assert found == {
         "nested repeat": ("loaded", 2, []),
@@ -61,7 +61,8 @@ def test_the_audit_gives_every_file_its_reason(metric_files):
 
 def test_loading_writes_the_counts_and_the_skipped_files(spark, metric_files, tmp_path):
     assert load_runs(metric_files, RunOutput(spark, str(tmp_path))).count() == 3
-    assert read_report(tmp_path, "metric_file_counts") == [{"files_seen": "15", "files_skipped": "11", "model_rows": "3"}]
+    counts = {"files_seen": "15", "files_skipped": "11", "model_rows": "3"}
+    assert read_report(tmp_path, "metric_file_counts") == [counts]
     skipped = dict(spark.read.csv(str(only_file(tmp_path, "skipped_metric_files_*")), header=True).collect())
     assert len(skipped) == 11 and skipped[f"list/{NAME}"] == "not_object"
 
