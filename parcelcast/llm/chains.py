@@ -23,10 +23,10 @@ class Chains:
         self.order = bounds_of(lengths)[self.sequence] + time
         self.first = slice(0, np.count_nonzero(lengths))
         steps = pairwise(pairwise(bounds.tolist()))
-        self._steps = [(slice(before, before + stop - start), slice(start, stop)) for (before, _), (start, stop) in steps]
+        self._steps = [(slice(last, last + stop - start), slice(start, stop)) for (last, _), (start, stop) in steps]
 
     def forward(self, start: np.ndarray, moves: np.ndarray, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Forward probabilities scaled to sum to one at each position, and the scales, whose product is the likelihood."""
+        """Forward probabilities scaled to sum to one, and the scales, whose product is the likelihood."""
         alpha, scale, into = evidence.copy(), np.empty(evidence.shape[1], evidence.dtype), moves.T.copy()
         for before, now in [(None, self.first), *self._steps]:
             current = alpha[:, now]

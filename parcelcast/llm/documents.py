@@ -1,4 +1,4 @@
-"""What all operators assume about a table of documents: an integer `doc_id` and a `text`, either of which may be null."""
+"""What all operators assume about a table of documents: an integer `doc_id` and a `text`. Either may be null."""
 
 from collections.abc import Sequence
 

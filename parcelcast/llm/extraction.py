@@ -47,7 +47,8 @@ def _feature(name: str) -> int:
 @lru_cache(maxsize=4096)
 def _place_features(place: Place) -> tuple[int, ...]:
     names = ["bias", f"role={place.role}", f"tag={place.tags[:1]}", f"path={place.tags[:2]}"]
-    names += [f"under={tag}" for tag in sorted(set(place.tags[1:]))] + [f"mark={mark}" for mark in sorted(place.landmarks)]
+    names += [f"under={tag}" for tag in sorted(set(place.tags[1:]))]
+    names += [f"mark={mark}" for mark in sorted(place.landmarks)]
     return tuple(map(_feature, names))
 
 
@@ -86,7 +87,8 @@ class BlockField:
     def main_texts(self, htmls: list[str]) -> list[str]:
         pages = list(map(page_blocks, htmls))
         described = list(map(_block_features, chain.from_iterable(pages)))
-        features, sizes = np.fromiter(chain.from_iterable(described), np.intp), np.fromiter(map(len, described), np.intp)
+        features = np.fromiter(chain.from_iterable(described), np.intp)
+        sizes = np.fromiter(map(len, described), np.intp)
         chains, states = Chains(np.fromiter(map(len, pages), np.intp)), np.empty(len(sizes), bool)
         states[chains.order] = chains.viterbi(self.start, self.moves, _evidence(self.weights, features, sizes, chains))
         chosen = iter(states.tolist())
@@ -146,7 +148,8 @@ def _sample(pages: DataFrame, bound: int) -> DataFrame:
 def _train(sample: DataFrame, training: FieldTraining) -> BlockField:
     ship_library(sample.sparkSession)
     labelled = sample.where(F.col("main_text").isNotNull())
-    return _fit(labelled.mapInArrow(_training_chains, "features array<array<int>>, labels array<int>").toArrow(), training)
+    examples = labelled.mapInArrow(_training_chains, "features array<array<int>>, labels array<int>")
+    return _fit(examples.toArrow(), training)
 
 
 def train_field(labelled: DataFrame, training: FieldTraining = FieldTraining()) -> BlockField:
@@ -159,7 +162,8 @@ def train_field(labelled: DataFrame, training: FieldTraining = FieldTraining())
 
 
 def _declared_text(html: str) -> str | None:
-    declared = [b.text for b in page_blocks(html) if b.place.role == CONTENT and b.place.landmarks & {"<article>", "<main>"}]
+    content = (block for block in page_blocks(html) if block.place.role == CONTENT)
+    declared = [block.text for block in content if block.place.landmarks & {"<article>", "<main>"}]
     return BLOCK_SEPARATOR.join(declared) or None
 
 

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from parcelcast.llm.arrays import flat_bytes, owners_of, scramble
 
 HASH_BITS = 40
-# Where the further words of each kind of gram stand after its first: 1-, 2- and 3-grams, and pairs that skip one or two.
+# How far after its first word a gram's other words stand: 1-, 2- and 3-grams, and pairs that skip one or two words.
 SHAPES = ((), (1,), (1, 2), (2,), (3,))
 
 _BASE = 0x9E3779B97F4A7C15
@@ -19,7 +19,7 @@ _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every word in order, the number of its text and its hash. Words are lower-cased runs of letters and digits."""
+    """For every word in order, its text's number and its hash. Words are lower-cased runs of letters and digits."""
     data, bounds = flat_bytes(pc.utf8_lower(texts))
     data, bounds = np.insert(data, bounds[1:], 0), bounds + np.arange(len(bounds))
     in_word = _IN_WORD[data]

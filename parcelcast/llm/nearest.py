@@ -105,7 +105,8 @@ def _search_cell(queries: pa.Table, candidates: pa.Table, k: int, width: int) ->
         heavy_first = np.argsort(-np.abs(asked).mean(axis=0) * np.abs(offered).mean(axis=0))
 
         def tiled(ids: np.ndarray, matrix: np.ndarray, size: int) -> list[_Columns]:
-            return [_Columns(ids[at : at + size], matrix[at : at + size, heavy_first]) for at in range(0, len(ids), size)]
+            parts = (slice(at, at + size) for at in range(0, len(ids), size))
+            return [_Columns(ids[part], matrix[part, heavy_first]) for part in parts]
 
         tiles = tiled(candidates["vec_id"].to_numpy(), offered, _CANDIDATES_AT_ONCE)
         best += [_best_of(some, tiles, k) for some in tiled(queries["query_id"].to_numpy(), asked, _QUERIES_AT_ONCE)]

@@ -9,8 +9,8 @@ from typing import NamedTuple
 # HTML elements by their part in layout.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
-    """a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp
-    small source span strike strong sub sup time tt u var wbr""".split()
+    """a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s
+    samp small source span strike strong sub sup time tt u var wbr""".split()
 )
 _UNSEEN = frozenset("audio canvas iframe math noscript object script style svg template title video".split())
 # The open elements that a start tag ends, and the elements beyond which it does not look for them.
@@ -33,10 +33,10 @@ ROLE_OF_TAG = {
 ROLE_OF_WORD = {
     **dict.fromkeys("article content entry main post story".split(), CONTENT),
     **dict.fromkeys(
-        """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-        contentinfo cookie cookies dialog disqus footer gdpr header masthead menu modal nav navbar navigation newsletter
-        notice pager pagination popup promo related replies reply search share sharing sidebar social sponsor sponsored
-        subscribe toolbar topbar widget""".split(),
+        """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary
+        consent contentinfo cookie cookies dialog disqus footer gdpr header masthead menu modal nav navbar navigation
+        newsletter notice pager pagination popup promo related replies reply search share sharing sidebar social
+        sponsor sponsored subscribe toolbar topbar widget""".split(),
         FURNITURE,
     ),
 }

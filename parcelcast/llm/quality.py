@@ -36,7 +36,7 @@ _STRONGEST_PRIOR = 1e6
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
-    """A row of numbers for each whole text: its length, its repetition, and its shares of capitals, digits and signs."""
+    """A row of numbers for each whole text: its length, its repetition, and its capitals, digits and signs per word."""
     data, bounds = flat_bytes(texts)
     histogram = np.bincount(owners_of(np.diff(bounds)) << 8 | data, minlength=len(texts) << 8).reshape(-1, 256)
     words, word_bounds = split_words(texts)
@@ -125,7 +125,8 @@ def pool_by_site(evidence: DataFrame, base_log_odds: float) -> DataFrame:
             _sigmoid(F.col("log_odds")).alias("text_score"),
         )
     )
-    paths = materialize(evidence.groupBy("site", "section").agg(F.count("*").alias("n"), F.sum("text_score").alias("good")))
+    sums = (F.count("*").alias("n"), F.sum("text_score").alias("good"))
+    paths = materialize(evidence.groupBy("site", "section").agg(*sums))
     hosts = paths.groupBy("site").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     count, good = (total or 0 for total in hosts.agg(F.sum("n"), F.sum("good")).first())
     paths = materialize(salted_lookup(paths, hosts.toDF("site", "parent_n", "parent_good"), ["site"], F.col("section")))

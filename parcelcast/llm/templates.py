@@ -19,7 +19,9 @@ _REGULAR_UNITS = """
     cent dollar euro rupee peso degree
 """.split()
 # Irregular units, abbreviations and signs.
-_OTHER_UNITS = "inch inches foot feet yen percent sec min hr hrs mm cm km ft yd mph kph mg kg oz lb lbs ml % $ € £ ¥".split()
+_OTHER_UNITS = """
+    inch inches foot feet yen percent sec min hr hrs mm cm km ft yd mph kph mg kg oz lb lbs ml % $ € £ ¥
+""".split()
 UNITS = [*_REGULAR_UNITS, *(f"{unit}s" for unit in _REGULAR_UNITS), *_OTHER_UNITS]
 # English words that are capitalised because they open a sentence or a task, not because they are names.
 OPENERS = """
@@ -29,7 +31,7 @@ OPENERS = """
 """.split()
 
 # Chinese and Japanese are written without spaces, so each of their characters is a token.
-_UNSPACED = r"぀-鿿"
+_UNSPACED = r"\u3040-\u9fff"
 _LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
 _PLAIN_TOKEN = rf"[a-z]++{_LETTER}*+|{_LETTER}++|[0-9]++(?:[.,:/][0-9]++){{0,6}}|[%$€£¥{_UNSPACED}]"
 _CAPITALISED = r"\p{Lu}\p{Ll}"

@@ -20,7 +20,7 @@ from parcelcast.llm.ftrl import Ftrl, sigmoid
 from parcelcast.llm.grams import HASH_BITS, hashed_grams
 from parcelcast.llm.sampling import bounded_sample
 from parcelcast.llm.tasks import over_texts, ship_library, text_slices
-from parcelcast.scratch import materialize
+from parcelcast.scratch import materialize, release
 
 TOXIC_FROM = 0.5
 
@@ -124,7 +124,9 @@ def _examples(docs: DataFrame, labels: DataFrame, bound: int) -> tuple[DataFrame
     return examples, log(max(counts[1], bound) / max(counts[0], bound))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()) -> ToxicityModel:
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()
+) -> ToxicityModel:
     """Learn `labels.toxic` from the texts of `docs`. The model does not depend on partitioning or row order.
 
     Null labels, and labels of absent documents, are ignored. Copies of a text count once, as toxic if any is.
@@ -144,7 +146,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTrainin
 
     encoded = over_texts(spark, coordinates, F.col("text"), "binary").alias("coordinates")
     stream = examples.select(F.xxhash64("text").alias("turn"), "label", encoded).toArrow().sort_by("turn")
-    weights, bias = training.learner.fit(*unpack(stream["coordinates"], np.int32), stream["label"].to_numpy(), len(grams))
+    release(examples)
+    features, sizes = unpack(stream["coordinates"], np.int32)
+    weights, bias = training.learner.fit(features, sizes, stream["label"].to_numpy(), len(grams))
     return ToxicityModel(grams[weights != 0], weights[weights != 0], bias + thinning)
 
 

@@ -18,14 +18,14 @@ _LONGEST_REMEMBERED = 64
 
 
 def read_vocabulary(path: str | None = None) -> str:
-    """The JSON of a `tokenizers` file, by default the 50k one in $TOKENIZER_DIR. Only the submitting machine reads it."""
+    """The JSON of a `tokenizers` file, by default the 50k one in $TOKENIZER_DIR. Executors need no copy of it."""
     text = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text(encoding="utf-8")
     setup = json.loads(text)
     model, splitter = setup["model"], setup["pre_tokenizer"] or {}
     plain = (
         model.get("type") == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
-        and (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex")) == ("ByteLevel", False, True)
+        and [splitter.get(name) for name in ("type", "add_prefix_space", "use_regex")] == ["ByteLevel", False, True]
         and not any(map(setup.get, ("normalizer", "truncation", "padding")))
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in setup["added_tokens"])
         and all(token["content"].split() == [token["content"]] for token in setup["added_tokens"])

@@ -32,7 +32,7 @@ def odd_documents() -> list[Document]:
         (9004, "One"),
         (9005, prose("long", 60_000)),
         (9006, "a" * 5000),
-        (9007, "Ünï 日本語 🎉\x00 İ x y \x1c<|endoftext|> it's  42 " * 4),
+        (9007, "Ünï 日本語 🎉\x00 İ\u00a0x\u2003y \x1c<|endoftext|> it's  42 " * 4),
         *[(9008, twice)] * 2,
         (9008, prose("reused", 40)),
         (9009, twice),

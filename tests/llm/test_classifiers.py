@@ -24,7 +24,8 @@ def labels_of(spark, column: str, rows):
 
 
 def held_out_agreement(spark, folder: str, scored, decision: str, label: str):
-    rows = frame(scored.join(queries.read_table(spark, folder, "labels"), "doc_id").where("crc32(string(doc_id)) % 5 = 0"))
+    held_out = queries.read_table(spark, folder, "labels").where("crc32(string(doc_id)) % 5 = 0")
+    rows = frame(scored.join(held_out, "doc_id"))
     return (rows[decision] == rows[label]).groupby(rows[label]).mean()
 
 
@@ -44,7 +45,8 @@ def test_updates_equal_the_published_rule_for_one_example_at_a_time():
 
     def weight(at: int) -> float:
         l1, l2 = (0.7, 0.2) if at < 6 else (0, 0)
-        return 0 if abs(pull[at]) <= l1 else (math.copysign(l1, pull[at]) - pull[at]) / ((1 + squares[at] ** 0.5) / 0.5 + l2)
+        stiffness = (1 + squares[at] ** 0.5) / 0.5 + l2
+        return 0 if abs(pull[at]) <= l1 else (math.copysign(l1, pull[at]) - pull[at]) / stiffness
 
     for features in examples * 2:
         weights = {at: weight(at) for at in (*features, 6)}
@@ -77,14 +79,15 @@ def toxicity(spark, insults):
 def test_words_and_skip_grams_are_learned_with_few_weights(spark, insults, toxicity):
     scores = with_toxicity(documents(spark, insults[0][360:]), toxicity).select("doc_id", "score").collect()
     assert all((score >= 0.5) == (doc_id % 6 < 2) for doc_id, score in scores)
-    distinct = np.unique(np.concatenate([grams for _, grams in hashed_grams(pa.array(dict(insults[0][:360]).values()))]))
+    texts = pa.array([text for _, text in insults[0][:360]])
+    distinct = np.unique(np.concatenate([grams for _, grams in hashed_grams(texts)]))
     unpenalised = train_toxicity(documents(spark, insults[0]), insults[1], ToxicityTraining(learner=Ftrl(l1=0)))
     assert len(toxicity.grams) < min(len(distinct) / 1000, len(unpenalised.grams))
 
 
 def test_row_order_does_not_change_the_toxicity_model(spark, insults, toxicity):
     again = train_toxicity(documents(spark, insults[0][::-1] * 2).repartition(5), insults[1])
-    assert (list(again.grams), list(again.weights), again.bias) == (list(toxicity.grams), list(toxicity.weights), toxicity.bias)
+    np.testing.assert_equal(vars(again), vars(toxicity))
 
 
 def test_only_toxic_rows_are_dropped_however_late_the_insult(spark, toxicity):
@@ -114,7 +117,8 @@ def test_doubtful_documents_follow_their_site_and_sparse_sites_the_corpus(spark)
     sites = {"good": 0.95, "poor": 0.05, "fair": 0.7, "weak": 0.3}
     sections = [*((host, "", rate) for host, rate in sites.items()), ("mixed", "news", 0.9), ("mixed", "spam", 0.1)]
     known = [(None, host, path, 9.0 if n < 100 * rate else -9.0) for host, path, rate in sections for n in range(100)]
-    places = [("good", ""), ("poor", ""), ("mixed", "news"), ("mixed", "spam"), ("good", "new"), ("tiny", ""), (None, None)]
+    places = [("good", ""), ("poor", ""), ("mixed", "news"), ("mixed", "spam")]
+    places += [("good", "new"), ("tiny", ""), (None, None)]
     doubtful = [(number, *place, 0.0) for number, place in enumerate(places)]
     rows = [*known, *doubtful, (None, "tiny", "", 9.0), (7, "poor", "", 9.0)]
     pooled = pool_by_site(table(spark, "doc_id long, host string, path string, log_odds double", *rows), 0.0)
@@ -135,7 +139,8 @@ def graded(spark):
 
 def test_junk_is_rejected_and_odd_rows_are_scored(spark, graded):
     docs = documents(spark, graded + odd_documents())
-    classifier = train_quality(docs, labels_of(spark, "quality", [(number, int(number % 7 > 2)) for number in range(200)]))
+    labels = labels_of(spark, "quality", [(number, int(number % 7 > 2)) for number in range(200)])
+    classifier = train_quality(docs, labels)
     host = F.when(F.col("doc_id") % 3 > 0, F.col("doc_id") % 3)
     scored = score_quality(docs, classifier, host, F.lit(None).cast("string"))
     rows = scored.collect()
@@ -148,11 +153,13 @@ def test_quality_without_documents_or_labels(spark):
     none, site = documents(spark, []), F.lit("site")
     classifier = train_quality(none, labels_of(spark, "quality", []))
     assert score_quality(none, classifier, site, site).isEmpty()
-    assert score_quality(documents(spark, [(1, "some text")]), classifier, site, site).first().score == pytest.approx(0.5)
+    lone = score_quality(documents(spark, [(1, "some text")]), classifier, site, site).first()
+    assert lone.score == pytest.approx(0.5)
 
 
 def test_sites_are_read_from_urls(spark):
-    urls = table(spark, "url string", ("https://WWW.Example.com/en/1?x=/y/",), ("http://m.example.org/2",), ("no url",), (None,))
+    urls = ["https://WWW.Example.com/en/1?x=/y/", "http://m.example.org/2", "no url", None]
+    urls = table(spark, "url string", *zip(urls))
     expected = [("example.com", "en"), ("example.org", ""), (None, None), (None, None)]
     assert urls.select(*site_of(F.col("url"))).collect() == expected
 

@@ -14,8 +14,9 @@ from tests.llm.corpus import in_any_order, prose, with_clashes
 from tests.support import table
 
 PAGES = "page_id long, html string"
-CLUTTERED = """<!DOCTYPE html><html><head><title>Title</title><style>p{}</style><script>let end = "</p>";</script></head>
-<body class="single has-sidebar"><header><h1>Site name</h1></header><nav><ul><li><a href=/>Home<li><a href=/a>About</ul></nav>
+CLUTTERED = """<!DOCTYPE html><html><head><title>Title</title><style>p{}</style><script>end = "</p>";</script></head>
+<body class="single has-sidebar"><header><h1>Site name</h1></header>
+<nav><ul><li><a href=/>Home<li><a href=/a>About</ul></nav>
 <div id="cookieNotice"><p>We use cookies to make this site work for you.</div>
 <div class="content-sidebar-wrap"><main><article><header><h1>Fish &amp; chips</h1></header>
 <p>First   <b>bo</b>ld<br>line&nbsp;&#233;.<span class="share">Share this</span>
@@ -42,13 +43,14 @@ def field(spark):
 
 
 def test_blocks_follow_the_layout_of_broken_markup():
-    blocks = page_blocks("a<p>b<i>c<p>d</div></i>e<table><tr><td>f<td>g<tr><td>h</table>1 < 2<svg><text>x</svg> &lt;i&gt;")
+    broken = "a<p>b<i>c<p>d</div></i>e<table><tr><td>f<td>g<tr><td>h</table>1 < 2<svg><text>x</svg> &lt;i&gt;"
+    blocks = page_blocks(broken)
     assert [block.text for block in blocks] == ["a", "bc", "de", "f", "g", "h", "1 < 2 <i>"]
     assert blocks[5].place.tags == ("td", "tr", "table")
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ <![ <! <? <!-- &# &#x ; p li a script class= \" / [ x 99999999999".split() + [" "])))
+@given(st.lists(st.sampled_from([*'<> ;"/[x', *"</ <![ <! <? <!-- &# &#x p li a script class= 99999999999".split()])))
 def test_no_markup_breaks_the_parser(parts):
     assert all(block.text == " ".join(block.text.split()) != "" for block in page_blocks("".join(parts)))
 
@@ -82,10 +84,11 @@ def test_odd_pages(spark, field):
         *[(None, page(1), "\n\n".join(paragraphs(1)))] * 2,
         (4, "<article><p>" + "<p>".join(many), "\n\n".join(many)),
         (5, "<article>" + "<div><b>" * 20_000 + "<p>Deep.", "Deep."),
-        (6, f"<article><p>Odd &#{'9' * 5000};.", "Odd �."),
+        (6, f"<article><p>Odd &#{'9' * 5000};.", "Odd \ufffd."),
     ]
-    pages = with_clashes(table(spark, f"{PAGES}, text string", *((page_id, source, "old") for page_id, source, _ in cases)))
-    assert in_any_order(with_main_text(pages, field).select("page_id", "text")) == in_any_order(case[::2] for case in cases)
+    pages = with_clashes(table(spark, f"{PAGES}, text string", *((*case[:2], "old") for case in cases)))
+    found = with_main_text(pages, field).select("page_id", "text")
+    assert in_any_order(found) == in_any_order(case[::2] for case in cases)
     assert with_main_text(pages.limit(0), train_field_on_markup(pages.limit(0))).isEmpty()
 
 

@@ -33,7 +33,7 @@ def test_recursions_equal_sums_and_maxima_over_all_paths():
     for sequence in np.flatnonzero(lengths):
         places = lengths[:sequence].sum() + np.arange(lengths[sequence])
         paths = np.array(list(product(range(3), repeat=len(places))))
-        weights = start[paths[:, 0]] * moves[paths[:, :-1], paths[:, 1:]].prod(axis=1) * evidence[paths, places].prod(axis=1)
+        weights = start[paths[:, 0]] * moves[paths[:, :-1], paths[:, 1:]].prod(1) * evidence[paths, places].prod(1)
         likelihoods[sequence] = weights.sum()
         np.add.at(posteriors, (paths, places), weights[:, None] / weights.sum())
         np.add.at(flow, (paths[:, :-1], paths[:, 1:]), weights[:, None] / weights.sum())
@@ -50,7 +50,8 @@ def test_recursions_equal_sums_and_maxima_over_all_paths():
 @pytest.fixture(scope="module")
 def training_rows():
     languages = (["ba", "ke", "di"], ["lo", "mu", "sa"])
-    return [(number, prose(number, 60, languages[number % 2])) for number in range(60)] + odd_documents()[:4] + [(7, "x x y")]
+    bilingual = [(number, prose(number, 60, languages[number % 2])) for number in range(60)]
+    return [*bilingual, *odd_documents()[:4], (7, "x x y")]
 
 
 @pytest.fixture(scope="module")

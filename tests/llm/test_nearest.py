@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelcast.llm import nearest, queries
+from parcelcast.llm.__main__ import main
 from parcelcast.llm.definitions import TOP_INNER_PRODUCTS_SQL
 from parcelcast.llm.nearest import quantised, top_inner_products
 from tests.llm.corpus import in_any_order, with_clashes
@@ -52,3 +53,10 @@ def test_scores_beyond_64_bits_are_refused(spark):
 
 def test_the_job_equals_its_definition(spark, sample_dir):
     assert_same_rows(frame(queries.exact_top_k_search(spark, sample_dir)), run_sql(sample_dir, TOP_INNER_PRODUCTS_SQL))
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path):
+    embeddings = table(spark, "vec_id long, embedding array<float>", (0, [1]), (1, [2]))
+    embeddings.write.parquet(f"{tmp_path}/embeddings.parquet")
+    main(["exact_top_k_search", f"--data={tmp_path}", f"--save={tmp_path}/found"])
+    assert spark.read.parquet(f"{tmp_path}/found").collect() == [(0, 1, 1, 2**21)]
