@@ -5,7 +5,7 @@ bounded sample of labelled pages and decoded by Viterbi, one page at a time and
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain, compress, islice
@@ -26,9 +26,18 @@ from parcelcast.llm.tasks import over_texts, ship_library
 
 BLOCK_SEPARATOR = "\n\n"
 
-_FEATURES = 1 << 16
+_FEATURES = 1 << 18
+# The roles of an unmarked block: on a page that marks its content, on one that marks only paragraphs, and on any other.
+_OUTSIDE, _AMONG_PARAGRAPHS, _BARE = "outside", "among paragraphs", "bare"
 # Weights are pulled towards these log-odds of main text, which therefore decide on layouts that no labelled page has.
-_PRIOR = {f"role={CONTENT}": 4.0, f"role={FURNITURE}": -12.0, "links=4": -3.0, "links=3": -2.0, "sentence=True": 1.0}
+_PRIOR_OF_LOOKS = {"links=4": -8.0, "links=3": -4.0, "sentence=True": 1.0, "dominant=True": 8.0}
+_PRIOR = {
+    CONTENT: {"bias": 8.0},
+    FURNITURE: {"bias": -12.0},
+    _OUTSIDE: {"bias": -8.0},
+    _AMONG_PARAGRAPHS: _PRIOR_OF_LOOKS,
+    _BARE: _PRIOR_OF_LOOKS,
+}
 _TEXT_TAGS = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li ol p pre table td th tr ul".split())
 
 
@@ -40,35 +49,47 @@ class FieldTraining:
     l2: float = 1.0
 
 
-def _feature(name: str) -> int:
-    return xxh32_intdigest(name.encode()) % _FEATURES
+def _features(role: str, names: Iterable[str]) -> tuple[int, ...]:
+    """Every feature is weighed apart for each role: a paragraph means one thing in an article, another in an advert."""
+    return tuple(xxh32_intdigest(f"{role} {name}".encode()) % _FEATURES for name in names)
 
 
 @lru_cache(maxsize=4096)
 def _place_features(place: Place) -> tuple[int, ...]:
-    names = ["bias", f"role={place.role}", f"tag={place.tags[:1]}", f"path={place.tags[:2]}"]
+    names = ["bias", f"tag={place.tags[:1]}", f"path={place.tags[:2]}"]
     names += [f"under={tag}" for tag in sorted(set(place.tags[1:]))]
     names += [f"mark={mark}" for mark in sorted(place.landmarks)]
-    return tuple(map(_feature, names))
+    return _features(place.role, names)
 
 
 @lru_cache(maxsize=4096)
-def _text_features(role: str | None, *values: object) -> tuple[int, ...]:
-    """Looks are weighed apart for each role, as they matter most where the markup is silent."""
-    names = ("size", "links", "sentence", "capital", "legal")
-    return tuple(_feature(f"{role or ''}{name}={value}") for name, value in zip(names, values))
-
-
-def _block_features(block: Block) -> tuple[int, ...]:
-    text = block.text
-    size, links = min(len(text).bit_length(), 10), round(4 * block.link_share)
-    looks = _text_features(block.place.role, size, links, text[-1] in ".!?。", text[0].isupper(), "©" in text)
-    return _place_features(block.place) + looks
-
-
-def _without_landmarks(block: Block) -> Block:
-    """The block as it would be on a page built of anonymous containers."""
-    return block._replace(place=Place(tuple(tag if tag in _TEXT_TAGS else "div" for tag in block.place.tags)))
+def _text_features(role: str, **looks: int) -> tuple[int, ...]:
+    return _features(role, (f"{name}={value}" for name, value in looks.items()))
+
+
+def _page_features(blocks: list[Block]) -> Iterator[tuple[int, ...]]:
+    if any(block.place.role == CONTENT for block in blocks):
+        unmarked = _OUTSIDE
+    else:
+        unmarked = _AMONG_PARAGRAPHS if any("p" in place.tags and not place.role for _, place, _ in blocks) else _BARE
+    page_size = sum(len(block.text) for block in blocks)
+    for text, place, link_share in blocks:
+        place = place if place.role else place._replace(role=unmarked)
+        yield _place_features(place) + _text_features(
+            place.role,
+            size=min(len(text).bit_length(), 10),
+            dominant=2 * len(text) > page_size,
+            links=round(4 * link_share),
+            sentence=text[-1] in ".!?。",
+            capital=text[0].isupper(),
+            legal="©" in text,
+        )
+
+
+def _anonymous(blocks: list[Block], kept_tags: Collection[str]) -> list[Block]:
+    """The blocks as they would be if all other elements were plain `<div>`s."""
+    places = (Place(tuple(tag if tag in kept_tags else "div" for tag in block.place.tags)) for block in blocks)
+    return [block._replace(place=place) for block, place in zip(blocks, places)]
 
 
 def _evidence(weights: np.ndarray, features: np.ndarray, sizes: np.ndarray, chains: Chains) -> np.ndarray:
@@ -86,7 +107,7 @@ class BlockField:
 
     def main_texts(self, htmls: list[str]) -> list[str]:
         pages = list(map(page_blocks, htmls))
-        described = list(map(_block_features, chain.from_iterable(pages)))
+        described = list(chain.from_iterable(map(_page_features, pages)))
         features = np.fromiter(chain.from_iterable(described), np.intp)
         sizes = np.fromiter(map(len, described), np.intp)
         chains, states = Chains(np.fromiter(map(len, pages), np.intp)), np.empty(len(sizes), bool)
@@ -97,7 +118,7 @@ class BlockField:
 
 
 def _training_chains(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Two labelled chains for each page: as it is, and without landmarks, so that the field learns to do without."""
+    """Each page as a labelled chain, and twice more with ever less markup, so that the field learns to do without."""
     for batch in rows:
         features, labels = [], []
         for html, main_text in zip(batch["html"].to_pylist(), batch["main_text"].to_pylist()):
@@ -107,8 +128,9 @@ def _training_chains(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for place in sorted(range(len(blocks)), key=lambda at: blocks[at].place.role == FURNITURE):
                 states[place] = int(unclaimed[blocks[place].text] > 0)
                 unclaimed[blocks[place].text] -= 1
-            features += [list(map(_block_features, view)) for view in (blocks, map(_without_landmarks, blocks))]
-            labels += [states, states]
+            for view in (blocks, _anonymous(blocks, _TEXT_TAGS), _anonymous(blocks, ())):
+                features.append(list(_page_features(view)))
+                labels.append(states)
         kinds = pa.list_(pa.int32())
         yield pa.record_batch({"features": pa.array(features, pa.list_(kinds)), "labels": pa.array(labels, kinds)})
 
@@ -127,7 +149,8 @@ def _fit(examples: pa.Table, training: FieldTraining) -> BlockField:
         return np.concatenate([fired, posteriors[:, chains.first].sum(axis=1), moved.ravel()])
 
     prior = np.zeros(_FEATURES + 6)
-    prior[list(map(_feature, _PRIOR))] = list(_PRIOR.values())
+    for role, log_odds in _PRIOR.items():
+        prior[list(_features(role, log_odds))] = list(log_odds.values())
     values, steps, directions = prior.copy(), np.full(len(prior), 0.1), np.zeros(len(prior))
     field = BlockField(values[:_FEATURES], values[-6:-4], values[-4:].reshape(2, 2))
     observed = statistics(field.start, field.moves, np.stack([1.0 - labels, labels]))

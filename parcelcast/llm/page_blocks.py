@@ -42,6 +42,8 @@ ROLE_OF_WORD = {
 }
 # A name that starts with one of these describes a layout or a topic, as in "has-sidebar", not the element itself.
 _QUALIFIERS = frozenset("category has no tag with without".split())
+# Nor does a name of both roles that ends in one of these, as in "content-sidebar-wrap".
+_WRAPPERS = frozenset("container layout wrap wrapper".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _REMEMBERED_ANCESTORS = 6
@@ -69,8 +71,14 @@ class Block(NamedTuple):
 
 @lru_cache(maxsize=4096)
 def _role_words(names: str) -> frozenset[str]:
-    split = ([word.lower() for word in _NAME_WORDS.findall(name)] for name in names.split())
-    return frozenset(word for words in split for word in words if words[0] not in _QUALIFIERS and word in ROLE_OF_WORD)
+    found = set()
+    for name in names.split():
+        words = [word.lower() for word in _NAME_WORDS.findall(name)]
+        roles = {word: ROLE_OF_WORD[word] for word in words if word in ROLE_OF_WORD}
+        wraps_both = len(set(roles.values())) > 1 and words[-1] in _WRAPPERS
+        if roles and words[0] not in _QUALIFIERS and not wraps_both:
+            found.update(roles)
+    return frozenset(found)
 
 
 @lru_cache(maxsize=4096)
@@ -78,9 +86,10 @@ def _inside(outer: Place, tag: str, words: frozenset[str], hidden: bool) -> Plac
     """The place within a new element. Furniture stays furniture, unless it merely wraps the page's main element."""
     place = outer._replace(in_link=outer.in_link or tag == "a", unseen=outer.unseen or hidden or tag in _UNSEEN)
     if tag in _INLINE:
-        return place._replace(unseen=place.unseen or FURNITURE in map(ROLE_OF_WORD.get, words))
+        is_furniture = FURNITURE in map(ROLE_OF_WORD.get, words) and "pre" not in place.tags
+        return place._replace(unseen=place.unseen or is_furniture)
     marks = words | {f"<{tag}>"} if tag in ROLE_OF_TAG else words
-    if tag == "main" or (tag == "article" and outer.landmarks == {"<form>"}):
+    if tag == "main" or (outer.landmarks == {"<form>"} and set(map(role_of, marks)) == {CONTENT}):
         outer = Place(outer.tags)
     if tag == "h1" and "<article>" in outer.landmarks:
         outer = Place(outer.tags, outer.landmarks - {"<header>", "header"})
@@ -145,7 +154,12 @@ class _BlockCutter(HTMLParser):
         return self.parse_bogus_comment(i)
 
     def handle_endtag(self, tag: str) -> None:
-        self._close_from(self._depth_of(tag))
+        depth, place = self._depth_of(tag), self._open[-1][1]
+        if tag == "p" and not place.unseen:
+            self.end_block()
+        # A misplaced end of formatting, as in "<b><p>a</b>b", does not end the block within.
+        if tag not in _INLINE or place.in_link or place.unseen or self._open[depth][1].tags == place.tags:
+            self._close_from(depth)
 
     def handle_data(self, data: str) -> None:
         place = self._open[-1][1]

@@ -59,6 +59,18 @@ def test_everything_around_the_article_goes(field):
     assert field.main_texts([CLUTTERED]) == ["Fish & chips\n\nFirst bold line é.\n\nOk\n\nOne\n\nTwo"]
 
 
+@pytest.mark.parametrize(
+    "source",
+    [
+        "<p>A long sentence that stands before the article, unmarked.</p><article><p>Kept // too</article>",
+        "<form><div id=menu>Menu</div><div id=content><b><p>Kept</b> // too</div></form>",
+        "<div class=content-sidebar-wrap><div class=post><pre>Kept <span class=comment>// too</span></pre></div></div>",
+    ],
+)
+def test_wrappers_and_stray_text_mislead_neither_way(field, source):
+    assert field.main_texts([source]) == ["Kept // too"]
+
+
 def test_unseen_pages_without_landmarks_are_extracted_too(field):
     unseen = range(100, 140)
     found = field.main_texts([page(number, "div", "div", "div") for number in unseen])
