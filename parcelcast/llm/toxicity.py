@@ -120,7 +120,8 @@ def _examples(docs: DataFrame, labels: DataFrame, bound: int) -> tuple[DataFrame
     counts = {0: 0, 1: 0} | dict(known.groupBy("label").count().collect())
     clean, toxic = (bounded_sample(known.where(F.col("label") == c), F.col("doc_id"), counts[c], bound) for c in (0, 1))
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(clean.union(toxic)), "doc_id")
-    examples = materialize(texts.groupBy("text").agg(F.max("label").alias("label")))
+    one_per_id = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    examples = materialize(one_per_id.groupBy("text").agg(F.max("label").alias("label")))
     return examples, log(max(counts[1], bound) / max(counts[0], bound))
 
 
@@ -129,8 +130,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn `labels.toxic` from the texts of `docs`. The model does not depend on partitioning or row order.
 
-    Null labels, and labels of absent documents, are ignored. Copies of a text count once, as toxic if any is.
-    Without a toxic example every score is 0; with toxic examples only, every score is 1.
+    Null labels, and labels of absent documents, are ignored. Copies of a text count once, as toxic if any is, and
+    a reused id gives only its greatest text. Without a toxic example every score is 0; without a clean one, 1.
     """
     spark = docs.sparkSession
     ship_library(spark)

@@ -2,6 +2,7 @@
 
 import json
 import os
+from abc import ABC, abstractmethod
 from pathlib import Path
 from typing import NamedTuple
 
@@ -57,14 +58,15 @@ def chunked(texts: pa.Array) -> Chunks:
     return Chunks(distinct, chunks.indices.to_numpy(), np.searchsorted(cuts, bounds))
 
 
-class ChunkMemory:
+class ChunkMemory(ABC):
     """A worker's bounded memory of what `compute` gave for short chunks. When it is full it starts afresh."""
 
     def __init__(self) -> None:
         self._known: dict[str, object] = {}
 
+    @abstractmethod
     def compute(self, chunks: list[str]) -> list:
-        raise NotImplementedError
+        """A result other than None for each chunk."""
 
     def look_up(self, chunks: list[str]) -> list:
         results = list(map(self._known.get, chunks))

@@ -19,6 +19,7 @@ SPLIT_AT_ONCE = 4 << 20
 # The token that closes every text. No word is empty.
 END_TOKEN = ""
 END, RARE, _FIRST_WORD = range(3)
+_LONGEST_FREQUENT_WORD = 64
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -56,10 +57,11 @@ class Alphabet:
     @classmethod
     def of(cls, counts: DataFrame, min_count: int, min_share: float) -> "Alphabet":
         """At most `1 / min_share` words can be frequent, so an alphabet is small enough to broadcast."""
-        is_word = F.col("token") != END_TOKEN
-        totals = counts.agg(F.sum("count"), F.count("*"), F.sum(F.when(~is_word, F.col("count")))).first()
+        end_count = F.when(F.col("token") == END_TOKEN, F.col("count"))
+        totals = counts.agg(F.sum("count"), F.count("*"), F.sum(end_count)).first()
         tokens, distinct, ends = (total or 0 for total in totals)
-        is_frequent = is_word & (F.col("count") >= max(min_count, min_share * tokens)) & (F.octet_length("token") <= 64)
+        is_short = F.octet_length("token").between(1, _LONGEST_FREQUENT_WORD)
+        is_frequent = is_short & (F.col("count") >= max(min_count, min_share * tokens))
         frequent = counts.where(is_frequent).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
         masses = np.concatenate([[ends, 0], frequent["count"].to_numpy()]) + PSEUDO_COUNT
         masses[RARE] += max(tokens + PSEUDO_COUNT * (distinct + 1) - masses.sum(), 0)
