@@ -19,6 +19,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -51,8 +52,9 @@ _LAST_ID = np.iinfo(np.int64).max
 _SIGHTINGS = "bucket long, block long, tags binary, stretches binary, uses binary, shared binary"
 _HOMES = "block long, minimizers binary, homes binary, salt_bits binary"
 _SHARDS = "merge_group long, preceding binary, passages binary"
-_FINDINGS = "block long, key long, rank long, start long, stop long, unsettled binary"
+_FINDINGS = "block long, key long, rank long, spans binary, unsettled binary"
 _CUT = "n_bytes long, n_removed long, spans array<struct<start: long, stop: long>>, kept binary"
+_SPAN = np.dtype([("start", "i4"), ("stop", "i4")])
 _PASSAGE = np.dtype([("block", "i8"), ("key", "i8"), ("rank", "i8"), ("start", "i4"), ("size", "i4"), ("salted", "?")])
 
 
@@ -213,37 +215,40 @@ class _Search:
         )
 
     def findings(self, shards: pa.Table) -> pa.Table:
-        """A group's repeated spans, and the windows that it cannot settle alone: the first ones of salted passages."""
+        """A row for each passage's repeated spans, and one for each window of it that the group cannot settle alone.
+
+        Those are the windows of salted passages that come first here; another group may know an earlier holder.
+        """
         passages = unpack(shards["passages"], _PASSAGE)[0]
-        merged = bwt.Shards(*unpack(shards["preceding"], np.uint8), passages["size"])
+        sizes, salted = passages["size"], passages["salted"]
+        merged = bwt.Shards(*unpack(shards["preceding"], np.uint8), sizes)
         suffixes, common = merged.merge(self.window)
-        intervals, passage_of = run_bounds(common < self.window), owners_of(passages["size"])
-        ranks = np.repeat(passages["rank"], passages["size"])[suffixes]
-        repeated = np.empty(len(suffixes), bool)
-        repeated[suffixes] = ranks > np.repeat(np.minimum.reduceat(ranks, intervals[:-1]), np.diff(intervals))
-
-        bounds, salted = bounds_of(passages["size"]), passages["salted"]
-        unsettled = ranges(bounds[:-1][salted], passages["size"][salted] - self.window)
-        unsettled = unsettled[~repeated[unsettled]]
-        windows = np.lib.stride_tricks.sliding_window_view(merged.symbols, self.window)[unsettled]
-        windows = pack(windows.ravel(), np.arange(len(unsettled) + 1) * self.window)
+        bounds, passage_of, interval_of = bounds_of(sizes), owners_of(sizes), np.empty(len(suffixes), np.intp)
+        interval_of[suffixes] = np.cumsum(common < self.window) - 1
+        ranks = np.repeat(passages["rank"], sizes)
+        repeated = ranks > np.minimum.reduceat(ranks[suffixes], np.flatnonzero(common < self.window))[interval_of]
 
         first, beyond = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
+        unsettled = ranges(bounds[:-1][salted], sizes[salted] - self.window)
+        unsettled = unsettled[~repeated[unsettled]]
         starts, stops = np.append(first, unsettled), np.append(beyond - 1, unsettled) + self.window
-        found = passages[passage_of[starts]]
-        shift = found["start"] - bounds[passage_of[starts]]
+        row_of = passage_of[starts] << 32 | np.where(repeated[starts], 0, 1 + interval_of[starts])
+        order = np.argsort(row_of, kind="stable")
+        starts, stops, rows = starts[order], stops[order], run_bounds(changes(row_of[order]))
+
+        leading, shift = starts[rows[:-1]], (passages["start"] - bounds[:-1])[passage_of[starts]]
+        windows = np.lib.stride_tricks.sliding_window_view(merged.symbols, self.window)[leading]
         return pa.table(
             {
-                **{name: np.ascontiguousarray(found[name]) for name in ("block", "key", "rank")},
-                "start": starts + shift,
-                "stop": stops + shift,
-                "unsettled": pa.concat_arrays([pa.nulls(len(first), pa.binary()), windows]),
+                **{name: passages[name][passage_of[leading]] for name in ("block", "key", "rank")},
+                "spans": pack(np.rec.fromarrays([starts + shift, stops + shift], _SPAN), rows),
+                "unsettled": pc.if_else(repeated[leading], None, pack(windows, np.arange(len(rows)) * self.window)),
             }
         )
 
 
 def _repeated_spans(blocks: DataFrame, search: _Search) -> DataFrame:
-    """`block`, `key`, `start` and `stop` of possibly overlapping spans that an earlier document holds too."""
+    """`block`, `key` and packed, possibly overlapping `spans` that an earlier document holds too."""
     sightings = blocks.groupBy("block").applyInArrow(lambda docs: search.sightings(docs), _SIGHTINGS)
     homes = sightings.groupBy("bucket").applyInArrow(lambda seen: search.homes(seen), _HOMES)
     shards = (
@@ -257,19 +262,19 @@ def _repeated_spans(blocks: DataFrame, search: _Search) -> DataFrame:
     return (
         findings.withColumn("first_rank", F.min("rank").over(same_window))
         .where(settled | (F.col("rank") > F.col("first_rank")))
-        .select("block", "key", "start", "stop")
+        .select("block", "key", "spans")
     )
 
 
-def _cut_block(docs: pa.Table, spans: pa.Table, whole_characters: bool) -> dict[str, object]:
-    data, bounds = flat_bytes(docs["text"])
-    spans = spans.sort_by([("key", "ascending"), ("start", "ascending")])
-    span_keys, keys = spans["key"].to_numpy(), docs["key"].to_numpy()
-    firsts = np.searchsorted(span_keys, keys)
-    counts = np.searchsorted(span_keys, keys, "right") - firsts
-    own, rows = ranges(firsts, counts), owners_of(counts)
-    starts = bounds[rows] + spans["start"].to_numpy()[own]
-    stops = np.maximum.accumulate(bounds[rows] + spans["stop"].to_numpy()[own])
+def _cut_block(docs: pa.Table, found: pa.Table, whole_characters: bool) -> dict[str, object]:
+    (data, bounds), keys = flat_bytes(docs["text"]), docs["key"].to_numpy()
+    spans, sizes = unpack(found["spans"], _SPAN)
+    span_keys = np.repeat(found["key"].to_numpy(), sizes)
+    order = np.lexsort((spans["start"], span_keys))
+    firsts = np.searchsorted(span_keys, keys, sorter=order)
+    counts = np.searchsorted(span_keys, keys, "right", sorter=order) - firsts
+    spans, rows = spans[order[ranges(firsts, counts)]], owners_of(counts)
+    starts, stops = bounds[rows] + spans["start"], np.maximum.accumulate(bounds[rows] + spans["stop"])
     if whole_characters:
         inside_character = np.append(data & 0xC0 == 0x80, False)
         for _ in range(3):
