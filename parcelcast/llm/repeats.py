@@ -41,11 +41,13 @@ from parcelcast.llm.arrays import (
 )
 from parcelcast.llm.documents import named, whole_text
 from parcelcast.llm.tasks import ship_library
+from parcelcast.scratch import materialize
 
 MIN_BYTES = 50
 
 _WORD = 8
 _STRETCH = 2048
+_ROW_OVERHEAD = 32
 _HASHED_AT_ONCE = 1 << 15
 _LAST_ID = np.iinfo(np.int64).max
 
@@ -294,23 +296,33 @@ def _cut_block(docs: pa.Table, found: pa.Table, whole_characters: bool) -> dict[
     }
 
 
-def _cut(docs: DataFrame, carried: list, min_bytes: int, whole_characters: bool, layout: Layout) -> DataFrame:
-    """The columns of `cut_repeats`, with the `carried` ones in the struct `row`."""
-    if min_bytes < _WORD:
-        raise ValueError(f"min_bytes must be at least {_WORD}")
-    spark = docs.sparkSession
-    ship_library(spark)
-    total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _PASSAGE.itemsize)).first()[0] or 1
-    groups = ceil(total / layout.group_bytes)
-    block_count = max(ceil(total / layout.block_bytes), min(groups, 4 * spark.sparkContext.defaultParallelism))
+def _in_blocks(docs: DataFrame, carried: list, min_bytes: int, layout: Layout) -> tuple[DataFrame, _Search]:
+    key, size = F.xxhash64("doc_id", "text"), F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD
+    per_key = docs.groupBy(key).agg(F.sum(size).alias("bytes"), (F.sum(size) - F.max(size)).alias("repeated"))
+    total, most_repeated = (found or 1 for found in per_key.agg(F.sum("bytes"), F.max("repeated")).first())
+    groups, cores = ceil(total / layout.group_bytes), docs.sparkSession.sparkContext.defaultParallelism
+    search = _Search(min_bytes, max(ceil(total / layout.block_bytes), min(groups, 4 * cores)), groups, layout.crowd)
     blocks = docs.select(
-        F.pmod(F.hash("doc_id", "text"), F.lit(block_count)).cast("long").alias("block"),
-        F.xxhash64("doc_id", "text").alias("key"),
+        F.pmod(F.hash("doc_id", "text"), F.lit(search.blocks)).cast("long").alias("block"),
+        key.alias("key"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("rank"),
         whole_text().alias("text"),
         F.struct(*carried).alias("row"),
     )
-    spans = _repeated_spans(blocks, _Search(min_bytes, block_count, groups, layout.crowd))
+    if most_repeated > layout.block_bytes:
+        # No hash can part the repeats of one row. Their position can, but only stays the same once it is stored.
+        by_position = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(search.blocks))
+        blocks = materialize(blocks.withColumn("block", by_position))
+    return blocks, search
+
+
+def _cut(docs: DataFrame, carried: list, min_bytes: int, whole_characters: bool, layout: Layout) -> DataFrame:
+    """The columns of `cut_repeats`, with the `carried` ones in the struct `row`."""
+    if min_bytes < _WORD:
+        raise ValueError(f"min_bytes must be at least {_WORD}")
+    ship_library(docs.sparkSession)
+    blocks, search = _in_blocks(docs, carried, min_bytes, layout)
+    spans = _repeated_spans(blocks, search)
     schema = StructType([blocks.schema["row"], *StructType.fromDDL(_CUT)])
     arrow_schema = to_arrow_schema(schema)
 

@@ -80,6 +80,14 @@ def test_fifty_bytes_repeat_but_forty_nine_and_matches_across_documents_do_not(s
     assert [row[2] for row in cut_by_spark(spark, rows)] == [0, 0, 0, 0, 50, 0]
 
 
+def test_the_repeats_of_one_row_are_spread_over_blocks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows, layout = [(1, prose(1, 30)), *[(2, prose(1, 60))] * 300, (3, prose(1, 90))], Layout(10_000, 10_000, 20)
+    assert cut_by_spark(spark, rows, 50, layout) == cut_by_brute_force(rows)
+    tasks = cut_repeats(documents(spark, rows), 50, layout).groupBy(F.spark_partition_id()).count().collect()
+    assert max(count for _, count in tasks) < len(rows) / 2
+
+
 def test_bytes_that_are_not_utf8_are_replaced_first(spark):
     # Corrupted on purpose.
     rows = table(spark, "doc_id long, text binary", (1, b"\xff" * 20), (2, b"\xff" * 20))
