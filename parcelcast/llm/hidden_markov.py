@@ -20,7 +20,7 @@ from parcelcast.llm.tasks import over_texts
 from parcelcast.llm.word_counts import PSEUDO_COUNT, RARE, SPLIT_AT_ONCE, Alphabet, count_tokens
 from parcelcast.scratch import materialize, release
 
-_CELLS_AT_ONCE = 1 << 21
+_LATTICE_BYTES = 32 << 20
 _PARTIAL_SCORES = "struct<n_tokens: long, base_score: double, score: double, rare: array<string>>"
 
 
@@ -51,9 +51,9 @@ class Parameters:
         return cls(*(np.ascontiguousarray(table / table.sum(axis=-1, keepdims=True)) for table in counts))
 
     def lattices(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, Chains, np.ndarray]]:
-        """Bounded groups of whole texts of similar length: their numbers, their chains, and their symbols in that order."""
+        """Bounded groups of whole texts of similar length: their numbers, chains, and symbols in the chains' order."""
         by_length, starts = np.argsort(lengths, kind="stable"), bounds_of(lengths)
-        for part in batches(lengths[by_length], _CELLS_AT_ONCE // len(self.start)):
+        for part in batches(lengths[by_length], _LATTICE_BYTES // self.start.nbytes):
             texts = by_length[part]
             chains = Chains(lengths[texts])
             yield texts, chains, symbols[ranges(starts[texts], lengths[texts])][chains.order].astype(np.intp)
