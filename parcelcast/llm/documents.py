@@ -16,7 +16,8 @@ def whole_text(column: str = "text") -> Column:
 
 def identity() -> Column:
     """A never-null key that tells documents apart even where ids are null or reused. Repeated rows share it."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # The cast gives the type that a stored key has, so that joining the two needs no further shuffle.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, text_hash: long>")
 
 
 def in_fold(fold: int) -> Column:

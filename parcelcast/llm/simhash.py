@@ -138,16 +138,15 @@ def near_links(fingerprints: DataFrame, max_distance: int, homes_per_cell: int =
     return seated.mapInArrow(partial(_compare_in_cells, max_distance), "high long, low long")
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """Each document's `identity` and `fingerprint`; and for each fingerprint its group's first document, `leader`."""
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document's `fingerprint`, each fingerprint's `root`, and each root's first document, `leader`."""
     prints = fingerprint(docs.sparkSession, whole_text(), shingle_words)
     prints = materialize(docs.select(identity().alias("identity"), prints.alias("fingerprint")))
     precedence = F.struct(F.col("identity.doc_id").isNull().alias("unnamed"), "identity")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
     roots = connected_components(near_links(distinct.select("fingerprint"), max_distance)).toDF("fingerprint", "root")
     members = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    leaders = members.groupBy("root").agg(F.min("first")["identity"].alias("leader"))
-    return prints, salted_lookup(members, leaders, ["root"], F.col("fingerprint")).select("fingerprint", "leader")
+    return prints, members, members.groupBy("root").agg(F.min("first")["identity"].alias("leader"))
 
 
 def near_duplicate_groups(
@@ -159,8 +158,9 @@ def near_duplicate_groups(
     a group of nothing else has a null `component_id`. Other columns are ignored. Copies are merged before any search,
     so the size of a group costs nothing.
     """
-    prints, leaders = _grouped(docs, shingle_words, max_distance)
-    return salted_lookup(prints, leaders, ["fingerprint"], F.col("identity")).select(
+    prints, members, leaders = _grouped(docs, shingle_words, max_distance)
+    led = salted_lookup(members, leaders, ["root"], F.col("fingerprint")).select("fingerprint", "leader")
+    return salted_lookup(prints, led, ["fingerprint"], F.col("identity")).select(
         "identity.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")
     )
 
@@ -169,7 +169,7 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each group of `near_duplicate_groups`: one with the smallest id."""
-    leaders = _grouped(docs, shingle_words, max_distance)[1].select(F.col("leader").alias("identity")).distinct()
+    *_, leaders = _grouped(docs, shingle_words, max_distance)
     repeat_number = F.row_number().over(Window.partitionBy("identity").orderBy(F.hash(F.col("row").cast("string"))))
     once = keyed(docs).withColumn("repeat", repeat_number).where(F.col("repeat") == 1)
-    return once.join(leaders, "identity", "left_semi").select("row.*")
+    return once.join(leaders, F.col("identity") == F.col("leader"), "left_semi").select("row.*")
