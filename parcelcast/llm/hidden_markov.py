@@ -20,7 +20,7 @@ from parcelcast.llm.tasks import over_texts
 from parcelcast.llm.word_counts import PSEUDO_COUNT, RARE, SPLIT_AT_ONCE, Alphabet, count_tokens
 from parcelcast.scratch import materialize, release
 
-_LATTICE_BYTES = 32 << 20
+_LATTICE_BYTES = 16 << 20
 _PARTIAL_SCORES = "struct<n_tokens: long, base_score: double, score: double, rare: array<string>>"
 
 
