@@ -32,6 +32,8 @@ _DIMENSIONS = {
     "sellers": "seller_id",
     "category_translation": CATEGORY,
 }
+# The tables that a column of the order itself leads to. They grow with the orders.
+ORDER_LINKS = dict.fromkeys(_ORDER_CHILDREN, ORDER_ID) | {"customers": "customer_id"}
 
 
 def with_delay(orders: DataFrame) -> DataFrame:
@@ -75,11 +77,18 @@ def with_order_details(orders: DataFrame, tables: Tables) -> DataFrame:
 
 def narrowed_to(orders: DataFrame, tables: Tables) -> dict[str, DataFrame]:
     """The tables for work on a stored batch of orders: those that grow with the orders keep only the batch's rows."""
-    links = dict.fromkeys(_ORDER_CHILDREN, ORDER_ID) | {"customers": "customer_id"}
-    narrowed = {name: matching(tables[name], orders, key) for name, key in links.items() if name in tables}
+    narrowed = {name: matching(tables[name], orders, key) for name, key in ORDER_LINKS.items() if name in tables}
     return {**tables, **narrowed, "orders": orders}
 
 
+def directly_linked(tables: Tables) -> dict[str, DataFrame]:
+    """The same order details in the tables of `ORDER_LINKS` alone: each first line carries its product and seller."""
+    first_lines = first_per_key(tables["order_items"], ORDER_ID, _ORDER_CHILDREN["order_items"])
+    behind_lines = {name: rows for name, rows in tables.items() if name not in ORDER_LINKS}
+    linked = {name: rows for name, rows in tables.items() if name in ORDER_LINKS}
+    return linked | {"order_items": with_order_details(first_lines, behind_lines)}
+
+
 def master_table(tables: Tables, delay_range: DelayRange = DELAY_RANGE) -> DataFrame:
     """The master orders with the columns that the given tables contribute."""
     detailed = with_order_details(master_orders(tables["orders"], delay_range), tables)
