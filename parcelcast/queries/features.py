@@ -12,7 +12,6 @@ from parcelcast.operators.reshape import one_per_key
 from parcelcast.queries import inputs
 from parcelcast.scratch import materialize
 from parcelcast.sources.exports import read_export
-from parcelcast.warehouse.cleaning import cleaned_exports
 from parcelcast.warehouse.master import master_table
 
 _SHIPPING_TABLES = ("orders", "customers", "order_items", "sellers", "geolocation")
@@ -33,7 +32,7 @@ def temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistics_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, weight, freight and product mix of every order that has lines."""
-    return logistics.logistics_features(*cleaned_exports(spark, data_dir, "order_items", "products").values())
+    return logistics.logistics_features(*inputs.cleaned_tables(spark, data_dir, "order_items", "products").values())
 
 
 def payment_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +42,12 @@ def payment_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyer history, loyalty and city volume of every cleaned order."""
-    return customers.customer_features(*cleaned_exports(spark, data_dir, "orders", "customers").values())
+    return customers.customer_features(*inputs.cleaned_tables(spark, data_dir, "orders", "customers").values())
 
 
 def shipping_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Origin and destination state of every order that has lines, and the distance between the two parties."""
-    return geography.shipping_geography(cleaned_exports(spark, data_dir, *_SHIPPING_TABLES))
+    return geography.shipping_geography(inputs.cleaned_tables(spark, data_dir, *_SHIPPING_TABLES))
 
 
 def shipping_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +57,12 @@ def shipping_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_seller_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance to the customer from each seller of an order."""
-    return geography.seller_distances(cleaned_exports(spark, data_dir, *_SHIPPING_TABLES))
+    return geography.seller_distances(inputs.cleaned_tables(spark, data_dir, *_SHIPPING_TABLES))
 
 
 def distance_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinates and distance features of each master order; the median stands in for an unknown distance."""
-    tables = cleaned_exports(spark, data_dir, *_SHIPPING_TABLES)
+    tables = inputs.cleaned_tables(spark, data_dir, *_SHIPPING_TABLES)
     measured = geography.with_shipping_distance(master_table(tables), geography.zip_coordinates(tables["geolocation"]))
     located = materialize(measured.select(ORDER_ID, "freight_value", *geography.COORDINATES, geography.MEASURED_KM))
     featured = geography.with_distance_features(located, geography.median_distance(located))
@@ -113,7 +112,7 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_features(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The key features of each recent order, built from saved history, and how many had to be set to 0."""
-    tables = cleaned_exports(spark, data_dir, *MODEL_TABLES)
+    tables = inputs.cleaned_tables(spark, data_dir, *MODEL_TABLES)
     coordinates = geography.zip_coordinates(tables["geolocation"])
     folder = inputs.run_output(spark, work_dir).path("history", "snapshot")
     HistorySnapshot.of(locate(master_table(tables), coordinates)).save(spark, folder)

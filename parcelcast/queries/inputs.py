@@ -1,4 +1,4 @@
-"""The tables from which most ready-made jobs start."""
+"""The tables from which most ready-made jobs start. Opening them tunes the session, so that hot join keys are split."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,7 @@ from parcelcast.features.matrix import FEATURES, MODEL_TABLES, located_master, w
 from parcelcast.plans.silver import fill_silver
 from parcelcast.reports.forecasts import only_scored, with_logged_forecasts
 from parcelcast.scratch import materialize, scratch_path
+from parcelcast.session import tune
 from parcelcast.sources.exports import read_export
 from parcelcast.sources.lake import Lake
 from parcelcast.sources.outputs import RunOutput
@@ -21,23 +22,27 @@ def run_output(spark: SparkSession, work_dir: str | None = None) -> RunOutput:
 
 
 def lake_in(spark: SparkSession, work_dir: str | None = None) -> Lake:
-    return Lake.at(spark, work_dir or scratch_path(spark, "lake"))
+    return Lake.at(tune(spark), work_dir or scratch_path(spark, "lake"))
+
+
+def cleaned_tables(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
+    return cleaned_exports(tune(spark), data_dir, *tables)
 
 
 def silver_lake(spark: SparkSession, data_dir: str, work_dir: str | None, *tables: str) -> Lake:
     """A lake whose silver layer holds the given tables."""
     lake = lake_in(spark, work_dir)
-    fill_silver(lake.silver, cleaned_exports(spark, data_dir, *tables))
+    fill_silver(lake.silver, cleaned_tables(spark, data_dir, *tables))
     return lake
 
 
 def cleaned(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return cleaned_exports(spark, data_dir, table)[table]
+    return cleaned_tables(spark, data_dir, table)[table]
 
 
 def master(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
     """The master orders, joined only to the tables named in `details`."""
-    return master_table(cleaned_exports(spark, data_dir, "orders", *details))
+    return master_table(cleaned_tables(spark, data_dir, "orders", *details))
 
 
 def held_out(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +61,7 @@ def scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def located(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
     """The stored master orders with the columns that models use, and any further ones."""
-    return located_master(cleaned_exports(spark, data_dir, *MODEL_TABLES), *also)
+    return located_master(cleaned_tables(spark, data_dir, *MODEL_TABLES), *also)
 
 
 def stored_features(spark: SparkSession, data_dir: str, *also: str, features: Sequence[str] = FEATURES) -> DataFrame:

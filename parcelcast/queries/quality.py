@@ -17,7 +17,7 @@ from parcelcast.reports.volumes import monthly_distinct_counts
 from parcelcast.scratch import materialize
 from parcelcast.sources.exports import read_export
 from parcelcast.sources.schemas import TABLES
-from parcelcast.warehouse.cleaning import clean_orders, cleaned_exports
+from parcelcast.warehouse.cleaning import clean_orders
 from parcelcast.warehouse.losses import dropped_rows
 from parcelcast.warehouse.master import is_typical, master_table, order_delays
 from parcelcast.warehouse.quality import null_counts, orphan_counts, repeat_counts
@@ -25,7 +25,7 @@ from parcelcast.warehouse.quality import null_counts, orphan_counts, repeat_coun
 
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each foreign key between the cleaned tables, how many rows point nowhere."""
-    return orphan_counts(cleaned_exports(spark, data_dir, *TABLES))
+    return orphan_counts(inputs.cleaned_tables(spark, data_dir, *TABLES))
 
 
 def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def dropped_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the features table that have nulls, ranked from the worst."""
     master = materialize(inputs.master(spark, data_dir, "customers", "order_items", "sellers"))
-    tables = cleaned_exports(spark, data_dir, *MODEL_TABLES)
+    tables = inputs.cleaned_tables(spark, data_dir, *MODEL_TABLES)
     return null_counts(order_features(master, tables, zip_coordinates(tables["geolocation"])))
 
 
@@ -71,7 +71,7 @@ def target_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the order's own features and the delay have shifted from history to the recent export."""
-    tables = cleaned_exports(spark, data_dir, "orders", "order_items", "products", "order_payments")
+    tables = inputs.cleaned_tables(spark, data_dir, "orders", "order_items", "products", "order_payments")
     earlier, recent = (read_export(spark, data_dir, name) for name in ("shop_orders", "recent_orders"))
     recent_master = master_table(tables | {"orders": unseen(clean_orders(recent), earlier, ORDER_ID)})
     shift = distribution_shift(master_table(tables), recent_master, measures_of([*OWN_FEATURES, DELAY]))

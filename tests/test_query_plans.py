@@ -15,6 +15,9 @@ from parcelcast.operators import reshape
 from parcelcast.operators.joins import lookup, matching, unseen
 from parcelcast.queries import inputs, reports
 from parcelcast.session import run_together, tune
+from parcelcast.sources.schemas import TABLES
+from parcelcast.warehouse.master import ORDER_LINKS, directly_linked, master_table
+from tests.support import assert_same_rows, frame
 
 
 def executed_plan(rows: DataFrame) -> str:
@@ -99,3 +102,17 @@ def test_tuning_keeps_what_the_session_has_set(spark, configure):
     configure({"spark.sql.codegen.hugeMethodLimit": 12345})
     assert tune(spark).conf.get("spark.sql.codegen.hugeMethodLimit") == "12345"
     assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
+def test_a_ready_made_job_tunes_the_session_that_it_is_given(spark, odd_dir):
+    untuned, setting = spark.newSession(), "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    assert untuned.conf.get(setting) == "false"
+    reports.kpis_by_state(untuned, odd_dir)
+    assert untuned.conf.get(setting) == "true"
+
+
+def test_directly_linked_tables_give_the_same_master_table(spark, odd_dir):
+    tables = inputs.cleaned_tables(spark, odd_dir, *TABLES)
+    linked = directly_linked(tables)
+    assert linked.keys() == ORDER_LINKS.keys()
+    assert_same_rows(frame(master_table(linked | {"orders": tables["orders"]})), frame(master_table(tables)))
