@@ -67,22 +67,30 @@ def _word_count(template: str) -> Column:
 
 
 def _window_index(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """One row for each distinct window of the benchmark. Its first item stands for all that share it."""
+    """The distinct windows of the benchmark. The template of a window's first item stands for all that share it.
+
+    Items of one template may differ in which slots hold equal values. A window has a row for each such pattern,
+    however many items follow it.
+    """
+    slots = F.zip_with("template", "tokens", lambda kind, token: F.when(kind.isin(*PLACEHOLDERS), F.lower(token)))
     items = (
         _readings(benchmark, F.struct(F.col("item_id").cast("long").alias("item_id"), F.xxhash64("text").alias("hash")))
         .where(_word_count("template") >= rules.item_words)
         .withColumn("needed", F.least(F.size("template"), F.lit(rules.passage_tokens)))
         .withColumn("width", F.least("needed", F.lit(rules.window_tokens)))
+        .withColumns({"form": F.xxhash64("template"), "slots": slots})
+        .withColumn("pattern", F.xxhash64(F.transform("slots", lambda value: F.array_position("slots", value))))
     )
-    slots = F.zip_with("template", "tokens", lambda kind, token: F.when(kind.isin(*PLACEHOLDERS), F.lower(token)))
     origin = F.struct(F.col("key").alias("item"), F.col("start").alias("item_start"), slots.alias("item_slots"))
-    return materialize(
+    needed = F.min("needed").alias("needed")
+    variants = (
         _windows(items)
         .where(_word_count("template") >= rules.window_words)
-        .groupBy("hash")
-        .agg(F.min(origin).alias("origin"), F.min("needed").alias("needed"))
-        .select("hash", "origin.*", "needed")
+        .groupBy("hash", "form", "pattern")
+        .agg(F.min(origin).alias("origin"), needed)
     )
+    first_forms = variants.groupBy("hash").agg(F.min_by("form", "origin").alias("form"), needed)
+    return materialize(variants.drop("needed").join(first_forms, ["hash", "form"]).select("hash", "origin.*", "needed"))
 
 
 def _matches(docs: DataFrame, index: DataFrame, rules: LeakRules) -> DataFrame:
@@ -135,9 +143,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
 def contamination_report(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """One row per input row: `doc_id`, `contaminated`, the tokens leaked in each reading, and the `item_ids` found.
 
-    More `template_tokens` than `verbatim_tokens` mark an item with changed values. Where several items share a window,
-    the smallest id is named. `benchmark` has `item_id` and `text`. Null and empty texts match nothing, on either side.
-    Null ids and repeated rows are judged like any other, by their own text. Other columns are ignored.
+    More `template_tokens` than `verbatim_tokens` mark an item with changed values. Of items that share a window and
+    fill their slots alike, the smallest id is named. `benchmark` has `item_id` and `text`. Null and empty texts match
+    nothing, on either side. Null ids and repeated rows are judged by their own text. Other columns are ignored.
     """
     found = docs.select(identity().alias("identity")).join(_leaks(docs, benchmark, rules), "identity", "left")
     return found.select(
