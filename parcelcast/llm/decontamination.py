@@ -67,10 +67,10 @@ def _word_count(template: str) -> Column:
 
 
 def _window_index(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """The distinct windows of the benchmark. The template of a window's first item stands for all that share it.
+    """The windows of the benchmark, with a row for each template that holds one and for each place where it does.
 
     Items of one template may differ in which slots hold equal values. A window has a row for each such pattern,
-    however many items follow it.
+    however many items follow it: items that agree in template and pattern match exactly the same documents.
     """
     slots = F.zip_with("template", "tokens", lambda kind, token: F.when(kind.isin(*PLACEHOLDERS), F.lower(token)))
     items = (
@@ -82,15 +82,13 @@ def _window_index(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
         .withColumn("pattern", F.xxhash64(F.transform("slots", lambda value: F.array_position("slots", value))))
     )
     origin = F.struct(F.col("key").alias("item"), F.col("start").alias("item_start"), slots.alias("item_slots"))
-    needed = F.min("needed").alias("needed")
-    variants = (
+    return materialize(
         _windows(items)
         .where(_word_count("template") >= rules.window_words)
-        .groupBy("hash", "form", "pattern")
-        .agg(F.min(origin).alias("origin"), needed)
+        .groupBy("hash", "form", "pattern", "start", "needed")
+        .agg(F.min(origin).alias("origin"))
+        .select("hash", "origin.*", "needed")
     )
-    first_forms = variants.groupBy("hash").agg(F.min_by("form", "origin").alias("form"), needed)
-    return materialize(variants.drop("needed").join(first_forms, ["hash", "form"]).select("hash", "origin.*", "needed"))
 
 
 def _matches(docs: DataFrame, index: DataFrame, rules: LeakRules) -> DataFrame:
@@ -143,7 +141,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
 def contamination_report(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """One row per input row: `doc_id`, `contaminated`, the tokens leaked in each reading, and the `item_ids` found.
 
-    More `template_tokens` than `verbatim_tokens` mark an item with changed values. Of items that share a window and
+    More `template_tokens` than `verbatim_tokens` mark an item with changed values. Of items that share a template and
     fill their slots alike, the smallest id is named. `benchmark` has `item_id` and `text`. Null and empty texts match
     nothing, on either side. Null ids and repeated rows are judged by their own text. Other columns are ignored.
     """
