@@ -2,7 +2,8 @@
 
 Documents and items become templates, whose windows are hashed and joined. Windows that line up with one item must also
 fill its slots consistently: what is one value in the item is one value in the document, and the reverse. Matching
-windows that touch form a passage, and a passage that is long enough is a leak.
+windows that line up and touch form a stretch, which must hold some ordinary words. Stretches that touch form a passage,
+and a passage that is long enough is a leak.
 
 Capitals decide what is a name, so each text is also read once in lower case with its slots left filled. That reading
 goes through the same join, and catches copies whose case was changed.
@@ -10,7 +11,7 @@ goes through the same join, and catches copies whose case was changed.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from parcelcast.llm.documents import identity, keyed, whole_text
@@ -25,7 +26,7 @@ class LeakRules:
     passage_tokens: int = 13
     # So many unmatched tokens in a row do not end a passage.
     gap_tokens: int = 2
-    # With fewer ordinary words than this, an item or a window says too little to be recognised.
+    # With fewer ordinary words than this, an item or a stretch of windows says too little to be recognised.
     item_words: int = 5
     window_words: int = 3
     # Distinct slot values on the poorer side over distinct pairs of values; 1 is a one-to-one renaming.
@@ -82,50 +83,90 @@ def _window_index(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
         .withColumn("pattern", F.xxhash64(F.transform("slots", lambda value: F.array_position("slots", value))))
     )
     origin = F.struct(F.col("key").alias("item"), F.col("start").alias("item_start"), slots.alias("item_slots"))
+    offsets = F.transform("item_slots", lambda value, offset: F.when(value.isNull(), offset))
     return materialize(
         _windows(items)
-        .where(_word_count("template") >= rules.window_words)
         .groupBy("hash", "form", "pattern", "start", "needed")
         .agg(F.min(origin).alias("origin"))
         .select("hash", "origin.*", "needed")
+        .withColumn("word_offsets", F.array_compact(offsets))
     )
 
 
 def _matches(docs: DataFrame, index: DataFrame, rules: LeakRules) -> DataFrame:
-    row_bytes = 96 + 16 * F.size("item_slots") + F.octet_length(F.concat_ws("", "item_slots"))
+    """The windows of documents, each beside the equal windows of items, and the `shift` between their places.
+
+    A window of slots alone counts only in a stretch with words. It is therefore sought only where a window with words
+    has lined its item up with a document, so that a table of numbers is not paired with every list in the benchmark.
+    """
+    slot_bytes = 16 * F.size("item_slots") + F.octet_length(F.concat_ws("", "item_slots"))
+    row_bytes = 120 + slot_bytes + 4 * F.size("word_offsets")
     widths, size = index.agg(F.collect_set(F.size("item_slots")), F.sum(row_bytes)).first()
+    if (size or 0) <= rules.broadcast_bytes:
+        index = F.broadcast(index)
     readings = _readings(docs, identity()).withColumn("width", F.explode(F.lit(sorted(widths)).cast("array<int>")))
-    return _windows(readings).join(F.broadcast(index) if (size or 0) <= rules.broadcast_bytes else index, "hash")
+    hits = materialize(_windows(readings).join(index.select("hash"), "hash", "left_semi").drop("template", "width"))
+    worded = F.size("word_offsets") >= min(rules.window_words, 1)
+    anchors = hits.join(index.where(worded), "hash").withColumn("shift", F.col("start") - F.col("item_start"))
+    alignments = anchors.where("templated").select("key", "item", "shift").distinct()
+    sought = alignments.join(index.where(~worded), "item").withColumn("start", F.col("item_start") + F.col("shift"))
+    return anchors.unionByName(sought.join(hits, ["key", "start", "hash"]))
 
 
 def _consistent_windows(matches: DataFrame, rules: LeakRules) -> DataFrame:
-    """The matches of those alignments of a document with an item in which slot values correspond."""
+    """The matches of those alignments of a document with an item in which slot values correspond.
+
+    Windows with few words extend a match but never undo one: where only they disagree, the others still count.
+    """
     pairs = F.zip_with("item_slots", "tokens", lambda was, now: F.struct(was.alias("was"), F.lower(now).alias("now")))
-    window = F.struct("start", (F.col("start") + F.size("item_slots")).alias("stop"), "needed")
-    bindings = F.array_distinct(F.flatten(F.collect_set(F.filter(pairs, lambda pair: pair["was"].isNotNull()))))
-    values = F.least(*(F.size(F.array_distinct(f"bindings.{side}")) for side in ("was", "now")))
+    filled = F.filter(pairs, lambda pair: pair["was"].isNotNull())
+    window = F.struct("start", (F.col("start") + F.size("item_slots")).alias("stop"), "needed", "word_offsets")
+
+    def gathered(chosen: Column) -> Column:
+        bindings = F.array_distinct(F.flatten(F.collect_set(F.when(chosen, filled))))
+        return F.struct(F.collect_set(F.when(chosen, window)).alias("windows"), bindings.alias("bindings"))
+
+    def if_consistent(group: str) -> Column:
+        values = F.least(*(F.size(F.array_distinct(f"{group}.bindings.{side}")) for side in ("was", "now")))
+        return F.when(values >= rules.min_consistency * F.size(f"{group}.bindings"), F.col(f"{group}.windows"))
+
+    wordy = F.size("word_offsets") >= rules.window_words
+    windows = F.coalesce(if_consistent("every"), if_consistent("wordy"))
     return (
-        matches.groupBy("key", "templated", "item", (F.col("start") - F.col("item_start")).alias("shift"))
-        .agg(F.collect_set(window).alias("windows"), bindings.alias("bindings"))
-        .where(values >= rules.min_consistency * F.size("bindings"))
-        .select("key", "templated", "item.item_id", F.inline("windows"))
+        matches.groupBy("key", "templated", "item", "shift")
+        .agg(gathered(F.lit(True)).alias("every"), gathered(wordy).alias("wordy"))
+        .select("key", "templated", "item", "shift", F.inline(windows))
     )
 
 
+def _touching(spans: DataFrame, rules: LeakRules, *keys: str) -> GroupedData:
+    """Spans from `start` to `stop`, in groups that agree in `keys` and that no long gap divides."""
+    in_order = Window.partitionBy(*keys).orderBy("start")
+    reached = F.max("stop").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    opening = F.when(reached.isNull() | (F.col("start") > reached + rules.gap_tokens), F.col("start"))
+    return spans.withColumn("opening", opening).withColumn("run", F.max("opening").over(in_order)).groupBy(*keys, "run")
+
+
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """For each contaminated document its `identity`, `item_ids`, `template_tokens` and `verbatim_tokens`."""
     windows = _consistent_windows(_matches(docs, _window_index(benchmark, rules), rules), rules)
-    in_order = Window.partitionBy("key", "templated").orderBy("start")
-    reached = F.max("stop").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
-    opening = F.when(reached.isNull() | (F.col("start") > reached + rules.gap_tokens), F.col("start"))
+    word_places = F.transform("word_offsets", lambda offset: F.col("start") + offset)
+    stretches = (
+        _touching(windows.withColumn("word_places", word_places), rules, "key", "templated", "item", "shift")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("stop").alias("stop"),
+            F.min("needed").alias("needed"),
+            F.size(F.array_distinct(F.flatten(F.collect_set("word_places")))).alias("words"),
+        )
+        .where(F.col("words") >= rules.window_words)
+    )
     passages = (
-        windows.withColumn("opening", opening)
-        .withColumn("passage", F.max("opening").over(in_order))
-        .groupBy("key", "templated", "passage")
+        _touching(stretches, rules, "key", "templated")
         .agg(
             (F.max("stop") - F.min("start")).alias("tokens"),
             F.min("needed").alias("needed"),
-            F.collect_set("item_id").alias("item_ids"),
+            F.collect_set("item.item_id").alias("item_ids"),
         )
         .where(F.col("tokens") >= F.col("needed"))
     )
