@@ -5,6 +5,8 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import SparseVector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,3 +95,18 @@ def test_the_model_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
         return error_curve(Boosting(tree_limit=3, max_depth=3).fit(data), data)
 
     assert curve(2) == pytest.approx(curve(7), rel=1e-12)
+
+
+def test_indicators_are_stored_sparsely_and_give_the_same_model(spark):
+    x = uniform_draw("order_id", "x")
+    inputs = {"x": x} | {f"is_{level}": (F.col("id") % 20 == level).cast("double") for level in range(20)}
+    stored = vectors(spark, range(400), inputs, F.col("id") % 20 + 9 * x)
+    assert all(isinstance(row.features, SparseVector) for row in stored.collect())
+    dense = stored.withColumn("features", array_to_vector(vector_to_array("features")))
+    params = Boosting(tree_limit=6, max_depth=3, min_leaf_rows=1)
+    assert error_curve(params.fit(stored), stored) == error_curve(params.fit(dense), dense)
+
+
+def test_twice_the_rows_do_not_send_twice_the_split_statistics(spark):
+    smaller, larger = (noise(spark, range(count)).rdd.getNumPartitions() for count in (70_000, 140_000))
+    assert smaller == larger > 1
