@@ -5,18 +5,21 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelcast import scratch
+from parcelcast.features.customers import customer_features
 from parcelcast.features.logistics import order_contents
+from parcelcast.features.payments import order_payments
 from parcelcast.operators import reshape
 from parcelcast.operators.joins import lookup, matching, unseen
 from parcelcast.queries import inputs, reports
 from parcelcast.session import run_together, tune
 from parcelcast.sources.schemas import TABLES
-from parcelcast.warehouse.master import ORDER_LINKS, directly_linked, master_table
+from parcelcast.warehouse.master import ORDER_LINKS, directly_linked, master_table, with_customers_joined
 from tests.support import assert_same_rows, frame
 
 
@@ -116,3 +119,25 @@ def test_directly_linked_tables_give_the_same_master_table(spark, odd_dir):
     linked = directly_linked(tables)
     assert linked.keys() == ORDER_LINKS.keys()
     assert_same_rows(frame(master_table(linked | {"orders": tables["orders"]})), frame(master_table(tables)))
+
+
+def test_lines_and_payments_are_shuffled_by_order_only_once(spark, odd_dir):
+    tables = inputs.cleaned_tables(spark, odd_dir, "order_items", "products", "order_payments")
+    for totals in (order_contents(tables["order_items"], tables["products"]), order_payments(tables["order_payments"])):
+        assert totals._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(order_id") == 1
+
+
+def test_orders_joined_to_customers_once_serve_the_master_table_and_the_buyer_features(spark, odd_dir):
+    tables = inputs.cleaned_tables(spark, odd_dir, "orders", "customers", "order_items")
+    joined = with_customers_joined(tables)
+    assert "customers" not in joined
+    assert_same_rows(frame(master_table(joined)), frame(master_table(tables)))
+    apart = customer_features(tables["orders"], tables["customers"])
+    assert_same_rows(frame(customer_features(joined["orders"], None)), frame(apart))
+
+
+def test_stored_tables_are_tightly_compressed(spark, tmp_path):
+    rows, layer = spark.range(5).coalesce(1), inputs.lake_in(spark, str(tmp_path)).silver
+    for stored in (scratch.materialize(rows), layer.replace("numbers", rows)):
+        (path,) = stored.inputFiles()
+        assert pq.read_metadata(urlparse(path).path).row_group(0).column(0).compression == "ZSTD"
