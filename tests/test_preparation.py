@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from parcelcast.columns import DELAY, DELIVERED, ESTIMATED, PURCHASED
@@ -126,3 +127,18 @@ def test_an_order_keeps_its_split_among_other_orders(spark, odd_dir):
     assert set(splits) == set(run_sql(odd_dir, sql_definition("master_orders")).order_id)
     few = table(spark, "order_id string", *((order,) for order in sorted(splits)[::9]))
     assert all(splits[order].split == split for order, split in few.select("order_id", split_of_order()).collect())
+
+
+def test_the_forest_learns_from_every_row_and_adds_tasks_only_when_they_are_full(spark, monkeypatch):
+    layouts, fit = [], RandomForestRegressor.fit
+
+    def recording(learner, data):
+        layouts.append((data.count(), data.rdd.getNumPartitions()))
+        return fit(learner, data)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", recording)
+    rows = spark.range(70_000).selectExpr("string(id) AS order_id", "id % 2 AS odd", f"id % 2 AS {DELAY}")
+    selection.forest_importances(rows, measures_of(["odd"]), trees=1, depth=1)
+    monkeypatch.setattr(selection, "_MOST_FOREST_ROWS_PER_TASK", 3500)
+    selection.forest_importances(rows, measures_of(["odd"]), trees=1, depth=1)
+    assert layouts == [(70_000, 12), (70_000, 20)]
