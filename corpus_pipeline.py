@@ -7,7 +7,7 @@ last return the columns that they were given. What each does with nulls and repe
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelcast.llm.decontamination import drop_contaminated
-from parcelcast.llm.packing import pack_documents
+from parcelcast.llm.packing import training_sequences
 from parcelcast.llm.queries import read_table, toxicity_model
 from parcelcast.llm.repeats import remove_repeats
 from parcelcast.llm.simhash import drop_near_duplicates
@@ -36,8 +36,8 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return pack_documents(docs)
+    """Tokenise and pack the documents: one row per training sequence, with its ids and where they come from."""
+    return training_sequences(docs)
 
 
 STAGES = [
@@ -50,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The layout of the cleaned corpus in training sequences. Each stage is stored as Parquet and read by the next."""
+    """The cleaned corpus as training sequences. Each stage is stored as Parquet and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         spent, docs = docs, materialize(stage(spark, docs, sf_dir))

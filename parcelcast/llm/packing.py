@@ -6,7 +6,7 @@ looks up its place. The result is that of one best-two-fit run over the whole co
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,9 @@ CAPACITY = 2048
 END_ID = 0
 
 _SLOT_COLUMNS = ["length", "first_rank", "per_sequence", "sequences", "first_sequence", "first_offset"]
+_LAYOUT_COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32"]
+# What a sequence lists of each piece in it.
+_LISTED = {"doc_ids": "doc_id", "offsets": "offset", "pieces": "piece", "starts": "start"}
 
 
 def token_pieces(
@@ -107,15 +110,16 @@ def _slots(histogram: dict[int, int], capacity: int) -> pa.Table:
     return pa.table(list(np.array(slots, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T), _SLOT_COLUMNS)
 
 
-def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, ties: Sequence[str] = ("*",)) -> DataFrame:
     """Every row of `pieces` with its `sequence_id` and its `offset` there; columns of those names are replaced.
 
     Only `length`, from 1 to `capacity`, is needed. Rows are stored and shuffled once, so leave out `ids` if only the
-    layout is wanted. Ties in length are broken by a hash of the row, so partitioning has no effect on the result.
+    layout is wanted. Ties in length are broken by a hash of the columns `ties`, by default of the whole row, so
+    partitioning has no effect on the result.
     """
-    row = F.struct("*")
+    tiebreak = F.xxhash64(F.struct(*ties).cast("string"))
     tagged = pieces.drop("sequence_id", "offset").select(
-        row.alias("row"), F.col("length").cast("long"), F.xxhash64(row.cast("string")).alias("tiebreak")
+        F.struct("*").alias("row"), F.col("length").cast("long"), tiebreak.alias("tiebreak")
     )
     stored = materialize(tagged.withColumn("salt", F.pmod("tiebreak", F.lit(SALTS))))
     histogram = dict(stored.groupBy("length").count().limit(capacity + 1).collect())
@@ -141,21 +145,40 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """From placed pieces with their `ids`, one row per sequence: its `ids`, and the `doc_ids` and `offsets` in it."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    """From placed `token_pieces`, one row per sequence: `sequence_id` and its `ids`.
+
+    The arrays `doc_ids`, `offsets`, `pieces` and `starts` describe the pieces in it, in their order.
+    """
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "start", "ids")))
+    # A task rarely holds two pieces of one sequence, so grouping before the shuffle would only sort all ids once more.
     return (
-        placed.groupBy("sequence_id")
+        placed.repartition("sequence_id")
+        .groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
             F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),
-            F.col("parts.doc_id").alias("doc_ids"),
-            F.col("parts.offset").alias("offsets"),
+            *(F.col(f"parts.{field}").alias(name) for name, field in _LISTED.items()),
         )
     )
 
 
+def _checksummed_pieces(docs: DataFrame, capacity: int, vocabulary_path: str | None) -> DataFrame:
+    return token_pieces(docs, capacity, vocabulary_path).withColumn("ids_crc32", F.crc32("ids"))
+
+
 def pack_documents(docs: DataFrame, capacity: int = CAPACITY, vocabulary_path: str | None = None) -> DataFrame:
-    """The layout of a packed corpus: `token_pieces` placed, with a checksum `ids_crc32` instead of the ids."""
-    pieces = token_pieces(docs, capacity, vocabulary_path)
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    """A packed corpus, piece by piece: `token_pieces` placed, with their `ids` and a checksum `ids_crc32` of them."""
+    return place_pieces(_checksummed_pieces(docs, capacity, vocabulary_path), capacity, _LAYOUT_COLUMNS)
+
+
+def packing_layout(docs: DataFrame, capacity: int = CAPACITY, vocabulary_path: str | None = None) -> DataFrame:
+    """The rows of `pack_documents` without their `ids`, which are then neither stored nor shuffled."""
+    return place_pieces(_checksummed_pieces(docs, capacity, vocabulary_path).select(*_LAYOUT_COLUMNS), capacity)
+
+
+def training_sequences(docs: DataFrame, capacity: int = CAPACITY, vocabulary_path: str | None = None) -> DataFrame:
+    """A packed corpus as `assemble_sequences` gives it. A piece that fills a sequence is not shuffled a second time."""
+    placed, is_full = pack_documents(docs, capacity, vocabulary_path), F.col("length") == capacity
+    alone = [F.array(field).alias(name) for name, field in _LISTED.items()]
+    return assemble_sequences(placed.where(~is_full)).union(placed.where(is_full).select("sequence_id", "ids", *alone))

@@ -8,7 +8,7 @@ from parcelcast.llm.documents import in_fold
 from parcelcast.llm.extraction import train_field_on_markup, with_main_text
 from parcelcast.llm.hidden_markov import score_texts, train_language_model
 from parcelcast.llm.nearest import quantised, top_inner_products
-from parcelcast.llm.packing import pack_documents
+from parcelcast.llm.packing import packing_layout
 from parcelcast.llm.quality import score_quality, train_quality
 from parcelcast.llm.repeats import cut_repeats
 from parcelcast.llm.simhash import near_duplicate_groups
@@ -70,7 +70,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every tokenised document in training sequences of 2,048 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    return packing_layout(read_table(spark, data_dir, "documents"))
 
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
