@@ -169,7 +169,8 @@ def _checksummed_pieces(docs: DataFrame, capacity: int, vocabulary_path: str | N
 
 def pack_documents(docs: DataFrame, capacity: int = CAPACITY, vocabulary_path: str | None = None) -> DataFrame:
     """A packed corpus, piece by piece: `token_pieces` placed, with their `ids` and a checksum `ids_crc32` of them."""
-    return place_pieces(_checksummed_pieces(docs, capacity, vocabulary_path), capacity, _LAYOUT_COLUMNS)
+    placed = place_pieces(_checksummed_pieces(docs, capacity, vocabulary_path), capacity, _LAYOUT_COLUMNS)
+    return placed.select(*_LAYOUT_COLUMNS, "sequence_id", "offset", "ids")
 
 
 def packing_layout(docs: DataFrame, capacity: int = CAPACITY, vocabulary_path: str | None = None) -> DataFrame:
