@@ -110,3 +110,15 @@ def test_indicators_are_stored_sparsely_and_give_the_same_model(spark):
 def test_twice_the_rows_do_not_send_twice_the_split_statistics(spark):
     smaller, larger = (noise(spark, range(count)).rdd.getNumPartitions() for count in (70_000, 140_000))
     assert smaller == larger > 1
+
+
+def test_residuals_are_cached_for_their_own_step_only(planted, monkeypatch):
+    given, fit = [], RandomForestRegressor.fit
+
+    def recording(learner, data):
+        given.append((data, data.storageLevel.useMemory))
+        return fit(learner, data)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", recording)
+    replace(UNSAMPLED, tree_limit=2, shared_rate=0).fit(planted)
+    assert [(was_cached, data.storageLevel.useMemory) for data, was_cached in given] == [(True, False)] * 2
