@@ -18,8 +18,15 @@ from parcelcast.operators import reshape
 from parcelcast.operators.joins import lookup, matching, unseen
 from parcelcast.queries import inputs, reports
 from parcelcast.session import run_together, tune
+from parcelcast.sources.exports import read_csv, read_export, write_csv
 from parcelcast.sources.schemas import TABLES
-from parcelcast.warehouse.master import ORDER_LINKS, directly_linked, master_table, with_customers_joined
+from parcelcast.warehouse.master import (
+    ORDER_LINKS,
+    directly_linked,
+    master_table,
+    stored_by_order,
+    with_customers_joined,
+)
 from tests.support import assert_same_rows, frame
 
 
@@ -141,3 +148,32 @@ def test_stored_tables_are_tightly_compressed(spark, tmp_path):
     for stored in (scratch.materialize(rows), layer.replace("numbers", rows)):
         (path,) = stored.inputFiles()
         assert pq.read_metadata(urlparse(path).path).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_orders_and_lines_stored_by_order_give_the_same_rows_without_a_shuffle(spark, configure, odd_dir):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    tables = inputs.cleaned_tables(spark, odd_dir, "orders", "customers", "order_items", "products")
+    stored = stored_by_order(tables)
+    for rows, expected in (
+        (master_table(stored), master_table(tables)),
+        (order_contents(stored["order_items"], None), order_contents(tables["order_items"], tables["products"])),
+    ):
+        assert "Exchange" not in executed_plan(rows)
+        assert_same_rows(frame(rows), frame(expected))
+
+
+def test_buckets_keep_null_and_repeated_keys_and_leave_nothing_behind(spark):
+    listed = spark.catalog.listTables()
+    stored = scratch.materialize_by(spark.range(6).selectExpr("nullif(id % 3, 0) AS key"), "key")
+    assert dict(stored.groupBy("key").count().collect()) == {None: 2, 1: 2, 2: 2}
+    folder = Path(urlparse(stored.inputFiles()[0]).path).parent
+    scratch.release(stored)
+    assert spark.catalog.listTables() == listed and not folder.exists()
+
+
+def test_compressed_exports_read_back_the_same(spark, odd_dir, tmp_path):
+    reviews = read_export(spark, odd_dir, "order_reviews")
+    write_csv(reviews, f"{tmp_path}/reviews", compressed=True)
+    assert {path.suffix for path in tmp_path.glob("reviews/part-*")} == {".gz"}
+    write_csv(reviews, f"{tmp_path}/plain")
+    assert_same_rows(*(frame(read_csv(spark, f"{tmp_path}/{name}", reviews.schema)) for name in ("reviews", "plain")))
