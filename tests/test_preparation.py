@@ -14,7 +14,7 @@ from parcelcast.ml.encoding import indicators
 from parcelcast.ml.recipe import Recipe, as_columns
 from parcelcast.ml.splits import fold_of_order, split_of_order
 from parcelcast.ml.target import TargetTransform
-from parcelcast.ml.vectors import input_vector
+from parcelcast.ml.vectors import input_vector, labelled_vectors
 from parcelcast.operators.reshape import measures_of
 from parcelcast.queries import preparation
 from parcelcast.queries.definitions import sql_definition
@@ -142,3 +142,13 @@ def test_the_forest_learns_from_every_row_and_adds_tasks_only_when_they_are_full
     monkeypatch.setattr(selection, "_MOST_FOREST_ROWS_PER_TASK", 3500)
     selection.forest_importances(rows, measures_of(["odd"]), trees=1, depth=1)
     assert layouts == [(70_000, 12), (70_000, 20)]
+
+
+def test_the_forest_writes_no_copy_of_its_rows_and_equals_one_fitted_on_stored_rows(spark, monkeypatch):
+    columns = ("string(id) AS order_id", "id % 7 AS a", "id % 11 AS b", f"id % 7 + id % 11 + id % 13 AS {DELAY}")
+    rows, features = spark.range(12_000).selectExpr(*columns), measures_of("ab")
+    stored = labelled_vectors(rows, input_vector(features), F.col(DELAY).cast("double"))
+    forest = RandomForestRegressor(numTrees=3, maxDepth=3, featureSubsetStrategy="all", seed=1).fit(stored)
+    monkeypatch.setattr(type(rows), "checkpoint", lambda _: pytest.fail("the rows were written"))
+    found = selection.forest_importances(rows, features, trees=3, depth=3, seed=1)
+    assert values(found, "importance", order="feature") == list(forest.featureImportances.toArray())
