@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelcast import scratch
+from parcelcast.features import matrix
 from parcelcast.features.customers import customer_features
 from parcelcast.features.logistics import order_contents
 from parcelcast.features.payments import order_payments
@@ -177,3 +178,22 @@ def test_compressed_exports_read_back_the_same(spark, odd_dir, tmp_path):
     assert {path.suffix for path in tmp_path.glob("reviews/part-*")} == {".gz"}
     write_csv(reviews, f"{tmp_path}/plain")
     assert_same_rows(*(frame(read_csv(spark, f"{tmp_path}/{name}", reviews.schema)) for name in ("reviews", "plain")))
+
+
+def shuffles_carrying(rows: DataFrame, *columns: str) -> int:
+    """How many shuffles of the initial plan move all of these columns."""
+
+    def below(node) -> int:
+        moves = node.nodeName() == "Exchange" and set(columns) <= set(node.schema().fieldNames())
+        return moves + sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    return below(rows._jdf.queryExecution().executedPlan().initialPlan())
+
+
+def test_located_orders_are_shuffled_once_even_if_sellers_are_too_many_to_broadcast(spark, configure, odd_dir):
+    located = inputs.located(spark, odd_dir)
+    rows = matrix.with_features(located, features=["seller_avg_delay", "seller_delay_rolling_7d"])
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    assert shuffles_carrying(rows, "payment_value") == 1
+    direct = matrix.with_features(located, features=["seller_avg_delay"])
+    assert_same_rows(frame(rows.select(direct.columns)), frame(direct))
