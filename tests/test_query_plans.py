@@ -197,3 +197,12 @@ def test_located_orders_are_shuffled_once_even_if_sellers_are_too_many_to_broadc
     assert shuffles_carrying(rows, "payment_value") == 1
     direct = matrix.with_features(located, features=["seller_avg_delay"])
     assert_same_rows(frame(rows.select(direct.columns)), frame(direct))
+
+
+def test_lines_and_payments_are_not_shuffled_by_customer_for_a_model(spark, configure, odd_dir, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(matrix, "locate", lambda master, _: master)
+    tables = inputs.cleaned_tables(spark, odd_dir, *matrix.MODEL_TABLES)
+    master = matrix.located_master(tables)
+    assert shuffles_carrying(master.drop("customer_id"), "customer_id", "price", "payment_value") == 0
+    assert_same_rows(frame(master), frame(master_table(tables)))
