@@ -7,7 +7,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import SparseVector
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -122,3 +122,18 @@ def test_residuals_are_cached_for_their_own_step_only(planted, monkeypatch):
     monkeypatch.setattr(RandomForestRegressor, "fit", recording)
     replace(UNSAMPLED, tree_limit=2, shared_rate=0).fit(planted)
     assert [(was_cached, data.storageLevel.useMemory) for data, was_cached in given] == [(True, False)] * 2
+
+
+def test_a_fit_starts_from_the_mean_of_all_rows_without_binning_them(spark, monkeypatch):
+    data = vectors(spark, range(12_000), {"a": F.col("id") % 7, "b": F.col("id")}, F.col("id") % 17 - 3)
+    expected = DecisionTreeRegressor(maxDepth=0).fit(data).predict(data.first().features)
+    binned, fit = [], DecisionTreeRegressor.fit
+
+    def recording(learner, rows):
+        binned.append(rows.count())
+        return fit(learner, rows)
+
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", recording)
+    start = Booster(UNSAMPLED, data).model(0)
+    assert start.transform(data).select("prediction").distinct().collect() == [(expected,)]
+    assert (start.numFeatures, binned) == (2, [1])
