@@ -39,6 +39,33 @@ def test_unusable_inputs_reach_a_model_as_zero(spark):
     assert list(rows.select(input_vector(measures_of("abcd"))).first()[0]) == [0, 0, 0, 1.5]
 
 
+def test_a_vector_reads_a_categorical_column_once_however_many_levels_it_has(spark):
+    recipe = Recipe(["x"], {"kind": [f"level {number}" for number in range(40)]})
+    assert str(recipe.vector).count("kind") == 1
+    vector = table(spark, "x double, kind string", (2.5, "level 7")).select(recipe.vector).first()[0]
+    assert list(vector) == [2.5, *(number == 7 for number in range(1, 40))]
+
+
+@pytest.mark.parametrize(
+    "steps",
+    [
+        {},
+        {"numeric": []},
+        {"numeric": ["x", "kind_c"]},
+        {"selected": ["kind_c", "x"]},
+        {"crossed": ["x", "kind_c"], "powered": ["x"]},
+        {"scaling": {"kind_c": [1.0, 2.0]}},
+    ],
+)
+def test_a_vector_holds_the_inputs_of_its_recipe_in_their_order(spark, steps):
+    levels = {"kind": ["a", "b.", "B`", "c"], "empty": [], "flat": ["a"], "pair": ["", "c"]}
+    recipe = Recipe(**{"numeric": ["x"], "levels": levels} | steps)
+    kinds = zip([0.1, None, math.nan, math.inf, -2.0, 1 / 3, 0.0], ["a", "b.", "B`", "c", None, "unseen", ""])
+    rows = table(spark, "x double, kind string", *kinds).withColumn("kind_c", F.lit(7.0))
+    rows = rows.withColumns(dict.fromkeys(["empty", "flat", "pair"], F.col("kind")))
+    assert rows.select(recipe.vector).collect() == rows.select(input_vector(recipe.inputs)).collect()
+
+
 @pytest.mark.parametrize(
     ("delays", "expected"),
     [([1, 2, 3], ("none", 0)), ([0, 1, 2, 50], ("log1p", 0)), ([-3, 1, 2, 50], ("log1p_shift", 4))],
