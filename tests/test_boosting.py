@@ -137,3 +137,16 @@ def test_a_fit_starts_from_the_mean_of_all_rows_without_binning_them(spark, monk
     start = Booster(UNSAMPLED, data).model(0)
     assert start.transform(data).select("prediction").distinct().collect() == [(expected,)]
     assert (start.numFeatures, binned) == (2, [1])
+
+
+def test_all_partitions_of_the_residuals_are_cached_before_the_learner_asks_for_one(spark, monkeypatch):
+    complete, fit = [], RandomForestRegressor.fit
+
+    def recording(learner, data):
+        cached = data.select("*")._jdf.queryExecution().optimizedPlan()
+        complete.append(cached.cacheBuilder().isCachedColumnBuffersLoaded())
+        return fit(learner, data)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", recording)
+    replace(UNSAMPLED, tree_limit=2, shared_rate=0).fit(noise(spark, range(12_000)))
+    assert complete == [True, True]
